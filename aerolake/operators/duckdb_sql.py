@@ -1 +1,372 @@
-QUERIES: dict[str, str] = {}
+"""DuckDB SQL stating what the batch jobs return.
+
+Each constant is a complete query over the raw tables registered as views
+under their names (``flight_events`` and so on). They are independent
+statements of the same rules the Spark jobs implement, used to test them.
+
+Two details keep the engines comparable: means are rounded through a
+decimal, because DuckDB rounds the binary double while Spark rounds its
+decimal text; and ``trim(x, ' ')`` names the space explicitly, because
+DuckDB's one-argument trim removes more than U+0020.
+"""
+
+from __future__ import annotations
+
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC.
+_TS_RANGE = "BETWEEN -62135596800 AND 253402300799"
+
+
+def _ts(col: str) -> str:
+    return f"make_timestamp(CASE WHEN {col} {_TS_RANGE} THEN {col} * 1000000 END)"
+
+
+def _round2(expr: str) -> str:
+    return (
+        f"CASE WHEN isnan({expr}) THEN {expr} "
+        f"ELSE round(({expr})::VARCHAR::DECIMAL(38,18), 2)::DOUBLE END"
+    )
+
+
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in [
+        "callsign", "origin_country", "time_position", "longitude", "latitude",
+        "baro_altitude", "on_ground", "velocity", "true_track", "vertical_rate",
+        "geo_altitude", "squawk",
+    ]
+)
+
+# The cleaned table as a CTE named silver.
+SILVER_CTE = f"""
+valid AS (
+    SELECT event_time, icao24, upper(trim(callsign, ' ')) AS callsign,
+           trim(origin_country, ' ') AS origin_country, time_position, last_contact,
+           longitude, latitude, baro_altitude, on_ground, velocity, true_track,
+           vertical_rate, geo_altitude, squawk
+    FROM flight_events
+    WHERE icao24 IS NOT NULL
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY icao24, event_time
+        ORDER BY last_contact DESC NULLS LAST, {_TIE_BREAK}) AS rn
+    FROM valid
+),
+silver AS (
+    SELECT event_time, icao24, callsign, origin_country, time_position, last_contact,
+           longitude, latitude, baro_altitude, on_ground, velocity, true_track,
+           vertical_rate, geo_altitude, squawk,
+           {_ts('event_time')} AS event_timestamp,
+           {_ts('time_position')} AS position_timestamp,
+           {_ts('last_contact')} AS last_contact_timestamp
+    FROM ranked WHERE rn = 1
+),
+positions AS (
+    SELECT icao24, event_timestamp, latitude, longitude, baro_altitude, geo_altitude,
+           velocity, true_track, vertical_rate, on_ground
+    FROM silver
+),
+metrics AS (
+    SELECT CAST(event_timestamp AS DATE) AS event_date, origin_country,
+           count(*)::BIGINT AS total_observations,
+           count(DISTINCT icao24)::BIGINT AS active_aircraft,
+           {_round2('avg(baro_altitude)')} AS avg_baro_altitude,
+           {_round2('avg(geo_altitude)')} AS avg_geo_altitude,
+           {_round2('avg(velocity)')} AS avg_velocity
+    FROM silver GROUP BY 1, 2
+),
+dimension AS (
+    SELECT icao24, callsign, origin_country FROM (
+        SELECT icao24, callsign, origin_country, row_number() OVER (
+            PARTITION BY icao24 ORDER BY event_time DESC NULLS LAST) AS rn
+        FROM silver) WHERE rn = 1
+)
+"""
+
+
+def _with(body: str) -> str:
+    return f"WITH {SILVER_CTE} {body}"
+
+
+SILVER_OBSERVATIONS_SQL = _with("SELECT * FROM silver")
+
+POSITIONS_FACT_SQL = _with("SELECT * FROM positions")
+
+DAILY_COUNTRY_METRICS_SQL = _with("SELECT * FROM metrics")
+
+AIRCRAFT_DIMENSION_SQL = _with("SELECT * FROM dimension")
+
+COUNTRY_HOURLY_METRICS_SQL = _with(f"""
+SELECT date_trunc('hour', event_timestamp) AS event_hour, origin_country,
+       count(*)::BIGINT AS total_observations,
+       count(DISTINCT icao24)::BIGINT AS active_aircraft,
+       {_round2('avg(baro_altitude)')} AS avg_baro_altitude,
+       {_round2('avg(geo_altitude)')} AS avg_geo_altitude,
+       {_round2('avg(velocity)')} AS avg_velocity
+FROM silver GROUP BY 1, 2
+""")
+
+SILVER_REJECTS_SQL = """
+SELECT *, CASE WHEN coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false)
+               THEN 'null_icao24' ELSE 'invalid_coordinates' END AS reason
+FROM flight_events
+WHERE NOT coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false)
+   OR icao24 IS NULL
+"""
+
+POSITIONS_WITH_AIRCRAFT_SQL = _with("""
+SELECT p.*, d.callsign, d.origin_country
+FROM positions p LEFT JOIN dimension d ON p.icao24 = d.icao24
+""")
+
+AIRCRAFT_CALLSIGN_HISTORY_SQL = _with("""
+SELECT icao24, callsign, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
+       count(*)::BIGINT AS observations
+FROM silver WHERE callsign IS NOT NULL GROUP BY 1, 2
+""")
+
+AIRCRAFT_DAILY_ACTIVITY_SQL = _with("""
+SELECT icao24, CAST(event_timestamp AS DATE) AS event_date, count(*)::BIGINT AS observations,
+       min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
+       count(*) FILTER (WHERE on_ground)::BIGINT AS ground_observations,
+       count(DISTINCT callsign)::BIGINT AS callsigns
+FROM silver GROUP BY 1, 2
+""")
+
+AIRCRAFT_ACTIVITY_SPAN_SQL = _with("""
+SELECT d.icao24, d.callsign, d.origin_country, s.first_seen, s.last_seen,
+       coalesce(s.observations, 0)::BIGINT AS observations,
+       coalesce(s.active_days, 0)::BIGINT AS active_days
+FROM dimension d LEFT JOIN (
+    SELECT icao24, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
+           count(*) AS observations, count(DISTINCT CAST(event_timestamp AS DATE)) AS active_days
+    FROM silver GROUP BY 1) s ON d.icao24 = s.icao24
+""")
+
+TOP_AIRCRAFT_BY_OBSERVATIONS_SQL = _with("""
+SELECT icao24, count(*)::BIGINT AS observations FROM silver
+GROUP BY 1 ORDER BY observations DESC, icao24 ASC LIMIT 20
+""")
+
+DAILY_NEW_AIRCRAFT_SQL = _with("""
+SELECT CAST(first_seen AS DATE) AS event_date, count(*)::BIGINT AS new_aircraft
+FROM (SELECT icao24, min(event_timestamp) AS first_seen FROM silver GROUP BY 1)
+WHERE first_seen IS NOT NULL GROUP BY 1
+""")
+
+COUNTRY_DAILY_RANK_SQL = _with("""
+SELECT event_date, origin_country, active_aircraft,
+       CAST(row_number() OVER (PARTITION BY event_date
+            ORDER BY active_aircraft DESC, origin_country ASC) AS INTEGER) AS rank
+FROM metrics WHERE event_date IS NOT NULL AND origin_country IS NOT NULL
+""")
+
+POSITIONS_IN_WINDOW_SQL = _with("""
+SELECT * FROM positions
+WHERE event_timestamp >= TIMESTAMP '2024-03-10 00:00:00'
+  AND event_timestamp < TIMESTAMP '2024-03-10 06:00:00'
+""")
+
+RECENT_OBSERVATIONS_SQL = _with("""
+SELECT icao24, callsign, origin_country, event_timestamp, latitude, longitude, baro_altitude,
+       velocity
+FROM silver ORDER BY event_timestamp DESC NULLS LAST, icao24 ASC LIMIT 20
+""")
+
+RECENT_POSITIONS_SQL = _with("""
+SELECT * FROM positions ORDER BY event_timestamp DESC NULLS LAST, icao24 ASC LIMIT 20
+""")
+
+TOP_DAILY_METRICS_SQL = _with("""
+SELECT * FROM metrics
+ORDER BY event_date DESC NULLS LAST, active_aircraft DESC, origin_country ASC NULLS LAST LIMIT 20
+""")
+
+DASHBOARD_KPIS_SQL = _with(f"""
+SELECT (SELECT count(*) FROM positions)::BIGINT AS total_observations,
+       (SELECT count(DISTINCT icao24) FROM positions)::BIGINT AS total_active_aircraft,
+       (SELECT count(DISTINCT origin_country) FROM metrics)::BIGINT AS countries_represented,
+       (SELECT {_round2('avg(velocity)')} FROM positions) AS average_velocity,
+       (SELECT {_round2('avg(baro_altitude)')} FROM positions) AS average_altitude
+""")
+
+OBSERVATIONS_BY_DAY_SQL = _with("""
+SELECT date_trunc('day', event_timestamp) AS bucket, count(*)::BIGINT AS observations
+FROM positions WHERE event_timestamp IS NOT NULL GROUP BY 1
+""")
+
+OBSERVATIONS_BY_HOUR_SQL = _with("""
+SELECT date_trunc('hour', event_timestamp) AS bucket, count(*)::BIGINT AS observations
+FROM positions WHERE event_timestamp IS NOT NULL GROUP BY 1
+""")
+
+TOP_COUNTRIES_BY_AIRCRAFT_SQL = _with("""
+SELECT d.origin_country, count(DISTINCT p.icao24)::BIGINT AS active_aircraft
+FROM positions p JOIN dimension d ON p.icao24 = d.icao24
+WHERE d.origin_country IS NOT NULL
+GROUP BY 1 ORDER BY active_aircraft DESC, origin_country ASC LIMIT 10
+""")
+
+TOP_COUNTRIES_BY_OBSERVATIONS_SQL = _with("""
+SELECT origin_country, sum(total_observations)::BIGINT AS total_observations
+FROM metrics WHERE origin_country IS NOT NULL
+GROUP BY 1 ORDER BY total_observations DESC, origin_country ASC LIMIT 10
+""")
+
+LATEST_AIRCRAFT_POSITIONS_SQL = _with("""
+SELECT p.icao24, p.event_timestamp, p.latitude, p.longitude, p.baro_altitude, p.velocity,
+       p.true_track, p.on_ground, d.callsign, d.origin_country
+FROM (SELECT *, row_number() OVER (PARTITION BY icao24
+             ORDER BY event_timestamp DESC NULLS LAST) AS rn FROM positions) p
+LEFT JOIN dimension d ON p.icao24 = d.icao24
+WHERE p.rn = 1
+""")
+
+LAYER_COUNTS_SQL = _with("""
+SELECT (SELECT count(*) FROM flight_events)::BIGINT AS total_events,
+       (SELECT count(*) FROM silver)::BIGINT AS silver_events,
+       (SELECT count(*) FROM positions)::BIGINT AS total_positions,
+       (SELECT count(*) FROM dimension)::BIGINT AS total_aircraft
+""")
+
+_QUALITY_ROWS = """
+quality AS (
+    SELECT 1 AS n, 'Silver - NULL ICAO24' AS "check", (SELECT count(*) FROM silver WHERE icao24 IS NULL) AS f
+    UNION ALL SELECT 2, 'Silver - NULL event timestamp', (SELECT count(*) FROM silver WHERE event_timestamp IS NULL)
+    UNION ALL SELECT 3, 'Silver - Invalid latitude', (SELECT count(*) FROM silver WHERE NOT latitude BETWEEN -90 AND 90)
+    UNION ALL SELECT 4, 'Silver - Invalid longitude', (SELECT count(*) FROM silver WHERE NOT longitude BETWEEN -180 AND 180)
+    UNION ALL SELECT 5, 'Silver - Duplicate observations', (SELECT count(*) FROM (SELECT 1 FROM silver GROUP BY icao24, event_time HAVING count(*) > 1))
+    UNION ALL SELECT 6, 'Gold Positions - NULL ICAO24', (SELECT count(*) FROM positions WHERE icao24 IS NULL)
+    UNION ALL SELECT 7, 'Gold Positions - NULL event timestamp', (SELECT count(*) FROM positions WHERE event_timestamp IS NULL)
+    UNION ALL SELECT 8, 'Gold Positions - Invalid latitude', (SELECT count(*) FROM positions WHERE NOT latitude BETWEEN -90 AND 90)
+    UNION ALL SELECT 9, 'Gold Positions - Invalid longitude', (SELECT count(*) FROM positions WHERE NOT longitude BETWEEN -180 AND 180)
+    UNION ALL SELECT 10, 'Gold Positions - Duplicate positions', (SELECT count(*) FROM (SELECT 1 FROM positions GROUP BY icao24, event_timestamp HAVING count(*) > 1))
+    UNION ALL SELECT 11, 'Dim Aircraft - NULL ICAO24', (SELECT count(*) FROM dimension WHERE icao24 IS NULL)
+    UNION ALL SELECT 12, 'Dim Aircraft - Duplicate ICAO24', (SELECT count(*) FROM (SELECT 1 FROM dimension GROUP BY icao24 HAVING count(*) > 1))
+    UNION ALL SELECT 13, 'Gold Metrics - NULL event date', (SELECT count(*) FROM metrics WHERE event_date IS NULL)
+    UNION ALL SELECT 14, 'Gold Metrics - Negative observations', (SELECT count(*) FROM metrics WHERE total_observations < 0)
+    UNION ALL SELECT 15, 'Gold Metrics - Negative aircraft count', (SELECT count(*) FROM metrics WHERE active_aircraft < 0)
+    UNION ALL SELECT 16, 'Gold Metrics - Negative average velocity', (SELECT count(*) FROM metrics WHERE avg_velocity < 0 AND NOT isnan(avg_velocity))
+)
+"""
+
+QUALITY_REPORT_SQL = f"WITH {SILVER_CTE}, {_QUALITY_ROWS} SELECT "check", f::BIGINT AS failed_records FROM quality ORDER BY n"
+
+QUALITY_VERDICT_SQL = f"""WITH {SILVER_CTE}, {_QUALITY_ROWS}
+SELECT CASE WHEN count(*) FILTER (WHERE f > 0) = 0 THEN 'PASS' ELSE 'FAIL' END AS result,
+       count(*) FILTER (WHERE f > 0)::BIGINT AS failed_checks
+FROM quality"""
+
+LAYER_CONSISTENCY_CHECKS_SQL = _with("""
+SELECT "check", l::BIGINT AS left_value, r::BIGINT AS right_value, l = r AS passed FROM (
+    SELECT 1 AS n, 'positions_match_silver' AS "check", (SELECT count(*) FROM positions) AS l, (SELECT count(*) FROM silver) AS r
+    UNION ALL SELECT 2, 'metrics_sum_match_silver', (SELECT sum(total_observations) FROM metrics), (SELECT count(*) FROM silver)
+    UNION ALL SELECT 3, 'dimension_match_aircraft', (SELECT count(*) FROM dimension), (SELECT count(DISTINCT icao24) FROM silver)
+) ORDER BY n
+""")
+
+_RAW_COLUMNS = [
+    "event_time", "icao24", "callsign", "origin_country", "time_position", "last_contact",
+    "longitude", "latitude", "baro_altitude", "on_ground", "velocity", "true_track",
+    "vertical_rate", "geo_altitude", "squawk",
+]
+
+DQ_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_rows, "
+    f"count(*)::BIGINT AS total_rows FROM flight_events"
+    for c in _RAW_COLUMNS
+)
+
+DQ_IN_RANGE_SQL = """
+SELECT 'latitude' AS "check", count(*) FILTER (WHERE NOT latitude BETWEEN -90 AND 90)::BIGINT AS failed_records FROM flight_events
+UNION ALL
+SELECT 'longitude', count(*) FILTER (WHERE NOT longitude BETWEEN -180 AND 180)::BIGINT FROM flight_events
+"""
+
+DQ_NON_NEGATIVE_SQL = """
+SELECT 'velocity' AS "check", count(*) FILTER (WHERE velocity < 0 AND NOT isnan(velocity))::BIGINT AS failed_records
+FROM flight_events
+"""
+
+_ALL = ", ".join(_RAW_COLUMNS)
+
+DQ_UNIQUE_SQL = f"""
+SELECT (SELECT count(*) FROM (SELECT 1 FROM flight_events GROUP BY icao24, event_time HAVING count(*) > 1))::BIGINT AS duplicate_keys,
+       (SELECT count(*) FROM (SELECT 1 FROM flight_events GROUP BY {_ALL} HAVING count(*) > 1))::BIGINT AS duplicate_rows
+"""
+
+DUPLICATE_KEYS_REPORT_SQL = f"""
+SELECT icao24, event_time, count(*)::BIGINT AS copies,
+       count(DISTINCT ({_ALL}))::BIGINT AS distinct_payloads,
+       (count(*) - count(DISTINCT ({_ALL})))::BIGINT AS exact_repeats
+FROM flight_events WHERE icao24 IS NOT NULL
+GROUP BY icao24, event_time HAVING count(*) >= 2
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = """
+SELECT trim(origin_country, ' ') AS country, count(DISTINCT origin_country)::BIGINT AS raw_forms,
+       count(*)::BIGINT AS rows
+FROM flight_events WHERE origin_country IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT origin_country) >= 2
+"""
+
+SNAPSHOT_GAPS_SQL = """
+SELECT prev AS gap_start, t AS gap_end, (t - prev)::BIGINT AS gap_seconds FROM (
+    SELECT t, lag(t) OVER (ORDER BY t) AS prev
+    FROM (SELECT DISTINCT event_time AS t FROM flight_events WHERE event_time IS NOT NULL))
+WHERE prev IS NOT NULL AND t - prev > 120
+"""
+
+AIRCRAFT_COUNTRY_CONFLICTS_SQL = _with("""
+SELECT icao24, count(DISTINCT origin_country)::BIGINT AS country_count,
+       list_sort(list(DISTINCT origin_country) FILTER (WHERE origin_country IS NOT NULL)) AS countries,
+       count(*)::BIGINT AS observations
+FROM silver GROUP BY 1 HAVING count(DISTINCT origin_country) >= 2
+""")
+
+POSITION_AGE_STATS_SQL = _with("""
+SELECT CAST(event_timestamp AS DATE) AS event_date, count(*)::BIGINT AS rows_with_fix,
+       avg(event_time - time_position) AS avg_age_seconds,
+       max(event_time - time_position)::BIGINT AS max_age_seconds
+FROM silver WHERE event_time IS NOT NULL AND time_position IS NOT NULL GROUP BY 1
+""")
+
+QUERIES: dict[str, str] = {
+    "silver_observations": SILVER_OBSERVATIONS_SQL,
+    "silver_rejects": SILVER_REJECTS_SQL,
+    "positions_fact": POSITIONS_FACT_SQL,
+    "daily_country_metrics": DAILY_COUNTRY_METRICS_SQL,
+    "aircraft_dimension": AIRCRAFT_DIMENSION_SQL,
+    "country_hourly_metrics": COUNTRY_HOURLY_METRICS_SQL,
+    "positions_with_aircraft": POSITIONS_WITH_AIRCRAFT_SQL,
+    "aircraft_callsign_history": AIRCRAFT_CALLSIGN_HISTORY_SQL,
+    "aircraft_daily_activity": AIRCRAFT_DAILY_ACTIVITY_SQL,
+    "aircraft_activity_span": AIRCRAFT_ACTIVITY_SPAN_SQL,
+    "top_aircraft_by_observations": TOP_AIRCRAFT_BY_OBSERVATIONS_SQL,
+    "daily_new_aircraft": DAILY_NEW_AIRCRAFT_SQL,
+    "country_daily_rank": COUNTRY_DAILY_RANK_SQL,
+    "positions_in_window": POSITIONS_IN_WINDOW_SQL,
+    "recent_observations": RECENT_OBSERVATIONS_SQL,
+    "recent_positions": RECENT_POSITIONS_SQL,
+    "top_daily_metrics": TOP_DAILY_METRICS_SQL,
+    "dashboard_kpis": DASHBOARD_KPIS_SQL,
+    "observations_by_day": OBSERVATIONS_BY_DAY_SQL,
+    "observations_by_hour": OBSERVATIONS_BY_HOUR_SQL,
+    "top_countries_by_aircraft": TOP_COUNTRIES_BY_AIRCRAFT_SQL,
+    "top_countries_by_observations": TOP_COUNTRIES_BY_OBSERVATIONS_SQL,
+    "latest_aircraft_positions": LATEST_AIRCRAFT_POSITIONS_SQL,
+    "layer_counts": LAYER_COUNTS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "quality_verdict": QUALITY_VERDICT_SQL,
+    "layer_consistency_checks": LAYER_CONSISTENCY_CHECKS_SQL,
+    "dq_not_null": DQ_NOT_NULL_SQL,
+    "dq_in_range": DQ_IN_RANGE_SQL,
+    "dq_non_negative": DQ_NON_NEGATIVE_SQL,
+    "dq_unique": DQ_UNIQUE_SQL,
+    "duplicate_keys_report": DUPLICATE_KEYS_REPORT_SQL,
+    "country_name_variants": COUNTRY_NAME_VARIANTS_SQL,
+    "snapshot_gaps": SNAPSHOT_GAPS_SQL,
+    "aircraft_country_conflicts": AIRCRAFT_COUNTRY_CONFLICTS_SQL,
+    "position_age_stats": POSITION_AGE_STATS_SQL,
+}
