@@ -251,7 +251,7 @@ quality AS (
 )
 """
 
-QUALITY_REPORT_SQL = f"WITH {SILVER_CTE}, {_QUALITY_ROWS} SELECT "check", f::BIGINT AS failed_records FROM quality ORDER BY n"
+QUALITY_REPORT_SQL = f'WITH {SILVER_CTE}, {_QUALITY_ROWS} SELECT "check", f::BIGINT AS failed_records FROM quality ORDER BY n'
 
 QUALITY_VERDICT_SQL = f"""WITH {SILVER_CTE}, {_QUALITY_ROWS}
 SELECT CASE WHEN count(*) FILTER (WHERE f > 0) = 0 THEN 'PASS' ELSE 'FAIL' END AS result,
