@@ -273,3 +273,234 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_profile.snapshot_gaps(_raw(spark, data_dir))
+
+
+# --- snapshots ----------------------------------------------------------------
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return tables.read_snapshots(spark, data_dir)
+
+
+def snapshot_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import snapshots
+
+    return snapshots.snapshot_to_events(_snapshots(spark, data_dir))
+
+
+def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import snapshots
+
+    return snapshots.snapshot_rejects(_snapshots(spark, data_dir))
+
+
+def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import snapshots
+
+    return snapshots.snapshot_sizes(_snapshots(spark, data_dir))
+
+
+def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode flattened events and publish them, keyless, to the event topic
+    (a topic table under the shared folder); returns the published values."""
+    from aerolake.operators import snapshots
+    from aerolake.sources import topic
+
+    target = f"{run_dir(spark, 'topic')}/aircraft-states"
+    values = topic.encode_events(snapshots.snapshot_to_events(_snapshots(spark, data_dir)))
+    topic.publish(values, target)
+    return spark.read.parquet(target).select("value")
+
+
+def snapshots_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land flattened events as NDJSON files of at most 100 lines; returns the
+    landed lines read back."""
+    from aerolake.operators import snapshots
+    from aerolake.sources import landing
+
+    folder = f"{run_dir(spark, 'landing')}/raw_events"
+    landing.land_ndjson(snapshots.snapshot_to_events(_snapshots(spark, data_dir)), folder)
+    return landing.read_landing(spark, folder)
+
+
+# --- topic records --------------------------------------------------------------
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return tables.read_messages(spark, data_dir)
+
+
+def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import messages
+
+    return messages.decode_topic_messages(_messages(spark, data_dir))
+
+
+def topic_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import messages
+
+    return messages.topic_bad_messages(_messages(spark, data_dir))
+
+
+def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import messages
+
+    return messages.topic_partition_summary(_messages(spark, data_dir))
+
+
+def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import messages
+
+    return messages.producer_retry_duplicates(_messages(spark, data_dir))
+
+
+def publish_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import messages
+
+    return messages.publish_latency_stats(_messages(spark, data_dir))
+
+
+def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into the raw table from its checkpoint; returns the
+    raw table."""
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "topic_to_bronze")
+    stages.topic_to_bronze(tables.stream_messages(spark, data_dir), f"{run}/raw",
+                           f"{run}/checkpoints/raw")
+    return spark.read.schema(tables.EVENT_SCHEMA).parquet(f"{run}/raw")
+
+
+def topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic straight into the cleaned table; returns it."""
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "topic_to_silver")
+    stages.topic_to_silver(tables.stream_messages(spark, data_dir), f"{run}/silver",
+                           f"{run}/checkpoints/silver")
+    return spark.read.parquet(f"{run}/silver")
+
+
+def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic into NDJSON landing files, quarantining unreadable
+    records; returns the landed lines decoded."""
+    from aerolake.sources import landing
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "topic_to_landing")
+    stages.topic_to_landing(tables.stream_messages(spark, data_dir), f"{run}/landing",
+                            f"{run}/quarantine", f"{run}/checkpoints")
+    return landing.read_landing(spark, f"{run}/landing")
+
+
+def continuous_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the raw table from the topic on a processing-time trigger. The
+    query runs until everything available has been appended, then stops;
+    returns the raw table."""
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "continuous_ingest")
+    query = stages.continuous_ingest(tables.stream_messages(spark, data_dir), f"{run}/raw",
+                                     f"{run}/checkpoints/raw", interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema(tables.EVENT_SCHEMA).parquet(f"{run}/raw")
+
+
+# --- landing lines ----------------------------------------------------------------
+
+
+def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return tables.read_landing_lines(spark, data_dir)
+
+
+def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import landing
+
+    return landing.landing_inventory(_landing_lines(spark, data_dir))
+
+
+def landing_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import landing
+
+    return landing.landing_line_validation(_landing_lines(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import landing
+
+    return landing.redelivery_report(_landing_lines(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import landing
+
+    return landing.late_arrival_report(_landing_lines(spark, data_dir))
+
+
+def landing_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.operators import landing
+
+    return landing.landing_latency_stats(_landing_lines(spark, data_dir))
+
+
+# --- streams over the raw table -------------------------------------------------
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw table into the cleaned table (filter, then dedup with
+    state kept in the checkpoint); returns the cleaned table."""
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "silver_refresh")
+    stages.clean_events_stream(tables.stream_flight_events(spark, data_dir),
+                               f"{run}/silver", f"{run}/checkpoints/silver")
+    return spark.read.parquet(f"{run}/silver")
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stream to the cleaned table, and the cleaned stream to live hourly
+    counts, each stage with its own checkpoint."""
+    from aerolake.schemas import SILVER_COLUMNS
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "hourly_counts")
+    stages.clean_events_stream(tables.stream_flight_events(spark, data_dir),
+                               f"{run}/silver", f"{run}/checkpoints/silver")
+    silver_schema = spark.read.parquet(f"{run}/silver").select(*SILVER_COLUMNS).schema
+    silver = tables.stream_table(spark, f"{run}/silver", silver_schema)
+    stages.hourly_counts(silver, f"{run}/hourly", f"{run}/checkpoints/hourly")
+    return spark.read.parquet(f"{run}/hourly")
+
+
+def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's newest valid position, kept current by a stream."""
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "latest_positions")
+    stages.latest_positions(tables.stream_flight_events(spark, data_dir), f"{run}/latest",
+                            f"{run}/checkpoints/latest")
+    return spark.read.parquet(f"{run}/latest")
+
+
+def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows deduplicated with state bounded by an event-time watermark."""
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "dedup_watermark")
+    stages.dedup_within_watermark(tables.stream_flight_events(spark, data_dir),
+                                  f"{run}/silver", f"{run}/checkpoints/silver")
+    return spark.read.parquet(f"{run}/silver")

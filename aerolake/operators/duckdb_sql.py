@@ -370,3 +370,233 @@ QUERIES: dict[str, str] = {
     "aircraft_country_conflicts": AIRCRAFT_COUNTRY_CONFLICTS_SQL,
     "position_age_stats": POSITION_AGE_STATS_SQL,
 }
+
+
+# --- snapshots, topic records and landing lines ------------------------------
+
+_EVENT_TYPES = [
+    ("event_time", "BIGINT"), ("icao24", "VARCHAR"), ("callsign", "VARCHAR"),
+    ("origin_country", "VARCHAR"), ("time_position", "BIGINT"), ("last_contact", "BIGINT"),
+    ("longitude", "DOUBLE"), ("latitude", "DOUBLE"), ("baro_altitude", "DOUBLE"),
+    ("on_ground", "BOOLEAN"), ("velocity", "DOUBLE"), ("true_track", "DOUBLE"),
+    ("vertical_rate", "DOUBLE"), ("geo_altitude", "DOUBLE"), ("squawk", "VARCHAR"),
+]
+
+# JSON value types each field type accepts.
+_JSON_TYPES = {
+    "BIGINT": "('BIGINT', 'UBIGINT')",
+    "DOUBLE": "('BIGINT', 'UBIGINT', 'DOUBLE')",
+    "BOOLEAN": "('BOOLEAN')",
+    "VARCHAR": "('VARCHAR')",
+}
+
+# Python's str.strip white space: the Unicode separators plus these controls.
+_STRIP_CLASS = r"[\t\n\x0B\x0C\r\x1C-\x1F\x{85}\pZ]"
+
+
+def _is_object(text: str) -> str:
+    return f"(json_valid({text}) AND json_type({text}) = 'OBJECT')"
+
+
+def _decoded_field(j: str, name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "VARCHAR":
+        value = f"json_extract_string({j}, {path})"
+    else:
+        value = f"TRY_CAST(json_extract({j}, {path}) AS {kind})"
+    return f"CASE WHEN json_type({j}, {path}) IN {_JSON_TYPES[kind]} THEN {value} END AS {name}"
+
+
+def _decoded_fields(j: str) -> str:
+    return ",\n       ".join(_decoded_field(j, n, k) for n, k in _EVENT_TYPES)
+
+
+def _utf8_text(blob: str) -> str:
+    return f"CASE WHEN {blob} IS NOT NULL AND try(decode({blob})) IS NOT NULL THEN decode({blob}) END"
+
+
+_MESSAGES_JSON = f"""
+m AS (SELECT "partition", "offset", "timestamp", {_utf8_text('value')} AS txt FROM messages),
+mj AS (SELECT "partition", "offset", "timestamp", txt,
+              CASE WHEN {_is_object('txt')} THEN txt::JSON END AS j FROM m)
+"""
+
+DECODE_TOPIC_MESSAGES_SQL = f"""WITH {_MESSAGES_JSON}
+SELECT "partition", "offset",
+       {_decoded_fields('j')}
+FROM mj"""
+
+TOPIC_TO_BRONZE_SQL = f"""WITH {_MESSAGES_JSON}
+SELECT {_decoded_fields('j')}
+FROM mj"""
+
+TOPIC_TO_LANDING_SQL = f"""WITH {_MESSAGES_JSON}
+SELECT {_decoded_fields('j')}
+FROM mj WHERE j IS NOT NULL"""
+
+TOPIC_BAD_MESSAGES_SQL = f"""WITH {_MESSAGES_JSON}
+SELECT m2."partition", m2."offset",
+       CASE WHEN msg.value IS NULL THEN 'null_value'
+            WHEN m2.txt IS NULL THEN 'not_utf8' ELSE 'not_json' END AS reason,
+       CAST(octet_length(msg.value) AS INTEGER) AS raw_length
+FROM mj m2 JOIN messages msg ON m2."partition" = msg."partition" AND m2."offset" = msg."offset"
+WHERE m2.j IS NULL"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT "partition", count(*)::BIGINT AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing_offsets,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM messages GROUP BY 1
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+SELECT coalesce(sum(c), 0)::BIGINT AS records,
+       count(*) FILTER (WHERE c > 1)::BIGINT AS duplicated_values,
+       coalesce(sum(c - 1) FILTER (WHERE c > 1), 0)::BIGINT AS extra_records
+FROM (SELECT value, count(*) AS c FROM messages WHERE value IS NOT NULL GROUP BY value)
+"""
+
+PUBLISH_LATENCY_STATS_SQL = f"""WITH {_MESSAGES_JSON},
+d AS (SELECT "partition", (epoch_us("timestamp") - event_time * 1000000) / 1e6 AS delay
+      FROM (SELECT "partition", "timestamp", {_decoded_field('j', 'event_time', 'BIGINT')} FROM mj)
+      WHERE event_time IS NOT NULL)
+SELECT "partition", count(*)::BIGINT AS records, avg(delay) AS avg_delay_seconds,
+       min(delay) AS min_delay_seconds, max(delay) AS max_delay_seconds
+FROM d GROUP BY 1"""
+
+LANDING_INVENTORY_SQL = """
+SELECT path, max(modified) AS modified, count(*)::BIGINT AS line_count,
+       (sum(octet_length(encode(line))) + count(*) - 1)::BIGINT AS size_bytes
+FROM landing_lines GROUP BY 1
+"""
+
+_FIELD_LIST = "[" + ", ".join(f"'{n}'" for n, _ in _EVENT_TYPES) + "]"
+
+_MISTYPED = " OR ".join(
+    f"coalesce(json_type(j, '$.{n}') NOT IN {_JSON_TYPES[k][:-1]}, 'NULL'), false)"
+    for n, k in _EVENT_TYPES
+)
+
+LANDING_LINE_VALIDATION_SQL = f"""
+WITH l AS (SELECT path, CASE WHEN {_is_object('line')} THEN line::JSON END AS j FROM landing_lines),
+f AS (SELECT path, j IS NULL AS unparseable,
+             j IS NOT NULL AND NOT list_has_all(json_keys(j), {_FIELD_LIST}) AS missing,
+             j IS NOT NULL AND len(list_filter(json_keys(j), lambda k: NOT list_contains({_FIELD_LIST}, k))) > 0 AS extra,
+             j IS NOT NULL AND ({_MISTYPED}) AS mistyped
+      FROM l)
+SELECT path, count(*)::BIGINT AS line_count,
+       count(*) FILTER (WHERE NOT (unparseable OR missing OR extra OR mistyped))::BIGINT AS valid_lines,
+       count(*) FILTER (WHERE unparseable)::BIGINT AS unparseable_lines,
+       count(*) FILTER (WHERE missing)::BIGINT AS missing_fields,
+       count(*) FILTER (WHERE extra)::BIGINT AS extra_fields,
+       count(*) FILTER (WHERE mistyped)::BIGINT AS mistyped_lines
+FROM f GROUP BY 1
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH first AS (SELECT line, min(modified) AS first_time FROM landing_lines GROUP BY 1)
+SELECT l.path, max(l.modified) AS modified, count(*)::BIGINT AS line_count,
+       count(*) FILTER (WHERE f.first_time < l.modified)::BIGINT AS replayed_lines,
+       count(*) FILTER (WHERE f.first_time < l.modified) = count(*) AS whole_file_replay
+FROM landing_lines l JOIN first f ON l.line = f.line GROUP BY 1
+"""
+
+_LANDING_EVENT_TIME = f"""
+le AS (SELECT path, modified,
+              {_decoded_field('j', 'event_time', 'BIGINT')}
+       FROM (SELECT path, modified, CASE WHEN {_is_object('line')} THEN line::JSON END AS j
+             FROM landing_lines))
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {_LANDING_EVENT_TIME},
+files AS (SELECT path, max(modified) AS modified, max(event_time) AS file_max FROM le GROUP BY 1),
+marks AS (SELECT f1.path, (SELECT max(f2.file_max) FROM files f2 WHERE f2.modified < f1.modified) AS wm
+          FROM files f1)
+SELECT le.path, max(le.modified) AS modified, max(marks.wm)::BIGINT AS watermark_time,
+       count(*)::BIGINT AS line_count,
+       count(*) FILTER (WHERE le.event_time < marks.wm)::BIGINT AS late_lines,
+       max(marks.wm - le.event_time) FILTER (WHERE le.event_time < marks.wm)::BIGINT AS max_lateness_seconds
+FROM le JOIN marks ON le.path = marks.path GROUP BY 1"""
+
+LANDING_LATENCY_STATS_SQL = f"""WITH {_LANDING_EVENT_TIME},
+lat AS (SELECT CAST(modified AT TIME ZONE 'UTC' AS DATE) AS landing_date,
+               (epoch_us(modified) - event_time * 1000000) / 1e6 AS latency
+        FROM le WHERE event_time IS NOT NULL)
+SELECT landing_date, count(*)::BIGINT AS lines, avg(latency) AS avg_latency_seconds,
+       max(latency) AS max_latency_seconds,
+       count(*) FILTER (WHERE latency > 3600)::BIGINT AS late_lines
+FROM lat GROUP BY 1"""
+
+_SNAPSHOT_VECTORS = """
+vec AS (SELECT time, unnest(states) AS s, generate_subscripts(states, 1) - 1 AS idx
+        FROM snapshots)
+"""
+
+
+def _snapshot_field(name: str, kind: str, pos: int) -> str:
+    el = f"s[{pos + 1}]"
+    if name == "callsign":
+        return (f"CASE WHEN {el} IS NULL OR {el} = '' THEN NULL ELSE "
+                f"regexp_replace({el}, '^{_STRIP_CLASS}+|{_STRIP_CLASS}+$', '', 'g') END AS callsign")
+    if kind == "BOOLEAN":
+        return f"CASE {el} WHEN 'true' THEN true WHEN 'false' THEN false END AS {name}"
+    if kind in ("BIGINT", "DOUBLE"):
+        return f"TRY_CAST({el} AS {kind}) AS {name}"
+    return f"{el} AS {name}"
+
+
+_VECTOR_POSITIONS = {
+    "icao24": 0, "callsign": 1, "origin_country": 2, "time_position": 3, "last_contact": 4,
+    "longitude": 5, "latitude": 6, "baro_altitude": 7, "on_ground": 8, "velocity": 9,
+    "true_track": 10, "vertical_rate": 11, "geo_altitude": 13, "squawk": 14,
+}
+
+SNAPSHOT_TO_EVENTS_SQL = f"""WITH {_SNAPSHOT_VECTORS}
+SELECT time AS event_time,
+       {", ".join(_snapshot_field(n, k, _VECTOR_POSITIONS[n]) for n, k in _EVENT_TYPES if n != "event_time")}
+FROM vec WHERE len(s) >= 15"""
+
+SNAPSHOTS_TO_LANDING_SQL = SNAPSHOT_TO_EVENTS_SQL
+
+SNAPSHOT_REJECTS_SQL = f"""WITH {_SNAPSHOT_VECTORS}
+SELECT time AS snapshot_time, CAST(idx AS INTEGER) AS vector_index,
+       CAST(len(s) AS INTEGER) AS vector_length, s[1] AS icao24
+FROM vec WHERE s IS NOT NULL AND len(s) < 15"""
+
+SNAPSHOT_SIZES_SQL = f"""WITH {_SNAPSHOT_VECTORS},
+r AS (SELECT time, count(*) AS responses, sum(coalesce(len(states), 0)) AS vectors
+      FROM snapshots GROUP BY 1),
+a AS (SELECT time, count(DISTINCT s[1]) AS aircraft,
+             count(*) FILTER (WHERE s[9] = 'true') AS on_ground FROM vec GROUP BY 1)
+SELECT r.time AS snapshot_time, r.responses::BIGINT AS responses, r.vectors::BIGINT AS vectors,
+       coalesce(a.aircraft, 0)::BIGINT AS aircraft, coalesce(a.on_ground, 0)::BIGINT AS on_ground
+FROM r LEFT JOIN a ON r.time IS NOT DISTINCT FROM a.time"""
+
+STREAM_HOURLY_COUNTS_SQL = _with("""
+SELECT date_trunc('hour', event_timestamp) AS window_start,
+       date_trunc('hour', event_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*)::BIGINT AS observations
+FROM silver WHERE event_timestamp IS NOT NULL GROUP BY 1, 2
+""")
+
+QUERIES.update({
+    "decode_topic_messages": DECODE_TOPIC_MESSAGES_SQL,
+    "topic_to_bronze": TOPIC_TO_BRONZE_SQL,
+    "continuous_topic_ingest": TOPIC_TO_BRONZE_SQL,
+    "topic_to_landing": TOPIC_TO_LANDING_SQL,
+    "topic_bad_messages": TOPIC_BAD_MESSAGES_SQL,
+    "topic_partition_summary": TOPIC_PARTITION_SUMMARY_SQL,
+    "producer_retry_duplicates": PRODUCER_RETRY_DUPLICATES_SQL,
+    "publish_latency_stats": PUBLISH_LATENCY_STATS_SQL,
+    "landing_inventory": LANDING_INVENTORY_SQL,
+    "landing_line_validation": LANDING_LINE_VALIDATION_SQL,
+    "redelivery_report": REDELIVERY_REPORT_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "landing_latency_stats": LANDING_LATENCY_STATS_SQL,
+    "snapshot_to_events": SNAPSHOT_TO_EVENTS_SQL,
+    "snapshots_to_landing": SNAPSHOTS_TO_LANDING_SQL,
+    "snapshot_rejects": SNAPSHOT_REJECTS_SQL,
+    "snapshot_sizes": SNAPSHOT_SIZES_SQL,
+    "stream_hourly_counts": STREAM_HOURLY_COUNTS_SQL,
+})
