@@ -394,6 +394,16 @@ _JSON_TYPES = {
 _STRIP_CLASS = r"[\t\n\x0B\x0C\r\x1C-\x1F\x{85}\pZ]"
 
 
+def is_object_sql(text: str) -> str:
+    """DuckDB predicate: the text is one JSON object."""
+    return _is_object(text)
+
+
+def decoded_fields_sql(j: str) -> str:
+    """DuckDB select list decoding the 15 event fields from a JSON value."""
+    return _decoded_fields(j)
+
+
 def _is_object(text: str) -> str:
     return f"(json_valid({text}) AND json_type({text}) = 'OBJECT')"
 
