@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from aerolake.functions import round_half_up, utc_date, utc_hour
 from aerolake.schemas import AIRCRAFT_COLUMNS, METRIC_COLUMNS, POSITION_COLUMNS
 
-# Relative standard deviation of the HyperLogLog++ sketches behind the
-# approximate distinct counts. 0.01 keeps per-group counts within 5% (and
-# small groups within one); 0.005 keeps the headline count within 2%.
-GROUP_SKETCH_RSD = 0.01
-TOTAL_SKETCH_RSD = 0.005
+# log2 of the number of buckets of the HLL sketches behind the approximate
+# distinct counts. Relative standard error is about 1.04 / sqrt(2 ** lg_k):
+# 0.8% per group at 14 (the allowed 5% is six errors away; small groups are
+# counted almost exactly) and 0.4% for the headline count at 16 (2% allowed).
+GROUP_SKETCH_LG_K = 14
+TOTAL_SKETCH_LG_K = 16
 
 
 def positions_fact(silver: DataFrame) -> DataFrame:
@@ -101,10 +102,13 @@ def aircraft_dimension(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_aircraft(silver: DataFrame, rsd: float = GROUP_SKETCH_RSD) -> DataFrame:
-    """Daily per-country groups with an exact row count and a sketched
-    distinct-aircraft estimate, mergeable across partitions and usable on
-    streams."""
+def daily_aircraft_sketches(silver: DataFrame, lg_k: int = GROUP_SKETCH_LG_K) -> DataFrame:
+    """Per UTC day and country: exact row count and an HLL sketch of icao24.
+
+    Sketches are small binary values that merge losslessly
+    (``hll_union_agg``), so per-day sketches can be stored, rolled up to
+    weeks or over all countries, or kept by a stream, without revisiting rows.
+    """
     return (
         silver.select(
             utc_date("event_timestamp").alias("event_date"), "origin_country", "icao24"
@@ -112,14 +116,29 @@ def approx_daily_active_aircraft(silver: DataFrame, rsd: float = GROUP_SKETCH_RS
         .groupBy("event_date", "origin_country")
         .agg(
             F.count(F.lit(1)).alias("total_observations"),
-            F.approx_count_distinct("icao24", rsd).alias("active_aircraft_estimate"),
+            F.hll_sketch_agg("icao24", lg_k).alias("aircraft_sketch"),
         )
     )
 
 
-def approx_total_aircraft(positions: DataFrame, rsd: float = TOTAL_SKETCH_RSD) -> DataFrame:
-    """Exact position count and sketched distinct-aircraft count in one pass."""
+def approx_daily_active_aircraft(silver: DataFrame, lg_k: int = GROUP_SKETCH_LG_K) -> DataFrame:
+    """Daily per-country groups with an exact row count and a sketched
+    distinct-aircraft estimate."""
+    return daily_aircraft_sketches(silver, lg_k).select(
+        "event_date",
+        "origin_country",
+        "total_observations",
+        F.hll_sketch_estimate("aircraft_sketch").alias("active_aircraft_estimate"),
+    )
+
+
+def approx_total_aircraft(positions: DataFrame, lg_k: int = TOTAL_SKETCH_LG_K) -> DataFrame:
+    """Exact position count and sketched distinct-aircraft count in one pass.
+
+    Each task builds a fixed-size sketch and only sketches are shuffled, so
+    the cost does not grow with the number of distinct aircraft.
+    """
     return positions.agg(
         F.count(F.lit(1)).alias("observations"),
-        F.approx_count_distinct("icao24", rsd).alias("aircraft_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("icao24", lg_k)).alias("aircraft_estimate"),
     )
