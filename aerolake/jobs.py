@@ -504,3 +504,11 @@ def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFra
     stages.dedup_within_watermark(tables.stream_flight_events(spark, data_dir),
                                   f"{run}/silver", f"{run}/checkpoints/silver")
     return spark.read.parquet(f"{run}/silver")
+
+
+def approx_country_aircraft_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sketches are written once as a table; the per-country rollup
+    over the whole period then merges sketches instead of rescanning rows."""
+    sketches = materialize(spark, marts.daily_aircraft_sketches(_silver(spark, data_dir)),
+                           "aircraft_sketches")
+    return marts.approx_country_aircraft_rollup(sketches)

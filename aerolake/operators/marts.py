@@ -142,3 +142,17 @@ def approx_total_aircraft(positions: DataFrame, lg_k: int = TOTAL_SKETCH_LG_K) -
         F.count(F.lit(1)).alias("observations"),
         F.hll_sketch_estimate(F.hll_sketch_agg("icao24", lg_k)).alias("aircraft_estimate"),
     )
+
+
+def approx_country_aircraft_rollup(sketches: DataFrame) -> DataFrame:
+    """Per country over all days: days seen, observations and distinct
+    aircraft, merged from stored per-day sketches (no row is read again).
+
+    An aircraft seen on many days counts once, which a sum of daily counts
+    cannot give.
+    """
+    return sketches.groupBy("origin_country").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("total_observations").cast("bigint").alias("total_observations"),
+        F.hll_sketch_estimate(F.hll_union_agg("aircraft_sketch")).alias("aircraft_estimate"),
+    )

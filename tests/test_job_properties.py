@@ -143,3 +143,20 @@ def test_landing_files_hold_at_most_100_lines(spark, sf_dir):
     assert per_file.agg(F.max("count")).collect()[0][0] <= 100
     assert landed.count() == snapshots.snapshot_to_events(
         tables.read_snapshots(spark, sf_dir)).count()
+
+
+def test_country_rollup_within_bound(spark, folder):
+    silver = jobs.silver_observations(spark, folder)
+    exact = {
+        r.origin_country: (r.n, r.x, r.d)
+        for r in silver.groupBy("origin_country").agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("icao24").alias("x"),
+            F.count_distinct(refine.epoch_to_timestamp("event_time").cast("date")).alias("d"),
+        ).collect()
+    }
+    rows = jobs.approx_country_aircraft_rollup(spark, folder).collect()
+    assert {r.origin_country for r in rows} == set(exact)
+    for r in rows:
+        n, x, _ = exact[r.origin_country]
+        assert r.total_observations == n
+        assert abs(r.aircraft_estimate - x) <= math.ceil(0.02 * x)
