@@ -14,16 +14,16 @@ The rules, in order:
    makes the survivor deterministic.
 4. Derive UTC timestamps from the three epoch columns, null when out of range.
 
-Deduplication is a single ``groupBy`` whose aggregate is the minimum of one
-ordering struct. Spark combines it map-side, so a key repeated millions of
-times (a faulty transponder's placeholder code) is collapsed to one row per
-map task before the shuffle, and the shuffle itself is keyed on both columns,
+Deduplication is ``row_number() = 1`` over a window keyed on both columns.
+Spark plans it with a partial ``WindowGroupLimit`` before the shuffle, so a key
+repeated millions of times (a faulty transponder's placeholder code) leaves
+each map task as one row, and the shuffle itself is keyed on both columns,
 which spreads one aircraft's snapshots over all reducers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import (
@@ -73,31 +73,23 @@ def with_timestamps(df: DataFrame) -> DataFrame:
     )
 
 
-def _survivor_order() -> Column:
-    """Struct whose minimum is the surviving copy of a key.
-
-    ``last_contact`` is wanted greatest first with nulls last: the null flag
-    sorts non-null first and the bitwise complement reverses the order without
-    the overflow a negation would risk. The remaining columns follow
-    ascending; struct comparison already puts nulls first.
-    """
-    return F.struct(
-        F.col("last_contact").isNull().alias("_no_contact"),
-        F.bitwise_not("last_contact").alias("_contact_desc"),
-        F.col("last_contact"),
-        *[F.col(c) for c in _TIE_BREAK_COLUMNS],
-    )
+def _survivor_order() -> list[Column]:
+    """Window order whose first row is the surviving copy of a key: greatest
+    last_contact first (nulls last), then the remaining columns ascending
+    (nulls first)."""
+    return [F.col("last_contact").desc_nulls_last()] + [
+        F.col(c).asc_nulls_first() for c in _TIE_BREAK_COLUMNS
+    ]
 
 
 def dedupe_observations(valid: DataFrame) -> DataFrame:
     """One row per (icao24, event_time): greatest last_contact, then smallest
     remaining columns."""
-    best = valid.groupBy(*OBSERVATION_KEY).agg(F.min(_survivor_order()).alias("_best"))
-    return best.select(
-        *[
-            F.col(c) if c in OBSERVATION_KEY else F.col(f"_best.{c}").alias(c)
-            for c in EVENT_COLUMNS
-        ]
+    w = Window.partitionBy(*OBSERVATION_KEY).orderBy(*_survivor_order())
+    return (
+        valid.withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+        .select(*EVENT_COLUMNS)
     )
 
 
