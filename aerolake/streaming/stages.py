@@ -26,6 +26,7 @@ from aerolake.functions import epoch_to_timestamp
 from aerolake.operators import marts, refine
 from aerolake.sources import tables, topic
 from aerolake.schemas import EVENT_COLUMNS
+from aerolake.streaming.state import prefer_rocksdb_state
 
 # How long the bounded dedup remembers a key after the watermark passes it.
 DEDUP_WATERMARK_DELAY = "1 hour"
@@ -54,11 +55,12 @@ def refresh_silver(spark: SparkSession, raw_path: str, silver_path: str,
                    checkpoint: str) -> None:
     """Append newly arrived raw rows to the cleaned table."""
     raw = tables.stream_table(spark, raw_path, tables.EVENT_SCHEMA)
-    tables.run_available(refine.clean_stream(raw), silver_path, checkpoint)
+    clean_events_stream(raw, silver_path, checkpoint)
 
 
 def clean_events_stream(raw: DataFrame, silver_path: str, checkpoint: str) -> None:
     """Append a raw event stream's new cleaned rows to the cleaned table."""
+    prefer_rocksdb_state(raw.sparkSession)
     tables.run_available(refine.clean_stream(raw), silver_path, checkpoint)
 
 
@@ -131,6 +133,7 @@ def hourly_counts(silver: DataFrame, out_path: str, checkpoint: str) -> None:
     No watermark is set, so no late row is dropped; the whole result is
     rewritten after each micro-batch.
     """
+    prefer_rocksdb_state(silver.sparkSession)
     counts = (
         silver.filter(F.col("event_timestamp").isNotNull())
         .groupBy(F.window("event_timestamp", "1 hour").alias("w"))
@@ -161,6 +164,7 @@ def latest_positions(raw: DataFrame, out_path: str, checkpoint: str) -> None:
     event time (nulls last), so a late row older than the current newest never
     replaces it.
     """
+    prefer_rocksdb_state(raw.sparkSession)
     newest = (
         refine.valid_events(raw)
         .groupBy("icao24")
@@ -199,6 +203,7 @@ def dedup_within_watermark(raw: DataFrame, out_path: str, checkpoint: str,
     Rows without an event time cannot be placed against the watermark and are
     left out.
     """
+    prefer_rocksdb_state(raw.sparkSession)
     cleaned = (
         refine.with_timestamps(refine.valid_events(raw))
         .filter(F.col("event_timestamp").isNotNull())
