@@ -93,8 +93,10 @@ def aircraft_dimension(silver: DataFrame) -> DataFrame:
             F.col("origin_country"),
         )
     ).alias("_newest")
+    from aerolake.operators.refine import require_aircraft_id
+
     return (
-        silver.filter(F.col("icao24").isNotNull())
+        require_aircraft_id(silver)
         .groupBy("icao24")
         .agg(newest)
         .select("icao24", "_newest.callsign", "_newest.origin_country")

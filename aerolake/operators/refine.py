@@ -52,6 +52,11 @@ def normalize_events(events: DataFrame) -> DataFrame:
     )
 
 
+def require_aircraft_id(df: DataFrame) -> DataFrame:
+    """Rows with a known aircraft: icao24 is not null (empty text is kept)."""
+    return df.filter(F.col("icao24").isNotNull())
+
+
 def is_valid_observation() -> Column:
     """Predicate of the cleaning filters: known aircraft, valid coordinates."""
     return F.col("icao24").isNotNull() & valid_coordinates("latitude", "longitude")

@@ -84,3 +84,18 @@ def test_land_ndjson_writes_nothing_for_no_events(spark):
     empty = spark.createDataFrame([], tables.EVENT_SCHEMA)
     assert landing.land_ndjson(empty, folder) is False
     assert not os.path.exists(folder)
+
+
+def test_landing_files_lists_metadata_without_reading_contents(spark):
+    folder = tempfile.mkdtemp(prefix="landing-files-")
+    # made-up landing lines for the test
+    texts = {"a.json": '{"icao24":"x"}\n{"icao24":"y"}', "b.json": '{"icao24":"z"}'}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    files = {os.path.basename(r.path): r.size_bytes
+             for r in landing.landing_files(spark, folder).collect()}
+    assert files == {name: len(text.encode()) for name, text in texts.items()}
+    plan = landing.landing_files(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "content" not in read_schema
