@@ -93,14 +93,17 @@ def aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour and country: observations, distinct aircraft, rounded means."""
     return marts.country_hourly_metrics(_silver(spark, data_dir))
 
 
 def approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and country: exact observations and an HLL estimate of distinct aircraft."""
     return marts.approx_daily_active_aircraft(_silver(spark, data_dir))
 
 
 def approx_total_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact position count and an HLL estimate of distinct aircraft over all positions."""
     return marts.approx_total_aircraft(marts.positions_fact(_silver(spark, data_dir)))
 
 
@@ -118,45 +121,55 @@ def positions_by_date_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten raw rows, unchanged."""
     return analytics.preview(_raw(spark, data_dir), 10)
 
 
 def preview_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any twenty aircraft dimension rows."""
     return analytics.preview(marts.aircraft_dimension(_silver(spark, data_dir)), 20)
 
 
 def recent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest cleaned observations (newest first, ties by icao24)."""
     return analytics.recent_observations(_silver(spark, data_dir), 20)
 
 
 def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 newest position rows across all aircraft."""
     return analytics.recent_positions(marts.positions_fact(_silver(spark, data_dir)), 20)
 
 
 def top_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 metric rows of the newest days, most active aircraft first."""
     return analytics.top_daily_metrics(marts.daily_country_metrics(_silver(spark, data_dir)), 20)
 
 
 def top_aircraft_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 aircraft with the most cleaned observations; shows placeholder-code skew."""
     return analytics.top_aircraft_by_observations(_silver(spark, data_dir), 20)
 
 
 def observations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position counts per UTC day (null times left out)."""
     positions = marts.positions_fact(_silver(spark, data_dir))
     return analytics.observations_over_time(positions, "day")
 
 
 def observations_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position counts per UTC hour (null times left out)."""
     positions = marts.positions_fact(_silver(spark, data_dir))
     return analytics.observations_over_time(positions, "hour")
 
 
 def top_countries_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten countries with the most observations, summed over days."""
     metrics = marts.daily_country_metrics(_silver(spark, data_dir))
     return analytics.top_countries_by_observations(metrics, 10)
 
 
 def country_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked within each day by active aircraft, 1, 2, 3 without ties."""
     return analytics.country_daily_rank(marts.daily_country_metrics(_silver(spark, data_dir)))
 
 
@@ -177,51 +190,62 @@ def positions_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (aircraft, callsign) with first and last time seen and observations."""
     return analytics.aircraft_callsign_history(_silver(spark, data_dir))
 
 
 def aircraft_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft and UTC day: observations, first/last seen, ground rows, callsigns."""
     return analytics.aircraft_daily_activity(_silver(spark, data_dir))
 
 
 def daily_new_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the number of aircraft seen for the first time."""
     return analytics.daily_new_aircraft(_silver(spark, data_dir))
 
 
 def aircraft_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft reported under two or more countries, with the sorted list."""
     return analytics.aircraft_country_conflicts(_silver(spark, data_dir))
 
 
 def position_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, count, mean and max of event_time - time_position."""
     return analytics.position_age_stats(_silver(spark, data_dir))
 
 
 def positions_with_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position left-joined to its aircraft's callsign and country."""
     g = _gold(spark, data_dir)
     return analytics.positions_with_aircraft(g["positions"], g["dimension"])
 
 
 def latest_aircraft_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's newest position with its callsign and country."""
     g = _gold(spark, data_dir)
     return analytics.latest_aircraft_positions(g["positions"], g["dimension"])
 
 
 def top_countries_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten dimension countries with the most distinct aircraft in the positions."""
     g = _gold(spark, data_dir)
     return analytics.top_countries_by_aircraft(g["positions"], g["dimension"], 10)
 
 
 def aircraft_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension rows with first/last sighting, observations and active days."""
     g = _gold(spark, data_dir)
     return analytics.aircraft_activity_span(g["dimension"], g["silver"])
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five headline numbers: observations, aircraft, countries, mean speed, mean altitude."""
     g = _gold(spark, data_dir)
     return analytics.dashboard_kpis(g["positions"], g["metrics"])
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw, cleaned, position and dimension tables."""
     g = _gold(spark, data_dir)
     return analytics.layer_counts(_raw(spark, data_dir), g["silver"], g["positions"],
                                   g["dimension"])
@@ -231,47 +255,57 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 quality checks over cleaned, position, dimension and metric tables."""
     g = _gold(spark, data_dir)
     return quality.quality_report(g["silver"], g["positions"], g["dimension"], g["metrics"])
 
 
 def quality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PASS or FAIL with the number of failing checks, returned as data."""
     g = _gold(spark, data_dir)
     report = quality.quality_report(g["silver"], g["positions"], g["dimension"], g["metrics"])
     return quality.quality_verdict(report)
 
 
 def layer_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-table invariants: positions vs cleaned, metric sums, dimension size."""
     g = _gold(spark, data_dir)
     return quality.layer_consistency_checks(g["silver"], g["positions"], g["metrics"],
                                             g["dimension"])
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every raw column, with the row count."""
     return raw_profile.null_profile(_raw(spark, data_dir))
 
 
 def dq_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with latitude or longitude out of range (NaN out, null not counted)."""
     return raw_profile.coordinate_range_profile(_raw(spark, data_dir))
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated observation keys and exactly repeated rows in the raw table."""
     return raw_profile.repeat_profile(_raw(spark, data_dir))
 
 
 def dq_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with negative velocity."""
     return raw_profile.negative_velocity_profile(_raw(spark, data_dir))
 
 
 def duplicate_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw keys arriving more than once, with copies and distinct payloads."""
     return raw_profile.duplicate_keys_report(_raw(spark, data_dir))
 
 
 def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names reached from several raw spellings by space trimming."""
     return raw_profile.country_name_variants(_raw(spark, data_dir))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in the snapshot sequence: consecutive times more than 120 s apart."""
     return raw_profile.snapshot_gaps(_raw(spark, data_dir))
 
 
@@ -284,18 +318,21 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved API responses flattened into one 15-field event per state vector."""
     from aerolake.operators import snapshots
 
     return snapshots.snapshot_to_events(_snapshots(spark, data_dir))
 
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State vectors too short to map, with their snapshot time and position."""
     from aerolake.operators import snapshots
 
     return snapshots.snapshot_rejects(_snapshots(spark, data_dir))
 
 
 def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot time: responses, vectors, distinct aircraft, ground vectors."""
     from aerolake.operators import snapshots
 
     return snapshots.snapshot_sizes(_snapshots(spark, data_dir))
@@ -333,30 +370,35 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic record decoded into the event fields, with partition and offset."""
     from aerolake.operators import messages
 
     return messages.decode_topic_messages(_messages(spark, data_dir))
 
 
 def topic_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that are null, not UTF-8 or not one JSON object, with the reason."""
     from aerolake.operators import messages
 
     return messages.topic_bad_messages(_messages(spark, data_dir))
 
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: records, offset range, missing offsets, publish time span."""
     from aerolake.operators import messages
 
     return messages.topic_partition_summary(_messages(spark, data_dir))
 
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values published more than once, byte for byte, across partitions."""
     from aerolake.operators import messages
 
     return messages.producer_retry_duplicates(_messages(spark, data_dir))
 
 
 def publish_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: delay from snapshot time to publish time."""
     from aerolake.operators import messages
 
     return messages.publish_latency_stats(_messages(spark, data_dir))
@@ -424,30 +466,35 @@ def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: modification time, lines and size in bytes."""
     from aerolake.operators import landing
 
     return landing.landing_inventory(_landing_lines(spark, data_dir))
 
 
 def landing_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: valid lines and counts of each kind of defect."""
     from aerolake.operators import landing
 
     return landing.landing_line_validation(_landing_lines(spark, data_dir))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: lines already delivered by an earlier file."""
     from aerolake.operators import landing
 
     return landing.redelivery_report(_landing_lines(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: events older than what earlier files delivered."""
     from aerolake.operators import landing
 
     return landing.late_arrival_report(_landing_lines(spark, data_dir))
 
 
 def landing_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC landing day: seconds from snapshot time to file write."""
     from aerolake.operators import landing
 
     return landing.landing_latency_stats(_landing_lines(spark, data_dir))
