@@ -531,6 +531,29 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/hourly")
 
 
+def stream_approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stream to the cleaned table, and the cleaned stream to live per-day
+    HLL sketches of aircraft; returns the estimates read from the sketches."""
+    from pyspark.sql import functions as F
+
+    from aerolake.schemas import SILVER_COLUMNS
+    from aerolake.streaming import stages
+
+    use_utc(spark)
+    run = run_dir(spark, "daily_sketches")
+    stages.clean_events_stream(tables.stream_flight_events(spark, data_dir),
+                               f"{run}/silver", f"{run}/checkpoints/silver")
+    silver_schema = spark.read.parquet(f"{run}/silver").select(*SILVER_COLUMNS).schema
+    silver = tables.stream_table(spark, f"{run}/silver", silver_schema)
+    stages.daily_aircraft_sketches(silver, f"{run}/sketches", f"{run}/checkpoints/sketches")
+    return spark.read.parquet(f"{run}/sketches").select(
+        "event_date",
+        "origin_country",
+        "total_observations",
+        F.hll_sketch_estimate("aircraft_sketch").alias("active_aircraft_estimate"),
+    )
+
+
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's newest valid position, kept current by a stream."""
     from aerolake.streaming import stages

@@ -154,6 +154,26 @@ def hourly_counts(silver: DataFrame, out_path: str, checkpoint: str) -> None:
     )
 
 
+def daily_aircraft_sketches(silver: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Per UTC day and country: observations and an HLL sketch of aircraft,
+    kept as streaming state over the cleaned stream.
+
+    The state per group is one fixed-size sketch, so it stays small however
+    many aircraft a group holds; the sketches are written out whole after
+    each micro-batch and can be merged further by readers.
+    """
+    prefer_rocksdb_state(silver.sparkSession)
+    sketches = marts.daily_aircraft_sketches(silver)
+    (
+        sketches.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_overwrite_each_batch(out_path))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
 LATEST_FIELDS = ["latitude", "longitude", "baro_altitude", "velocity", "on_ground"]
 
 

@@ -39,6 +39,31 @@ def test_daily_estimate_within_bound(spark, folder):
         assert abs(r.active_aircraft_estimate - x) <= math.ceil(0.05 * x)
 
 
+def test_streamed_daily_estimate_within_bound(spark, folder):
+    import tempfile
+
+    from aerolake.streaming import stages
+
+    root = tempfile.mkdtemp(prefix="sketch-stream-")
+    stages.clean_events_stream(tables.stream_flight_events(spark, folder), f"{root}/silver",
+                               f"{root}/ck-silver")
+    cleaned = spark.read.parquet(f"{root}/silver")
+    stages.daily_aircraft_sketches(tables.stream_table(spark, f"{root}/silver", cleaned.schema),
+                                   f"{root}/sketches", f"{root}/ck-sketches")
+    est = spark.read.parquet(f"{root}/sketches").select(
+        "event_date", "origin_country", "total_observations",
+        F.hll_sketch_estimate("aircraft_sketch").alias("e")).collect()
+    exact = {(r.event_date, r.origin_country): (r.total_observations, r.active_aircraft)
+             for r in marts.daily_country_metrics(cleaned).collect()}
+    assert {(r.event_date, r.origin_country) for r in est} == set(exact)
+    for r in est:
+        n, x = exact[(r.event_date, r.origin_country)]
+        assert r.total_observations == n
+        assert abs(r.e - x) <= math.ceil(0.05 * x)
+    assert jobs.stream_approx_daily_active_aircraft(spark, folder).columns == [
+        "event_date", "origin_country", "total_observations", "active_aircraft_estimate"]
+
+
 def test_total_estimate_within_bound(spark, folder):
     kpi = jobs.dashboard_kpis(spark, folder).collect()[0]
     est = jobs.approx_total_aircraft(spark, folder).collect()[0]
