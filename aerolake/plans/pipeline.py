@@ -14,6 +14,10 @@ Steps 1 to 3 are streams with their own checkpoints under the pipeline root,
 so a rerun without new files appends nothing; step 4 rewrites the same
 contents. Tables and checkpoints live together under one root and must be
 kept or discarded together.
+
+The cleaned and position tables are partitioned by UTC event date, so a read
+bounded to some days (a map replay, a daily report) lists and scans only
+those days' folders.
 """
 
 from __future__ import annotations
@@ -22,9 +26,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.operators import analytics, marts, quality
-from aerolake.schemas import SILVER_COLUMNS
+from aerolake.schemas import POSITION_COLUMNS, SILVER_COLUMNS
 from aerolake.sources import tables
 from aerolake.streaming import stages
 
@@ -60,11 +65,28 @@ def _silver_schema(spark: SparkSession):
     return with_timestamps(empty).select(*SILVER_COLUMNS).schema
 
 
+def _with_date(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(stages.DATE_PARTITION, T.DateType())])
+
+
+def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The cleaned table (date-partitioned on disk), in its 18 columns."""
+    schema = _with_date(_silver_schema(spark))
+    return spark.read.schema(schema).parquet(layout.table("silver")).select(*SILVER_COLUMNS)
+
+
+def read_positions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The position fact table (date-partitioned on disk), in its 10 columns."""
+    fields = {f.name: f for f in _silver_schema(spark).fields}
+    schema = _with_date(T.StructType([fields[c] for c in POSITION_COLUMNS]))
+    return spark.read.schema(schema).parquet(layout.table("positions")).select(*POSITION_COLUMNS)
+
+
 def run_streams(spark: SparkSession, landing_dir: str, layout: Layout) -> None:
     """Steps 1 and 2: landing files to the raw and cleaned tables."""
     stages.ingest_landing(spark, landing_dir, layout.table("raw"), layout.checkpoint("raw"))
     stages.refresh_silver(spark, layout.table("raw"), layout.table("silver"),
-                          layout.checkpoint("silver"))
+                          layout.checkpoint("silver"), by_date=True)
 
 
 def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str) -> RefreshResult:
@@ -73,14 +95,14 @@ def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str) -> Refres
     run_streams(spark, landing_dir, layout)
     silver_schema = _silver_schema(spark)
     stages.append_positions(spark, layout.table("silver"), layout.table("positions"),
-                            layout.checkpoint("positions"), silver_schema)
+                            layout.checkpoint("positions"), silver_schema, by_date=True)
 
-    silver = spark.read.schema(silver_schema).parquet(layout.table("silver"))
+    silver = read_silver(spark, layout)
     tables.overwrite_table(marts.daily_country_metrics(silver), layout.table("metrics"))
     tables.overwrite_table(marts.aircraft_dimension(silver), layout.table("dimension"))
 
     raw = spark.read.schema(tables.EVENT_SCHEMA).parquet(layout.table("raw"))
-    positions = spark.read.parquet(layout.table("positions"))
+    positions = read_positions(spark, layout)
     metrics = spark.read.parquet(layout.table("metrics"))
     dimension = spark.read.parquet(layout.table("dimension"))
     report = quality.quality_report(silver, positions, dimension, metrics)

@@ -108,7 +108,8 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT,
 
 def append_stream(stream: DataFrame, path: str, checkpoint: str,
                   fmt: str = DEFAULT_FORMAT, processing_time: str | None = None,
-                  output_mode: str = "append") -> StreamingQuery:
+                  output_mode: str = "append",
+                  partition_by: list[str] | None = None) -> StreamingQuery:
     """Start appending a stream to a table, creating it on first use.
 
     The checkpoint holds the source progress and any operator state; a table
@@ -120,6 +121,8 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str,
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer = (
         writer.trigger(processingTime=processing_time)
         if processing_time
@@ -129,9 +132,9 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str,
 
 
 def run_available(stream: DataFrame, path: str, checkpoint: str,
-                  fmt: str = DEFAULT_FORMAT) -> None:
+                  fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
     """Process everything available into a table, then stop."""
-    append_stream(stream, path, checkpoint, fmt).awaitTermination()
+    append_stream(stream, path, checkpoint, fmt, partition_by=partition_by).awaitTermination()
 
 
 __all__ = [

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.functions import epoch_to_timestamp
+from aerolake.functions import epoch_to_timestamp, utc_date
 from aerolake.operators import marts, refine
 from aerolake.sources import tables, topic
-from aerolake.schemas import EVENT_COLUMNS
+from aerolake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from aerolake.streaming.state import prefer_rocksdb_state
 
 # How long the bounded dedup remembers a key after the watermark passes it.
@@ -51,22 +51,53 @@ def ingest_landing(spark: SparkSession, landing_dir: str, raw_path: str,
     tables.run_available(landing_stream(spark, landing_dir), raw_path, checkpoint)
 
 
+# Partition column of date-partitioned cleaned and position tables.
+DATE_PARTITION = "event_date"
+
+
 def refresh_silver(spark: SparkSession, raw_path: str, silver_path: str,
-                   checkpoint: str) -> None:
+                   checkpoint: str, by_date: bool = False) -> None:
     """Append newly arrived raw rows to the cleaned table."""
     raw = tables.stream_table(spark, raw_path, tables.EVENT_SCHEMA)
-    clean_events_stream(raw, silver_path, checkpoint)
+    clean_events_stream(raw, silver_path, checkpoint, by_date)
+
+
+def _dated(df: DataFrame) -> DataFrame:
+    return df.withColumn(DATE_PARTITION, utc_date("event_timestamp"))
 
 
-def clean_events_stream(raw: DataFrame, silver_path: str, checkpoint: str) -> None:
-    """Append a raw event stream's new cleaned rows to the cleaned table."""
+def clean_events_stream(raw: DataFrame, silver_path: str, checkpoint: str,
+                        by_date: bool = False) -> None:
+    """Append a raw event stream's new cleaned rows to the cleaned table.
+
+    With ``by_date`` the table is partitioned by the UTC event date (null
+    times under the null partition), so date-bounded reads skip other days.
+    """
     prefer_rocksdb_state(raw.sparkSession)
-    tables.run_available(refine.clean_stream(raw), silver_path, checkpoint)
+    cleaned = refine.clean_stream(raw)
+    if by_date:
+        tables.run_available(_dated(cleaned), silver_path, checkpoint,
+                             partition_by=[DATE_PARTITION])
+    else:
+        tables.run_available(cleaned, silver_path, checkpoint)
 
 
 def append_positions(spark: SparkSession, silver_path: str, positions_path: str,
-                     checkpoint: str, silver_schema: T.StructType) -> None:
-    """Append newly cleaned rows to the position fact table."""
+                     checkpoint: str, silver_schema: T.StructType,
+                     by_date: bool = False) -> None:
+    """Append newly cleaned rows to the position fact table.
+
+    With ``by_date`` both tables are partitioned by UTC event date: the
+    cleaned table is read with its partition column, and the fact is written
+    under the same partitions.
+    """
+    if by_date:
+        schema = T.StructType(silver_schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
+        silver = tables.stream_table(spark, silver_path, schema)
+        tables.run_available(
+            silver.select(*POSITION_COLUMNS, DATE_PARTITION),
+            positions_path, checkpoint, partition_by=[DATE_PARTITION])
+        return
     silver = tables.stream_table(spark, silver_path, silver_schema)
     tables.run_available(marts.positions_fact(silver), positions_path, checkpoint)
 

@@ -149,3 +149,21 @@ def test_empty_tables_pass(spark):
     report = quality.quality_report(silver, positions, dimension, metrics)
     assert [r.failed_records for r in report.collect()] == [0] * 16
     assert tuple(quality.quality_verdict(report).collect()[0]) == ("PASS", 0)
+
+
+def test_pipeline_tables_prune_by_date(spark):
+    root = tempfile.mkdtemp(prefix="pipeline-dates-")
+    landing = os.path.join(root, "landing")
+    _write(landing, "batch1.json", BATCH_1)
+    layout = pipeline.Layout(os.path.join(root, "lake"))
+    pipeline.refresh_pipeline(spark, landing, layout.root)
+    folders = set(os.listdir(layout.table("positions")))
+    assert {"event_date=2024-01-01", "event_date=2024-01-02"} <= folders
+    one_day = pipeline.read_positions(spark, layout).filter(
+        F.col("event_timestamp").isNotNull())
+    dated = spark.read.parquet(layout.table("positions")).filter(
+        F.col("event_date") == F.lit("2024-01-02").cast("date"))
+    plan = dated._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert dated.count() == 1
+    assert one_day.count() == 5
