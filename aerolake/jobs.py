@@ -10,10 +10,24 @@ Jobs that must write a table write it under the session's shared folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from aerolake.operators import analytics, marts, quality, raw_profile, refine
+from pyspark.sql import functions as F
+
+from aerolake.operators import (
+    analytics,
+    landing,
+    marts,
+    messages,
+    quality,
+    raw_profile,
+    refine,
+    snapshots,
+)
+from aerolake.plans import exports
+from aerolake.schemas import SILVER_SCHEMA
 from aerolake.session import run_dir, use_utc
-from aerolake.sources import tables
+from aerolake.sources import tables, topic
+from aerolake.sources import landing as landing_files
+from aerolake.streaming import stages
 
 # The replay window of the map view: 2024-03-10 00:00 to 06:00 UTC.
 MAP_WINDOW_START = 1710028800
@@ -67,15 +81,12 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position fact table, appended as a stream from the cleaned table."""
-    from aerolake.schemas import SILVER_COLUMNS
-    from aerolake.streaming import stages
-
     run = run_dir(spark, "positions")
     silver = _silver(spark, data_dir)
     tables.overwrite_table(silver, f"{run}/silver")
     stages.append_positions(
         spark, f"{run}/silver", f"{run}/positions", f"{run}/checkpoints/positions",
-        silver.select(*SILVER_COLUMNS).schema,
+        SILVER_SCHEMA,
     )
     return spark.read.parquet(f"{run}/positions")
 
@@ -109,8 +120,6 @@ def approx_total_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions_by_date_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions written as one sub-folder per UTC event date."""
-    from aerolake.plans import exports
-
     out = f"{run_dir(spark, 'positions_by_date')}/positions"
     positions = marts.positions_fact(_silver(spark, data_dir))
     exports.export_positions_by_date(positions, out)
@@ -180,7 +189,6 @@ def positions_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplication is per (icao24, event_time), so dropping other times first
     changes no surviving row, and the bound reaches the Parquet scan.
     """
-    from pyspark.sql import functions as F
 
     raw = _raw(spark, data_dir).filter(
         (F.col("event_time") >= MAP_WINDOW_START) & (F.col("event_time") < MAP_WINDOW_END)
@@ -319,30 +327,22 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved API responses flattened into one 15-field event per state vector."""
-    from aerolake.operators import snapshots
-
     return snapshots.snapshot_to_events(_snapshots(spark, data_dir))
 
 
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """State vectors too short to map, with their snapshot time and position."""
-    from aerolake.operators import snapshots
-
     return snapshots.snapshot_rejects(_snapshots(spark, data_dir))
 
 
 def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot time: responses, vectors, distinct aircraft, ground vectors."""
-    from aerolake.operators import snapshots
-
     return snapshots.snapshot_sizes(_snapshots(spark, data_dir))
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode flattened events and publish them, keyless, to the event topic
     (a topic table under the shared folder); returns the published values."""
-    from aerolake.operators import snapshots
-    from aerolake.sources import topic
 
     target = f"{run_dir(spark, 'topic')}/aircraft-states"
     values = topic.encode_events(snapshots.snapshot_to_events(_snapshots(spark, data_dir)))
@@ -353,12 +353,10 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshots_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land flattened events as NDJSON files of at most 100 lines; returns the
     landed lines read back."""
-    from aerolake.operators import snapshots
-    from aerolake.sources import landing
 
     folder = f"{run_dir(spark, 'landing')}/raw_events"
-    landing.land_ndjson(snapshots.snapshot_to_events(_snapshots(spark, data_dir)), folder)
-    return landing.read_landing(spark, folder)
+    landing_files.land_ndjson(snapshots.snapshot_to_events(_snapshots(spark, data_dir)), folder)
+    return landing_files.read_landing(spark, folder)
 
 
 # --- topic records --------------------------------------------------------------
@@ -371,43 +369,32 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record decoded into the event fields, with partition and offset."""
-    from aerolake.operators import messages
-
     return messages.decode_topic_messages(_messages(spark, data_dir))
 
 
 def topic_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records that are null, not UTF-8 or not one JSON object, with the reason."""
-    from aerolake.operators import messages
-
     return messages.topic_bad_messages(_messages(spark, data_dir))
 
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: records, offset range, missing offsets, publish time span."""
-    from aerolake.operators import messages
-
     return messages.topic_partition_summary(_messages(spark, data_dir))
 
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values published more than once, byte for byte, across partitions."""
-    from aerolake.operators import messages
-
     return messages.producer_retry_duplicates(_messages(spark, data_dir))
 
 
 def publish_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: delay from snapshot time to publish time."""
-    from aerolake.operators import messages
-
     return messages.publish_latency_stats(_messages(spark, data_dir))
 
 
 def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the raw table from its checkpoint; returns the
     raw table."""
-    from aerolake.streaming import stages
 
     use_utc(spark)
     run = run_dir(spark, "topic_to_bronze")
@@ -418,8 +405,6 @@ def topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic straight into the cleaned table; returns it."""
-    from aerolake.streaming import stages
-
     use_utc(spark)
     run = run_dir(spark, "topic_to_silver")
     stages.topic_to_silver(tables.stream_messages(spark, data_dir), f"{run}/silver",
@@ -430,21 +415,18 @@ def topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into NDJSON landing files, quarantining unreadable
     records; returns the landed lines decoded."""
-    from aerolake.sources import landing
-    from aerolake.streaming import stages
 
     use_utc(spark)
     run = run_dir(spark, "topic_to_landing")
     stages.topic_to_landing(tables.stream_messages(spark, data_dir), f"{run}/landing",
                             f"{run}/quarantine", f"{run}/checkpoints")
-    return landing.read_landing(spark, f"{run}/landing")
+    return landing_files.read_landing(spark, f"{run}/landing")
 
 
 def continuous_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the raw table from the topic on a processing-time trigger. The
     query runs until everything available has been appended, then stops;
     returns the raw table."""
-    from aerolake.streaming import stages
 
     use_utc(spark)
     run = run_dir(spark, "continuous_ingest")
@@ -467,36 +449,26 @@ def _landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: modification time, lines and size in bytes."""
-    from aerolake.operators import landing
-
     return landing.landing_inventory(_landing_lines(spark, data_dir))
 
 
 def landing_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: valid lines and counts of each kind of defect."""
-    from aerolake.operators import landing
-
     return landing.landing_line_validation(_landing_lines(spark, data_dir))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines already delivered by an earlier file."""
-    from aerolake.operators import landing
-
     return landing.redelivery_report(_landing_lines(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: events older than what earlier files delivered."""
-    from aerolake.operators import landing
-
     return landing.late_arrival_report(_landing_lines(spark, data_dir))
 
 
 def landing_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC landing day: seconds from snapshot time to file write."""
-    from aerolake.operators import landing
-
     return landing.landing_latency_stats(_landing_lines(spark, data_dir))
 
 
@@ -506,7 +478,6 @@ def landing_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw table into the cleaned table (filter, then dedup with
     state kept in the checkpoint); returns the cleaned table."""
-    from aerolake.streaming import stages
 
     use_utc(spark)
     run = run_dir(spark, "silver_refresh")
@@ -518,15 +489,12 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw stream to the cleaned table, and the cleaned stream to live hourly
     counts, each stage with its own checkpoint."""
-    from aerolake.schemas import SILVER_COLUMNS
-    from aerolake.streaming import stages
 
     use_utc(spark)
     run = run_dir(spark, "hourly_counts")
     stages.clean_events_stream(tables.stream_flight_events(spark, data_dir),
                                f"{run}/silver", f"{run}/checkpoints/silver")
-    silver_schema = spark.read.parquet(f"{run}/silver").select(*SILVER_COLUMNS).schema
-    silver = tables.stream_table(spark, f"{run}/silver", silver_schema)
+    silver = tables.stream_table(spark, f"{run}/silver", SILVER_SCHEMA)
     stages.hourly_counts(silver, f"{run}/hourly", f"{run}/checkpoints/hourly")
     return spark.read.parquet(f"{run}/hourly")
 
@@ -534,17 +502,13 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw stream to the cleaned table, and the cleaned stream to live per-day
     HLL sketches of aircraft; returns the estimates read from the sketches."""
-    from pyspark.sql import functions as F
 
-    from aerolake.schemas import SILVER_COLUMNS
-    from aerolake.streaming import stages
 
     use_utc(spark)
     run = run_dir(spark, "daily_sketches")
     stages.clean_events_stream(tables.stream_flight_events(spark, data_dir),
                                f"{run}/silver", f"{run}/checkpoints/silver")
-    silver_schema = spark.read.parquet(f"{run}/silver").select(*SILVER_COLUMNS).schema
-    silver = tables.stream_table(spark, f"{run}/silver", silver_schema)
+    silver = tables.stream_table(spark, f"{run}/silver", SILVER_SCHEMA)
     stages.daily_aircraft_sketches(silver, f"{run}/sketches", f"{run}/checkpoints/sketches")
     return spark.read.parquet(f"{run}/sketches").select(
         "event_date",
@@ -556,8 +520,6 @@ def stream_approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> D
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's newest valid position, kept current by a stream."""
-    from aerolake.streaming import stages
-
     use_utc(spark)
     run = run_dir(spark, "latest_positions")
     stages.latest_positions(tables.stream_flight_events(spark, data_dir), f"{run}/latest",
@@ -567,8 +529,6 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows deduplicated with state bounded by an event-time watermark."""
-    from aerolake.streaming import stages
-
     use_utc(spark)
     run = run_dir(spark, "dedup_watermark")
     stages.dedup_within_watermark(tables.stream_flight_events(spark, data_dir),

@@ -14,23 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions import utc_date
-from aerolake.schemas import POSITION_COLUMNS
+from aerolake.schemas import POSITION_COLUMNS, POSITION_SCHEMA
 from aerolake.sources.tables import overwrite_table
 
-POSITION_SCHEMA = T.StructType(
-    [
-        T.StructField("icao24", T.StringType()),
-        T.StructField("event_timestamp", T.TimestampType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("baro_altitude", T.DoubleType()),
-        T.StructField("geo_altitude", T.DoubleType()),
-        T.StructField("velocity", T.DoubleType()),
-        T.StructField("true_track", T.DoubleType()),
-        T.StructField("vertical_rate", T.DoubleType()),
-        T.StructField("on_ground", T.BooleanType()),
-        T.StructField("event_date", T.DateType()),
-    ]
+EXPORT_SCHEMA = T.StructType(
+    POSITION_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)]
 )
 
 
@@ -47,7 +35,7 @@ def export_positions_by_date(positions: DataFrame, path: str) -> None:
 def read_positions_by_date(spark: SparkSession, path: str,
                            event_date: str | None = None) -> DataFrame:
     """Read the export back; with a date, only that date's sub-folder."""
-    df = spark.read.schema(POSITION_SCHEMA).parquet(path)
+    df = spark.read.schema(EXPORT_SCHEMA).parquet(path)
     if event_date is not None:
         df = df.filter(F.col("event_date") == F.lit(event_date).cast("date"))
     return df.select(*POSITION_COLUMNS, "event_date")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.operators import analytics, marts, quality
-from aerolake.schemas import POSITION_COLUMNS, SILVER_COLUMNS
+from aerolake.schemas import POSITION_COLUMNS, POSITION_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from aerolake.sources import tables
 from aerolake.streaming import stages
 
@@ -58,27 +58,19 @@ class RefreshResult:
     verdict: DataFrame
 
 
-def _silver_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], tables.EVENT_SCHEMA)
-    from aerolake.operators.refine import with_timestamps
-
-    return with_timestamps(empty).select(*SILVER_COLUMNS).schema
-
-
 def _with_date(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(stages.DATE_PARTITION, T.DateType())])
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     """The cleaned table (date-partitioned on disk), in its 18 columns."""
-    schema = _with_date(_silver_schema(spark))
+    schema = _with_date(SILVER_SCHEMA)
     return spark.read.schema(schema).parquet(layout.table("silver")).select(*SILVER_COLUMNS)
 
 
 def read_positions(spark: SparkSession, layout: Layout) -> DataFrame:
     """The position fact table (date-partitioned on disk), in its 10 columns."""
-    fields = {f.name: f for f in _silver_schema(spark).fields}
-    schema = _with_date(T.StructType([fields[c] for c in POSITION_COLUMNS]))
+    schema = _with_date(POSITION_SCHEMA)
     return spark.read.schema(schema).parquet(layout.table("positions")).select(*POSITION_COLUMNS)
 
 
@@ -93,9 +85,8 @@ def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str) -> Refres
     """Run the whole refresh and return the tables, report and verdict."""
     layout = Layout(root)
     run_streams(spark, landing_dir, layout)
-    silver_schema = _silver_schema(spark)
     stages.append_positions(spark, layout.table("silver"), layout.table("positions"),
-                            layout.checkpoint("positions"), silver_schema, by_date=True)
+                            layout.checkpoint("positions"), SILVER_SCHEMA, by_date=True)
 
     silver = read_silver(spark, layout)
     tables.overwrite_table(marts.daily_country_metrics(silver), layout.table("metrics"))

@@ -69,6 +69,11 @@ SILVER_COLUMNS = EVENT_COLUMNS + [
     "last_contact_timestamp",
 ]
 
+SILVER_SCHEMA = T.StructType(
+    EVENT_SCHEMA.fields
+    + [T.StructField(c, T.TimestampType(), True) for c in SILVER_COLUMNS[len(EVENT_COLUMNS):]]
+)
+
 POSITION_COLUMNS = [
     "icao24",
     "event_timestamp",
@@ -92,6 +97,8 @@ METRIC_COLUMNS = [
     "avg_velocity",
 ]
 
+POSITION_SCHEMA = T.StructType([SILVER_SCHEMA[c] for c in POSITION_COLUMNS])
+
 AIRCRAFT_COLUMNS = ["icao24", "callsign", "origin_country"]
 
 # Columns a topic record carries, whatever transport delivers it.
