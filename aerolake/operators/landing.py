@@ -93,12 +93,14 @@ def landing_line_validation(lines: DataFrame) -> DataFrame:
 def redelivery_report(lines: DataFrame) -> DataFrame:
     """Per file: lines already delivered, byte for byte, by an earlier file.
 
-    The earliest file time of every distinct text is found with a grouped
-    aggregate (copies of a text collapse map-side) and joined back on the
-    text; a line is replayed when its file is strictly later than that.
+    Lines are keyed by the SHA-256 digest of their UTF-8 bytes, so the two
+    shuffles (earliest file time per distinct text, then the join back) move
+    32-byte keys instead of whole lines; copies of a text collapse map-side
+    before the first one.
     """
-    first = lines.groupBy("line").agg(F.min("modified").alias("_first"))
-    flagged = lines.select("path", "modified", "line").join(first, "line")
+    keyed = lines.select("path", "modified", F.sha2(F.col("line"), 256).alias("_digest"))
+    first = keyed.groupBy("_digest").agg(F.min("modified").alias("_first"))
+    flagged = keyed.join(first, "_digest")
     return (
         flagged.groupBy("path")
         .agg(

@@ -59,12 +59,13 @@ def topic_partition_summary(messages: DataFrame) -> DataFrame:
 def producer_retry_duplicates(messages: DataFrame) -> DataFrame:
     """Values published more than once, byte for byte, across partitions.
 
-    Records are grouped on the value bytes with map-side combining, so a value
-    retried many times is counted without gathering its copies.
+    Records are grouped on the SHA-256 digest of the value bytes, combined
+    map-side, so a value retried many times is counted without gathering its
+    copies and the shuffle carries 32-byte keys instead of whole messages.
     """
     per_value = (
         messages.filter(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("_digest"))
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     return per_value.agg(
