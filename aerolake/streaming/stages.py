@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions import epoch_to_timestamp, utc_date
 from aerolake.operators import marts, refine
+from aerolake.operators.snapshots import snapshot_to_events
 from aerolake.sources import tables, topic
 from aerolake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from aerolake.streaming.state import prefer_rocksdb_state
@@ -113,6 +114,28 @@ def topic_to_silver(records: DataFrame, silver_path: str, checkpoint: str) -> No
     clean_events_stream(topic.decode_messages(records), silver_path, checkpoint)
 
 
+def snapshots_to_landing(snapshots: DataFrame, landing_dir: str, checkpoint: str,
+                         max_lines_per_file: int = 100,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Flatten newly saved API responses and land their events as NDJSON.
+
+    Each line holds all 15 fields with nulls written out; files hold at most
+    ``max_lines_per_file`` lines and are never overwritten, and an empty
+    micro-batch writes no file. Returns the started query (available-now
+    unless a processing time is given).
+    """
+    lines = topic.encode_events(snapshot_to_events(snapshots)).select(
+        F.col("value").cast("string").alias("value"))
+    writer = (
+        lines.writeStream.format("text")
+        .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", max_lines_per_file)
+    )
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start(landing_dir)
+
+
 def topic_to_landing(records: DataFrame, landing_dir: str, quarantine_path: str,
                      checkpoint_root: str, max_lines_per_file: int = 100) -> None:
     """Land readable topic records as NDJSON files; quarantine the rest.

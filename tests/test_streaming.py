@@ -99,3 +99,31 @@ def test_landing_files_lists_metadata_without_reading_contents(spark):
     plan = landing.landing_files(spark, folder)._jdf.queryExecution().executedPlan().toString()
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "content" not in read_schema
+
+
+def test_snapshot_stream_lands_new_responses_once(spark):
+    from aerolake.operators import snapshots
+    from aerolake.sources.snapshots import read_snapshot_files
+
+    root = tempfile.mkdtemp(prefix="snapshot-stream-")
+    saved = f"{root}/responses"
+    os.makedirs(saved)
+    # made-up API responses for the test
+    first = '{"time":100,"states":[["a1","CS1 ","X",1,2,3.5,4.5,5.0,false,6.0,7.0,8.0,null,9.0,"0123"]]}'
+    second = '{"time":160,"states":[["a2"," ","Y",null,2,-3.5,40.0,null,true,0,null,null,[1],50,"7000"],["short"]]}'
+    with open(f"{saved}/r1.json", "w", encoding="utf-8") as f:
+        f.write(first)
+
+    def run():
+        stages.snapshots_to_landing(read_snapshot_files(spark, saved, streaming=True),
+                                    f"{root}/landing", f"{root}/ck").awaitTermination()
+
+    run()
+    with open(f"{saved}/r2.json", "w", encoding="utf-8") as f:
+        f.write(second)
+    run()
+    run()
+    landed = landing.read_landing(spark, f"{root}/landing")
+    want = snapshots.snapshot_to_events(read_snapshot_files(spark, saved))
+    assert landed.count() == 2
+    assert diff_rows(spark_rows(landed), spark_rows(want)) == []
