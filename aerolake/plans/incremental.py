@@ -31,7 +31,10 @@ from aerolake.schemas import AIRCRAFT_COLUMNS, METRIC_COLUMNS
 
 METRIC_KEYS = ["event_date", "origin_country"]
 
-DIMENSION_BUCKETS = 64
+# Hash buckets of the dimension table. The table holds one row per aircraft
+# code, bounded by the 24-bit code space plus malformed variants, so 16
+# buckets keep each one at tens of megabytes even when every code is seen.
+DIMENSION_BUCKETS = 16
 
 METRICS_SCHEMA = T.StructType(
     [
