@@ -36,7 +36,9 @@ def land_ndjson(events: DataFrame, landing_dir: str,
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every landed line decoded with the fixed 15-field schema."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(landing_dir)
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(landing_dir)
+    )
     return topic.decode_lines(lines, "value")
 
 

@@ -37,10 +37,15 @@ def landing_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of landing files not read before, decoded with the fixed schema.
 
-    Files are read as text, so each line is exactly one row whatever it
-    holds; a line that is not one JSON object becomes a row of nulls.
+    Files are read as text split on newline characters only, so each line is
+    exactly one row whatever it holds; a line that is not one JSON object
+    becomes a row of nulls.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return topic.decode_lines(reader.load(landing_dir), "value")

@@ -127,3 +127,12 @@ def test_snapshot_stream_lands_new_responses_once(spark):
     want = snapshots.snapshot_to_events(read_snapshot_files(spark, saved))
     assert landed.count() == 2
     assert diff_rows(spark_rows(landed), spark_rows(want)) == []
+
+
+def test_landing_lines_split_on_newlines_only(spark):
+    folder = tempfile.mkdtemp(prefix="landing-cr-")
+    # made-up landing file: a carriage return inside a broken line stays in that line
+    with open(os.path.join(folder, "f.json"), "w", encoding="utf-8", newline="") as f:
+        f.write('{"icao24":"a1","latitude":1,"longitude":2}\n{"icao24":"b\r2"\n{"icao24":"c3"}')
+    rows = landing.read_landing(spark, folder).select("icao24").collect()
+    assert sorted((r.icao24 for r in rows), key=str) == sorted(["a1", None, "c3"], key=str)
