@@ -51,6 +51,11 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.silver_observations(_raw(spark, data_dir))
 
 
+def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving observation keys, for reports that only count or time them."""
+    return refine.observation_keys(_raw(spark, data_dir))
+
+
 def _gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Cleaned table written once; positions, metrics and dimension on it."""
     silver = materialize(spark, _silver(spark, data_dir), "silver")
@@ -115,7 +120,7 @@ def approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_total_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact position count and an HLL estimate of distinct aircraft over all positions."""
-    return marts.approx_total_aircraft(marts.positions_fact(_silver(spark, data_dir)))
+    return marts.approx_total_aircraft(_keys(spark, data_dir))
 
 
 def positions_by_date_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,19 +161,17 @@ def top_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_aircraft_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 aircraft with the most cleaned observations; shows placeholder-code skew."""
-    return analytics.top_aircraft_by_observations(_silver(spark, data_dir), 20)
+    return analytics.top_aircraft_by_observations(_keys(spark, data_dir), 20)
 
 
 def observations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position counts per UTC day (null times left out)."""
-    positions = marts.positions_fact(_silver(spark, data_dir))
-    return analytics.observations_over_time(positions, "day")
+    return analytics.observations_over_time(_keys(spark, data_dir), "day")
 
 
 def observations_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position counts per UTC hour (null times left out)."""
-    positions = marts.positions_fact(_silver(spark, data_dir))
-    return analytics.observations_over_time(positions, "hour")
+    return analytics.observations_over_time(_keys(spark, data_dir), "hour")
 
 
 def top_countries_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +212,7 @@ def aircraft_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_new_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day, the number of aircraft seen for the first time."""
-    return analytics.daily_new_aircraft(_silver(spark, data_dir))
+    return analytics.daily_new_aircraft(_keys(spark, data_dir))
 
 
 def aircraft_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,10 +256,15 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the raw, cleaned, position and dimension tables."""
-    g = _gold(spark, data_dir)
-    return analytics.layer_counts(_raw(spark, data_dir), g["silver"], g["positions"],
-                                  g["dimension"])
+    """Row counts of the raw, cleaned, position and dimension tables.
+
+    The cleaned and position tables hold one row per surviving key and the
+    dimension one row per aircraft among them, so their counts come from the
+    keys alone; the three branches share one shuffle.
+    """
+    keys = _keys(spark, data_dir)
+    return analytics.layer_counts(_raw(spark, data_dir), keys, keys,
+                                  keys.select("icao24").distinct())
 
 
 # --- quality ------------------------------------------------------------------

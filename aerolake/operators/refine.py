@@ -98,6 +98,19 @@ def dedupe_observations(valid: DataFrame) -> DataFrame:
     )
 
 
+def observation_keys(events: DataFrame) -> DataFrame:
+    """The cleaned table's keys, (icao24, event_time, event_timestamp), one
+    row per surviving observation.
+
+    Which copy of a key survives never changes the key set, so reports that
+    only count observations or use their times can skip the survivor choice:
+    the scan reads four columns instead of fifteen, and the dedup is a hash
+    aggregation instead of a sort.
+    """
+    keys = events.filter(is_valid_observation()).select(*OBSERVATION_KEY).distinct()
+    return keys.withColumn("event_timestamp", epoch_to_timestamp("event_time"))
+
+
 def silver_observations(events: DataFrame) -> DataFrame:
     """Batch cleaning stage: raw events to the 18-column cleaned table."""
     return with_timestamps(dedupe_observations(valid_events(events))).select(
