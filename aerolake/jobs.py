@@ -144,14 +144,39 @@ def preview_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.preview(marts.aircraft_dimension(_silver(spark, data_dir)), 20)
 
 
+def _newest_silver(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    """Cleaned rows of the n newest keys only.
+
+    The n newest keys are taken from the key set (a four-column scan and a
+    top-n that keeps n rows per task); only raw rows of those keys, all their
+    copies included, then go through the cleaning stage. The key list is
+    broadcast: its size is n by construction.
+    """
+    keys = _keys(spark, data_dir)
+    newest = (
+        keys.orderBy(F.col("event_timestamp").desc_nulls_last(), F.col("icao24").asc())
+        .limit(n)
+        .select("icao24", "event_time")
+    )
+    raw = _raw(spark, data_dir)
+    chosen = F.broadcast(newest)
+    rows = raw.join(
+        chosen,
+        (raw["icao24"] == chosen["icao24"]) & raw["event_time"].eqNullSafe(chosen["event_time"]),
+        "left_semi",
+    )
+    return refine.silver_observations(rows)
+
+
 def recent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest cleaned observations (newest first, ties by icao24)."""
-    return analytics.recent_observations(_silver(spark, data_dir), 20)
+    return analytics.recent_observations(_newest_silver(spark, data_dir, 20), 20)
 
 
 def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest position rows across all aircraft."""
-    return analytics.recent_positions(marts.positions_fact(_silver(spark, data_dir)), 20)
+    positions = marts.positions_fact(_newest_silver(spark, data_dir, 20))
+    return analytics.recent_positions(positions, 20)
 
 
 def top_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
