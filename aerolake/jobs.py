@@ -102,9 +102,28 @@ def daily_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, metrics, "metrics")
 
 
+def _newest_per_aircraft_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows of each aircraft's newest key only.
+
+    An aircraft's dimension row is the survivor of its newest key (greatest
+    event_time, the null time only when it is the sole one). The newest key
+    per aircraft comes from the key set; only raw rows of those keys are then
+    cleaned, so the full rows of older keys are never shuffled.
+    """
+    keys = _keys(spark, data_dir)
+    newest = keys.groupBy("icao24").agg(F.max("event_time").alias("event_time"))
+    raw = _raw(spark, data_dir)
+    rows = raw.join(
+        newest,
+        (raw["icao24"] == newest["icao24"]) & raw["event_time"].eqNullSafe(newest["event_time"]),
+        "left_semi",
+    )
+    return refine.silver_observations(rows)
+
+
 def aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft dimension, overwriting the dimension table in full."""
-    dimension = marts.aircraft_dimension(_silver(spark, data_dir))
+    dimension = marts.aircraft_dimension(_newest_per_aircraft_silver(spark, data_dir))
     return materialize(spark, dimension, "dimension")
 
 
@@ -141,7 +160,8 @@ def preview_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any twenty aircraft dimension rows."""
-    return analytics.preview(marts.aircraft_dimension(_silver(spark, data_dir)), 20)
+    dimension = marts.aircraft_dimension(_newest_per_aircraft_silver(spark, data_dir))
+    return analytics.preview(dimension, 20)
 
 
 def _newest_silver(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
