@@ -283,15 +283,24 @@ def latest_aircraft_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten dimension countries with the most distinct aircraft in the positions."""
-    g = _gold(spark, data_dir)
-    return analytics.top_countries_by_aircraft(g["positions"], g["dimension"], 10)
+    """The ten dimension countries with the most distinct aircraft in the positions.
+
+    Which aircraft have positions depends only on the surviving keys, so the
+    positions side is the key set; the dimension is built from each
+    aircraft's newest key.
+    """
+    dimension = marts.aircraft_dimension(_newest_per_aircraft_silver(spark, data_dir))
+    return analytics.top_countries_by_aircraft(_keys(spark, data_dir), dimension, 10)
 
 
 def aircraft_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dimension rows with first/last sighting, observations and active days."""
-    g = _gold(spark, data_dir)
-    return analytics.aircraft_activity_span(g["dimension"], g["silver"])
+    """Dimension rows with first/last sighting, observations and active days.
+
+    Sightings, counts and active days depend only on the surviving keys; the
+    dimension attributes come from each aircraft's newest key.
+    """
+    dimension = marts.aircraft_dimension(_newest_per_aircraft_silver(spark, data_dir))
+    return analytics.aircraft_activity_span(dimension, _keys(spark, data_dir))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
