@@ -75,6 +75,12 @@ def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir)
 
 
+def silver_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of event_time and reject reason: rows the cleaning stage
+    drops, and their share of that day's raw rows."""
+    return refine.reject_summary(_raw(spark, data_dir))
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows the cleaning filters drop, written to a quarantine table."""
     rejects = refine.silver_rejects(_raw(spark, data_dir))
@@ -237,7 +243,6 @@ def positions_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplication is per (icao24, event_time), so dropping other times first
     changes no surviving row, and the bound reaches the Parquet scan.
     """
-
     raw = _raw(spark, data_dir).filter(
         (F.col("event_time") >= MAP_WINDOW_START) & (F.col("event_time") < MAP_WINDOW_END)
     )

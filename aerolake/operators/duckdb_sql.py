@@ -115,6 +115,21 @@ WHERE NOT coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 18
    OR icao24 IS NULL
 """
 
+SILVER_QUARANTINE_SUMMARY_SQL = f"""
+WITH r AS (
+    SELECT CAST({_ts('event_time')} AS DATE) AS event_date,
+           CASE WHEN NOT coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false)
+                THEN 'invalid_coordinates'
+                WHEN icao24 IS NULL THEN 'null_icao24' END AS reason
+    FROM flight_events),
+d AS (SELECT event_date, count(*) AS raw_rows FROM r GROUP BY 1)
+SELECT r.event_date, r.reason, count(*)::BIGINT AS rejected_rows, d.raw_rows::BIGINT AS raw_rows,
+       count(*) / d.raw_rows AS rejected_share
+FROM r JOIN d ON r.event_date IS NOT DISTINCT FROM d.event_date
+WHERE r.reason IS NOT NULL
+GROUP BY r.event_date, r.reason, d.raw_rows
+"""
+
 POSITIONS_WITH_AIRCRAFT_SQL = _with("""
 SELECT p.*, d.callsign, d.origin_country
 FROM positions p LEFT JOIN dimension d ON p.icao24 = d.icao24
@@ -335,6 +350,7 @@ FROM silver WHERE event_time IS NOT NULL AND time_position IS NOT NULL GROUP BY
 QUERIES: dict[str, str] = {
     "silver_observations": SILVER_OBSERVATIONS_SQL,
     "silver_rejects": SILVER_REJECTS_SQL,
+    "silver_quarantine_summary": SILVER_QUARANTINE_SUMMARY_SQL,
     "positions_fact": POSITIONS_FACT_SQL,
     "daily_country_metrics": DAILY_COUNTRY_METRICS_SQL,
     "aircraft_dimension": AIRCRAFT_DIMENSION_SQL,

@@ -30,6 +30,7 @@ from aerolake.functions import (
     epoch_to_timestamp,
     normalize_callsign,
     normalize_country,
+    utc_date,
     valid_coordinates,
 )
 from aerolake.schemas import EVENT_COLUMNS, SILVER_COLUMNS
@@ -127,18 +128,50 @@ def clean_stream(events: DataFrame) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
+REJECT_REASONS = ["invalid_coordinates", "null_icao24"]
+
+
+def _reject_reason() -> Column:
+    coords_ok = F.coalesce(valid_coordinates("latitude", "longitude"), F.lit(False))
+    return F.when(~coords_ok, F.lit("invalid_coordinates")).when(
+        F.col("icao24").isNull(), F.lit("null_icao24")
+    )
+
+
+def reject_summary(events: DataFrame) -> DataFrame:
+    """Per UTC day of event_time (null for null or out-of-range times) and
+    reason: rejected rows, the day's raw rows and the rejected share.
+
+    One grouped pass over the raw rows: each day's row count and per-reason
+    counts are summed together, then spread to one row per reason that
+    occurs.
+    """
+    day = utc_date(epoch_to_timestamp("event_time")).alias("event_date")
+    reason = _reject_reason()
+    per_day = events.groupBy(day).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        *[F.count_if(reason == r).alias(r) for r in REJECT_REASONS],
+    )
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejected_rows"))
+                  for r in REJECT_REASONS])
+    )
+    return (
+        per_day.select("event_date", "raw_rows", stacked.alias("_r"))
+        .select("event_date", "_r.reason", "_r.rejected_rows", "raw_rows")
+        .filter(F.col("rejected_rows") > 0)
+        .withColumn("rejected_share", F.col("rejected_rows") / F.col("raw_rows"))
+    )
+
+
 def silver_rejects(events: DataFrame) -> DataFrame:
     """Raw rows that the cleaning filters drop, unnormalised, with the reason.
 
     Coordinates are tested first, so a row failing both tests (such as an
     all-null line) is an ``invalid_coordinates`` reject.
     """
-    coords_ok = F.coalesce(valid_coordinates("latitude", "longitude"), F.lit(False))
-    reason = F.when(~coords_ok, F.lit("invalid_coordinates")).when(
-        F.col("icao24").isNull(), F.lit("null_icao24")
-    )
     return (
         events.select(*EVENT_COLUMNS)
-        .withColumn("reason", reason)
+        .withColumn("reason", _reject_reason())
         .filter(F.col("reason").isNotNull())
     )
