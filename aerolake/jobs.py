@@ -250,6 +250,11 @@ def positions_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.positions_in_window(positions, MAP_WINDOW_START, MAP_WINDOW_END)
 
 
+def aircraft_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timed cleaned position with the same aircraft's previous fix."""
+    return analytics.position_history(_silver(spark, data_dir))
+
+
 def aircraft_callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (aircraft, callsign) with first and last time seen and observations."""
     return analytics.aircraft_callsign_history(_silver(spark, data_dir))

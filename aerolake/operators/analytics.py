@@ -311,3 +311,47 @@ def position_age_stats(silver: DataFrame) -> DataFrame:
             F.max("age").alias("max_age_seconds"),
         )
     )
+
+
+def position_history(silver: DataFrame) -> DataFrame:
+    """Each timed position with the aircraft's previous fix, for track replay.
+
+    A window over a whole aircraft would put every row of a placeholder code
+    in one task, so the order is cut by UTC day: within an aircraft-day (at
+    most 86,400 rows, since event_time is unique per aircraft) a window gives
+    the previous row; the first row of a day takes the last row of the
+    aircraft's previous active day, found with a window over one summary row
+    per aircraft-day.
+    """
+    timed = silver.filter(F.col("event_time").isNotNull()).select(
+        "icao24", "event_time", "event_timestamp", "latitude", "longitude",
+        F.floor(F.col("event_time") / 86400).alias("_day"),
+    )
+    in_day = Window.partitionBy("icao24", "_day").orderBy("event_time")
+    rows = timed.select(
+        "*",
+        F.lag("event_time").over(in_day).alias("_lag_time"),
+        F.lag("latitude").over(in_day).alias("_lag_lat"),
+        F.lag("longitude").over(in_day).alias("_lag_lon"),
+    )
+    last_of_day = timed.groupBy("icao24", "_day").agg(
+        F.max(F.struct("event_time", "latitude", "longitude")).alias("_last")
+    )
+    days = Window.partitionBy("icao24").orderBy("_day")
+    day_before = last_of_day.select(
+        "icao24", "_day", F.lag("_last").over(days).alias("_prev_day")
+    )
+    first = F.col("_lag_time").isNull()
+    joined = rows.join(day_before, ["icao24", "_day"], "left")
+    prev_time = F.when(first, F.col("_prev_day.event_time")).otherwise(F.col("_lag_time"))
+    return joined.select(
+        "icao24",
+        "event_time",
+        "event_timestamp",
+        "latitude",
+        "longitude",
+        prev_time.alias("prev_event_time"),
+        F.when(first, F.col("_prev_day.latitude")).otherwise(F.col("_lag_lat")).alias("prev_latitude"),
+        F.when(first, F.col("_prev_day.longitude")).otherwise(F.col("_lag_lon")).alias("prev_longitude"),
+        (F.col("event_time") - prev_time).alias("seconds_since_prev"),
+    )

@@ -135,6 +135,16 @@ SELECT p.*, d.callsign, d.origin_country
 FROM positions p LEFT JOIN dimension d ON p.icao24 = d.icao24
 """)
 
+AIRCRAFT_POSITION_HISTORY_SQL = _with("""
+SELECT icao24, event_time, event_timestamp, latitude, longitude,
+       lag(event_time) OVER w AS prev_event_time,
+       lag(latitude) OVER w AS prev_latitude,
+       lag(longitude) OVER w AS prev_longitude,
+       event_time - lag(event_time) OVER w AS seconds_since_prev
+FROM silver WHERE event_time IS NOT NULL
+WINDOW w AS (PARTITION BY icao24 ORDER BY event_time)
+""")
+
 AIRCRAFT_CALLSIGN_HISTORY_SQL = _with("""
 SELECT icao24, callsign, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
        count(*)::BIGINT AS observations
@@ -357,6 +367,7 @@ QUERIES: dict[str, str] = {
     "country_hourly_metrics": COUNTRY_HOURLY_METRICS_SQL,
     "positions_with_aircraft": POSITIONS_WITH_AIRCRAFT_SQL,
     "aircraft_callsign_history": AIRCRAFT_CALLSIGN_HISTORY_SQL,
+    "aircraft_position_history": AIRCRAFT_POSITION_HISTORY_SQL,
     "aircraft_daily_activity": AIRCRAFT_DAILY_ACTIVITY_SQL,
     "aircraft_activity_span": AIRCRAFT_ACTIVITY_SPAN_SQL,
     "top_aircraft_by_observations": TOP_AIRCRAFT_BY_OBSERVATIONS_SQL,
