@@ -29,8 +29,10 @@ from aerolake.sources import tables, topic
 from aerolake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from aerolake.streaming.state import prefer_rocksdb_state
 
-# How long the bounded dedup remembers a key after the watermark passes it.
-DEDUP_WATERMARK_DELAY = "1 hour"
+# Watermark delay of the bounded dedup: how far behind the newest event time
+# a row may arrive and still be compared with the keys seen. Landing files
+# carry events up to about half a day old, so a day leaves room.
+DEDUP_WATERMARK_DELAY = "24 hours"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str,
@@ -278,14 +280,15 @@ def dedup_within_watermark(raw: DataFrame, out_path: str, checkpoint: str,
 
     Keys are remembered until the event-time watermark (the newest event time
     seen minus ``delay``) passes them, then forgotten, so state stays bounded
-    on an endless stream; a copy arriving later than that is emitted again.
-    Rows without an event time cannot be placed against the watermark and are
-    left out.
+    on an endless stream. Rows whose event time is already behind the
+    watermark when they arrive are dropped as too late, which is the price of
+    bounded state: set ``delay`` above the lateness the source shows. Rows
+    without an event time are kept; Spark forgets their keys as soon as the
+    watermark advances.
     """
     prefer_rocksdb_state(raw.sparkSession)
     cleaned = (
         refine.with_timestamps(refine.valid_events(raw))
-        .filter(F.col("event_timestamp").isNotNull())
         .withWatermark("event_timestamp", delay)
         .dropDuplicatesWithinWatermark(refine.OBSERVATION_KEY)
     )

@@ -136,3 +136,32 @@ def test_landing_lines_split_on_newlines_only(spark):
         f.write('{"icao24":"a1","latitude":1,"longitude":2}\n{"icao24":"b\r2"\n{"icao24":"c3"}')
     rows = landing.read_landing(spark, folder).select("icao24").collect()
     assert sorted((r.icao24 for r in rows), key=str) == sorted(["a1", None, "c3"], key=str)
+
+
+def test_bounded_dedup_forgets_keys_behind_the_watermark(spark):
+    root = tempfile.mkdtemp(prefix="wm-dedup-")
+
+    def row(t, icao, lat):
+        # made-up raw event with only the fields the dedup looks at
+        return (t, icao, None, None, None, None, 1.0, lat, None, None, None, None, None, None, None)
+
+    def add(rows):
+        spark.createDataFrame([row(*r) for r in rows], tables.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{root}/raw")
+
+    def run():
+        stages.dedup_within_watermark(tables.stream_table(spark, f"{root}/raw", tables.EVENT_SCHEMA),
+                                      f"{root}/out", f"{root}/ck", delay="1 hour")
+
+    add([(1000, "a", 1.0), (1000, "a", 1.5)])
+    run()
+    add([(1000, "a", 2.0), (1100, "b", 1.0)])
+    run()
+    add([(100000, "c", 1.0)])
+    run()
+    add([(1000, "a", 3.0)])
+    run()
+    out = sorted((r.icao24, r.event_time) for r in spark.read.parquet(f"{root}/out").collect())
+    # the copy within the delay is dropped as a repeat; the copy arriving after
+    # the watermark passed its time is dropped as too late
+    assert out == [("a", 1000), ("b", 1100), ("c", 100000)]
