@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from aerolake.sources.tables import MESSAGE_SCHEMA, stream_table
@@ -124,3 +125,21 @@ def publish(values: DataFrame, target: str, fmt: str = "parquet",
     values.select(F.lit(None).cast("binary").alias("key"), "value").write.format(fmt).mode(
         "append"
     ).save(target)
+
+
+def publish_stream(values: DataFrame, target: str, checkpoint: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None,
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Start publishing a stream of keyless messages to a topic (or a table
+    standing in for one). Progress is kept in ``checkpoint``; without a
+    processing time the query publishes what is available and stops."""
+    options = dict(options or {})
+    out = values.select(F.lit(None).cast("binary").alias("key"), "value")
+    writer = out.writeStream.option("checkpointLocation", checkpoint)
+    if fmt == "kafka":
+        writer = writer.format("kafka").options(**options).option("topic", target)
+    else:
+        writer = writer.format(fmt).option("path", target)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()

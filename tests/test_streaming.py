@@ -165,3 +165,24 @@ def test_bounded_dedup_forgets_keys_behind_the_watermark(spark):
     # the copy within the delay is dropped as a repeat; the copy arriving after
     # the watermark passed its time is dropped as too late
     assert out == [("a", 1000), ("b", 1100), ("c", 100000)]
+
+
+def test_publish_stream_sends_each_event_once(spark):
+    from aerolake.operators import snapshots
+    from aerolake.sources.snapshots import read_snapshot_files
+
+    root = tempfile.mkdtemp(prefix="publish-stream-")
+    saved = f"{root}/responses"
+    os.makedirs(saved)
+    # made-up API responses for the test
+    lines = ['{"time":100,"states":[["a1","CS1","X",1,2,3.5,4.5,5.0,false,6.0,7.0,8.0,null,9.0,"0123"]]}',
+             '{"time":160,"states":[["a2",null,"Y",null,2,-3.5,40.0,null,true,0,null,null,null,50,null]]}']
+    for i, line in enumerate(lines):
+        with open(f"{saved}/r{i}.json", "w", encoding="utf-8") as f:
+            f.write(line)
+        events = snapshots.snapshot_to_events(read_snapshot_files(spark, saved, streaming=True))
+        topic.publish_stream(topic.encode_events(events), f"{root}/topic", f"{root}/ck").awaitTermination()
+    published = spark.read.parquet(f"{root}/topic")
+    assert published.filter(F.col("key").isNotNull()).count() == 0
+    want = snapshots.snapshot_to_events(read_snapshot_files(spark, saved))
+    assert diff_rows(spark_rows(topic.decode_messages(published)), spark_rows(want)) == []
