@@ -130,6 +130,10 @@ WHERE r.reason IS NOT NULL
 GROUP BY r.event_date, r.reason, d.raw_rows
 """
 
+POSITIONS_BY_DATE_EXPORT_SQL = _with("""
+SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM positions
+""")
+
 POSITIONS_WITH_AIRCRAFT_SQL = _with("""
 SELECT p.*, d.callsign, d.origin_country
 FROM positions p LEFT JOIN dimension d ON p.icao24 = d.icao24
@@ -362,6 +366,7 @@ QUERIES: dict[str, str] = {
     "silver_rejects": SILVER_REJECTS_SQL,
     "silver_quarantine_summary": SILVER_QUARANTINE_SUMMARY_SQL,
     "positions_fact": POSITIONS_FACT_SQL,
+    "positions_by_date_export": POSITIONS_BY_DATE_EXPORT_SQL,
     "daily_country_metrics": DAILY_COUNTRY_METRICS_SQL,
     "aircraft_dimension": AIRCRAFT_DIMENSION_SQL,
     "country_hourly_metrics": COUNTRY_HOURLY_METRICS_SQL,
