@@ -206,8 +206,30 @@ def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 metric rows of the newest days, most active aircraft first."""
-    return analytics.top_daily_metrics(marts.daily_country_metrics(_silver(spark, data_dir)), 20)
+    """The 20 metric rows of the newest days, most active aircraft first.
+
+    Every day with observations has at least one metric row, so the 20 rows
+    lie within the 20 newest days. Those days are found from the keys (one
+    small aggregate whose single row is read on the driver); the raw table is
+    then filtered on event_time from the start of the oldest of them, a bound
+    that reaches the Parquet scan. Rows without a date are needed only when
+    fewer than 20 days exist, and then nothing is filtered.
+    """
+    n = 20
+    dates = (
+        _keys(spark, data_dir)
+        .filter(F.col("event_timestamp").isNotNull())
+        .select(F.floor(F.col("event_time") / 86400).alias("day"))
+        .distinct()
+        .orderBy(F.col("day").desc())
+        .limit(n)
+    )
+    first_day, days = dates.agg(F.min("day"), F.count(F.lit(1))).collect()[0]
+    raw = _raw(spark, data_dir)
+    if days == n:
+        raw = raw.filter(F.col("event_time") >= F.lit(int(first_day) * 86400))
+    metrics = marts.daily_country_metrics(refine.silver_observations(raw))
+    return analytics.top_daily_metrics(metrics, n)
 
 
 def top_aircraft_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,29 @@ def test_country_rollup_within_bound(spark, folder):
         n, x, _ = exact[r.origin_country]
         assert r.total_observations == n
         assert abs(r.aircraft_estimate - x) <= math.ceil(0.02 * x)
+
+
+def test_top_daily_metrics_over_many_days_matches_full_computation(spark):
+    import tempfile
+
+    from aerolake.operators import analytics
+    from aerolake.schemas import EVENT_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="many-days-")
+    rows = []
+    # made-up observations over 25 days, several countries, plus odd times
+    for day in range(25):
+        for k in range(day % 4 + 1):
+            t = 1_700_000_000 + day * 86400 + k * 60
+            rows.append((t, f"a{k}", None, f"C{k % 3}", None, t, 1.0, 2.0, 100.0 + k,
+                         False, 50.0 + day, None, None, None, None))
+    rows.append((10**13, "zz", None, "C9", None, 1, 1.0, 2.0, None, None, None, None, None,
+                 None, None))
+    rows.append((None, "zz", None, "C8", None, 1, 1.0, 2.0, None, None, None, None, None,
+                 None, None))
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{folder}/flight_events.parquet")
+    got = jobs.top_daily_metrics(spark, folder)
+    full = analytics.top_daily_metrics(
+        marts.daily_country_metrics(jobs.silver_observations(spark, folder)), 20)
+    assert diff_rows(spark_rows(got), spark_rows(full)) == []
+    assert got.count() == 20
