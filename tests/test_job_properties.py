@@ -211,3 +211,13 @@ def test_top_daily_metrics_over_many_days_matches_full_computation(spark):
         marts.daily_country_metrics(jobs.silver_observations(spark, folder)), 20)
     assert diff_rows(spark_rows(got), spark_rows(full)) == []
     assert got.count() == 20
+
+
+def test_layers_are_consistent(spark, folder):
+    rows = jobs.layer_consistency_checks(spark, folder).collect()
+    assert [r.check for r in rows] == [
+        "positions_match_silver", "metrics_sum_match_silver", "dimension_match_aircraft"]
+    assert all(r.passed for r in rows)
+    counts = jobs.layer_counts(spark, folder).collect()[0]
+    assert counts.silver_events == counts.total_positions == rows[0].right_value
+    assert counts.total_aircraft == rows[2].left_value
