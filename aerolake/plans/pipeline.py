@@ -18,6 +18,11 @@ kept or discarded together.
 The cleaned and position tables are partitioned by UTC event date, so a read
 bounded to some days (a map replay, a daily report) lists and scans only
 those days' folders.
+
+With ``incremental=True`` step 4 no longer rescans the whole cleaned table:
+a stream over newly cleaned rows rewrites only the metric dates and the
+dimension buckets they touch (see ``aerolake.plans.incremental``); the
+results equal a full rebuild.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.operators import analytics, marts, quality
+from aerolake.plans import incremental as incremental_tables
 from aerolake.schemas import POSITION_COLUMNS, POSITION_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from aerolake.sources import tables
 from aerolake.streaming import stages
@@ -81,7 +87,8 @@ def run_streams(spark: SparkSession, landing_dir: str, layout: Layout) -> None:
                           layout.checkpoint("silver"), by_date=True)
 
 
-def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str) -> RefreshResult:
+def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str,
+                     incremental: bool = False) -> RefreshResult:
     """Run the whole refresh and return the tables, report and verdict."""
     layout = Layout(root)
     run_streams(spark, landing_dir, layout)
@@ -89,13 +96,20 @@ def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str) -> Refres
                             layout.checkpoint("positions"), SILVER_SCHEMA, by_date=True)
 
     silver = read_silver(spark, layout)
-    tables.overwrite_table(marts.daily_country_metrics(silver), layout.table("metrics"))
-    tables.overwrite_table(marts.aircraft_dimension(silver), layout.table("dimension"))
+    if incremental:
+        stages.maintain_gold(spark, layout.table("silver"), SILVER_SCHEMA,
+                             layout.table("metrics"), layout.table("dimension"),
+                             layout.checkpoint("gold"), f"{layout.root}/staging")
+        metrics = incremental_tables.read_metrics(spark, layout.table("metrics"))
+        dimension = incremental_tables.read_dimension(spark, layout.table("dimension"))
+    else:
+        tables.overwrite_table(marts.daily_country_metrics(silver), layout.table("metrics"))
+        tables.overwrite_table(marts.aircraft_dimension(silver), layout.table("dimension"))
+        metrics = spark.read.parquet(layout.table("metrics"))
+        dimension = spark.read.parquet(layout.table("dimension"))
 
     raw = spark.read.schema(tables.EVENT_SCHEMA).parquet(layout.table("raw"))
     positions = read_positions(spark, layout)
-    metrics = spark.read.parquet(layout.table("metrics"))
-    dimension = spark.read.parquet(layout.table("dimension"))
     report = quality.quality_report(silver, positions, dimension, metrics)
     return RefreshResult(raw, silver, positions, metrics, dimension, report,
                          quality.quality_verdict(report))

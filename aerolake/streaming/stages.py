@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions import epoch_to_timestamp, utc_date
 from aerolake.operators import marts, refine
+from aerolake.plans import incremental
 from aerolake.operators.snapshots import snapshot_to_events
 from aerolake.sources import tables, topic
 from aerolake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
@@ -180,6 +182,53 @@ def topic_to_landing(records: DataFrame, landing_dir: str, quarantine_path: str,
     quarantine.awaitTermination()
 
 
+def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.StructType,
+                  metrics_path: str, dimension_path: str, checkpoint: str,
+                  staging_root: str) -> None:
+    """Keep the metrics and dimension tables current from newly cleaned rows.
+
+    Each micro-batch of new cleaned rows refreshes only the metric groups it
+    touches (recomputed from the whole cleaned table, since exact distinct
+    counts cannot be patched) and upserts the dimension buckets it touches.
+    Both steps are idempotent, so a batch replayed after a failure leaves the
+    same tables. The first batch of an empty lake builds both tables.
+    """
+    schema = T.StructType(silver_schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        cleaned = spark.read.schema(schema).parquet(silver_path).drop(DATE_PARTITION)
+        arrived = batch.drop(DATE_PARTITION)
+        staging = f"{staging_root}/{batch_id}"
+        if _exists(spark, metrics_path):
+            incremental.refresh_metrics(spark, metrics_path, cleaned, arrived, f"{staging}/metrics")
+        else:
+            incremental.write_metrics(marts.daily_country_metrics(cleaned), metrics_path)
+        if _exists(spark, dimension_path):
+            incremental.upsert_dimension(spark, dimension_path, arrived, f"{staging}/dimension")
+        else:
+            incremental.write_dimension(cleaned, dimension_path)
+
+    (
+        tables.stream_table(spark, silver_path, schema)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(apply)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table folder has been written."""
+    try:
+        spark.read.format("parquet").load(path).limit(0)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)

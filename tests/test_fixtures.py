@@ -167,3 +167,18 @@ def test_pipeline_tables_prune_by_date(spark):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert dated.count() == 1
     assert one_day.count() == 5
+
+
+def test_incremental_refresh_equals_full_rebuild(spark):
+    root = tempfile.mkdtemp(prefix="pipeline-incremental-")
+    landing = os.path.join(root, "landing")
+    _write(landing, "batch1.json", BATCH_1)
+    full_root, inc_root = os.path.join(root, "full"), os.path.join(root, "inc")
+    for batch in (None, BATCH_2):
+        if batch:
+            _write(landing, "batch2.json", batch)
+        full = pipeline.refresh_pipeline(spark, landing, full_root)
+        inc = pipeline.refresh_pipeline(spark, landing, inc_root, incremental=True)
+        assert _rows(inc.metrics) == _rows(full.metrics)
+        assert _rows(inc.dimension) == _rows(full.dimension)
+        assert _rows(inc.report) == _rows(full.report)
