@@ -98,11 +98,19 @@ def refresh_metrics(spark: SparkSession, path: str, cleaned: DataFrame, arrived:
     """Recompute the metric groups touched by ``arrived`` and replace their
     dates' partitions; every other partition is left as written.
 
-    ``cleaned`` is the whole cleaned table, arrived rows included.
+    ``cleaned`` is the whole cleaned table, arrived rows included. When it
+    carries an ``event_date`` partition column, only the touched dates'
+    partitions (and the null-date one) are read: the semi-join on the
+    partition column lets Spark prune the others at run time.
     """
     touched = arrived.select(
         utc_date("event_timestamp").alias("event_date"), "origin_country"
     ).distinct()
+    if "event_date" in cleaned.columns:
+        touched_dates = touched.filter(F.col("event_date").isNotNull()).select("event_date")
+        cleaned = cleaned.join(touched_dates.distinct(), "event_date", "left_semi").unionByName(
+            cleaned.filter(F.col("event_date").isNull())
+        ).drop("event_date")
     dated = cleaned.withColumn("_event_date", utc_date("event_timestamp"))
     in_touched = dated.join(
         touched,

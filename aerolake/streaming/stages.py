@@ -198,13 +198,15 @@ def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.Struct
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        cleaned = spark.read.schema(schema).parquet(silver_path).drop(DATE_PARTITION)
+        cleaned = spark.read.schema(schema).parquet(silver_path)
         arrived = batch.drop(DATE_PARTITION)
         staging = f"{staging_root}/{batch_id}"
         if _exists(spark, metrics_path):
             incremental.refresh_metrics(spark, metrics_path, cleaned, arrived, f"{staging}/metrics")
         else:
-            incremental.write_metrics(marts.daily_country_metrics(cleaned), metrics_path)
+            incremental.write_metrics(marts.daily_country_metrics(cleaned.drop(DATE_PARTITION)),
+                                      metrics_path)
+        cleaned = cleaned.drop(DATE_PARTITION)
         if _exists(spark, dimension_path):
             incremental.upsert_dimension(spark, dimension_path, arrived, f"{staging}/dimension")
         else:
