@@ -37,15 +37,23 @@ def value_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# JSON white space: space, tab, line feed and carriage return.
+_JSON_SPACE = "[ \\t\\n\\r]*"
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when text is one JSON object; false otherwise, null for null.
+    """True when text is exactly one JSON object, false otherwise (null too).
 
-    ``json_object_keys`` is null unless the text starts with a well-formed
-    object; requiring the text to end with the closing brace rejects trailing
-    content after it.
+    Wrapped in brackets, one complete value parses as a one-element array,
+    while trailing content, a second value or a truncated value does not;
+    the first and last characters other than JSON white space must be the
+    object's braces.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    braces = F.regexp_like(text, F.lit(f"^{_JSON_SPACE}\\{{")) & F.regexp_like(
+        text, F.lit(f"\\}}{_JSON_SPACE}$"))
+    return F.coalesce(braces & one_value, F.lit(False))
 
 
 def decode_event_text(text: Column | str) -> Column:

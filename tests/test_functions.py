@@ -72,6 +72,8 @@ def test_decoding_rules(spark):
         b'\xff\xfe{"event_time": 5}',
         b'{"icao24": "\\u00e9t\\u00e9"}',
         None,
+        b'{"event_time": 5}{"event_time": 6}',
+        b'{"event_time": 5, "icao24": "t"}\t\r\n',
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     rows = topic.decode_messages(df).select("event_time", "icao24", "velocity", "on_ground").collect()
@@ -83,9 +85,12 @@ def test_decoding_rules(spark):
         (None, None, None, None),
         (None, "été", None, None),
         (None, None, None, None),
+        (None, None, None, None),
+        (5, "t", None, None),
     ]
     reasons = [r[0] for r in df.select(topic.bad_message_reason("value")).collect()]
-    assert reasons == [None, None, "not_json", "not_json", "not_utf8", None, "null_value"]
+    assert reasons == [None, None, "not_json", "not_json", "not_utf8", None, "null_value",
+                       "not_json", None]
 
 
 def test_strict_prefix_max_matches_brute_force(spark):
