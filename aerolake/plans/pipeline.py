@@ -80,18 +80,25 @@ def read_positions(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(schema).parquet(layout.table("positions")).select(*POSITION_COLUMNS)
 
 
-def run_streams(spark: SparkSession, landing_dir: str, layout: Layout) -> None:
-    """Steps 1 and 2: landing files to the raw and cleaned tables."""
-    stages.ingest_landing(spark, landing_dir, layout.table("raw"), layout.checkpoint("raw"))
+def run_streams(spark: SparkSession, landing_dir: str, layout: Layout,
+                max_files_per_trigger: int | None = None) -> None:
+    """Steps 1 and 2: landing files to the raw and cleaned tables.
+
+    ``max_files_per_trigger`` bounds each micro-batch of a large backlog.
+    """
+    stages.ingest_landing(spark, landing_dir, layout.table("raw"), layout.checkpoint("raw"),
+                          max_files_per_trigger)
     stages.refresh_silver(spark, layout.table("raw"), layout.table("silver"),
-                          layout.checkpoint("silver"), by_date=True)
+                          layout.checkpoint("silver"), by_date=True,
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str,
-                     incremental: bool = False) -> RefreshResult:
+                     incremental: bool = False,
+                     max_files_per_trigger: int | None = None) -> RefreshResult:
     """Run the whole refresh and return the tables, report and verdict."""
     layout = Layout(root)
-    run_streams(spark, landing_dir, layout)
+    run_streams(spark, landing_dir, layout, max_files_per_trigger)
     stages.append_positions(spark, layout.table("silver"), layout.table("positions"),
                             layout.checkpoint("positions"), SILVER_SCHEMA, by_date=True)
 

@@ -59,15 +59,22 @@ def landing_stream(spark: SparkSession, landing_dir: str,
 
 
 def ingest_landing(spark: SparkSession, landing_dir: str, raw_path: str,
-                   checkpoint: str) -> None:
-    """Append new landing files to the raw table, creating it on first use."""
-    tables.run_available(landing_stream(spark, landing_dir), raw_path, checkpoint)
+                   checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Append new landing files to the raw table, creating it on first use.
+
+    ``max_files_per_trigger`` splits a large backlog into micro-batches of
+    that many files; everything available is still processed in one run.
+    """
+    tables.run_available(landing_stream(spark, landing_dir, max_files_per_trigger),
+                         raw_path, checkpoint)
 
 
 def refresh_silver(spark: SparkSession, raw_path: str, silver_path: str,
-                   checkpoint: str, by_date: bool = False) -> None:
+                   checkpoint: str, by_date: bool = False,
+                   max_files_per_trigger: int | None = None) -> None:
     """Append newly arrived raw rows to the cleaned table."""
-    raw = tables.stream_table(spark, raw_path, tables.EVENT_SCHEMA)
+    raw = tables.stream_table(spark, raw_path, tables.EVENT_SCHEMA,
+                              max_files_per_trigger=max_files_per_trigger)
     clean_events_stream(raw, silver_path, checkpoint, by_date)
 
 

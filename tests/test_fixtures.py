@@ -182,3 +182,20 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         assert _rows(inc.metrics) == _rows(full.metrics)
         assert _rows(inc.dimension) == _rows(full.dimension)
         assert _rows(inc.report) == _rows(full.report)
+
+
+def _keys(df):
+    return sorted(((r.icao24, r.event_time) for r in df.collect()), key=str)
+
+
+def test_small_micro_batches_give_the_same_tables(spark):
+    root = tempfile.mkdtemp(prefix="pipeline-batches-")
+    landing = os.path.join(root, "landing")
+    for i, line in enumerate(BATCH_1):
+        _write(landing, f"part{i:02d}.json", [line])
+    one = pipeline.refresh_pipeline(spark, landing, os.path.join(root, "one"))
+    many = pipeline.refresh_pipeline(spark, landing, os.path.join(root, "many"),
+                                     max_files_per_trigger=2)
+    assert many.raw.count() == one.raw.count() == 11
+    assert _keys(many.silver) == _keys(one.silver)
+    assert _rows(many.metrics) == _rows(one.metrics)
