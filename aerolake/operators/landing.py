@@ -23,7 +23,6 @@ LATE_LATENCY_SECONDS = 3600
 FILE_TIME_BUCKET_MICROS = 60 * 1_000_000
 
 _STRING_FIELDS = [n for n, t in EVENT_FIELDS if t.simpleString() == "string"]
-_TYPED_FIELDS = [n for n, t in EVENT_FIELDS if t.simpleString() != "string"]
 
 
 def landing_inventory(lines: DataFrame) -> DataFrame:

@@ -186,3 +186,12 @@ def test_publish_stream_sends_each_event_once(spark):
     assert published.filter(F.col("key").isNotNull()).count() == 0
     want = snapshots.snapshot_to_events(read_snapshot_files(spark, saved))
     assert diff_rows(spark_rows(topic.decode_messages(published)), spark_rows(want)) == []
+
+
+def test_read_topic_from_a_topic_table(spark, sf_dir):
+    path = f"{sf_dir}/messages.parquet"
+    batch = topic.read_topic(spark, path, streaming=False)
+    assert diff_rows(spark_rows(batch), spark_rows(tables.read_messages(spark, sf_dir))) == []
+    root = tempfile.mkdtemp(prefix="read-topic-")
+    stages.topic_to_bronze(topic.read_topic(spark, path), f"{root}/raw", f"{root}/ck")
+    assert spark.read.parquet(f"{root}/raw").count() == batch.count()
