@@ -8,7 +8,8 @@ One call brings every layer up to date, in dependency order:
    seen before, then appended;
 3. positions: new cleaned rows are appended;
 4. metrics and the dimension are rebuilt in full from the cleaned table;
-5. the 16 quality checks and their verdict are computed on the four tables.
+5. the 16 quality checks run on the four tables and are written as the
+   report table; the verdict is read from it.
 
 Steps 1 to 3 are streams with their own checkpoints under the pipeline root,
 so a rerun without new files appends nothing; step 4 rewrites the same
@@ -117,7 +118,9 @@ def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str,
 
     raw = spark.read.schema(tables.EVENT_SCHEMA).parquet(layout.table("raw"))
     positions = read_positions(spark, layout)
-    report = quality.quality_report(silver, positions, dimension, metrics)
+    tables.overwrite_table(quality.quality_report(silver, positions, dimension, metrics),
+                           layout.table("quality_report"))
+    report = spark.read.parquet(layout.table("quality_report"))
     return RefreshResult(raw, silver, positions, metrics, dimension, report,
                          quality.quality_verdict(report))
 
