@@ -25,11 +25,18 @@ EXPORT_SCHEMA = T.StructType(
 def export_positions_by_date(positions: DataFrame, path: str) -> None:
     """Replace ``path`` with the positions partitioned by UTC event date.
 
-    Rows are shuffled on the date first so each date's rows are written by
-    few tasks, giving few, large files per sub-folder.
+    Rows are range-partitioned on (date, aircraft, time) before writing: Spark
+    samples the keys and cuts them into equal-sized ranges, so every task
+    writes about the same number of rows, mostly into one date's sub-folder.
+    A large date is spread over many tasks (hashing on the date alone would
+    give each date to a single task), and the placeholder aircraft's rows are
+    split by time. Sorting inside each range keeps every file's icao24
+    min/max statistics narrow, so readers looking up aircraft skip row groups.
     """
+    order = ["event_date", "icao24", "event_time"]
     dated = positions.select(*POSITION_COLUMNS, utc_date("event_timestamp").alias("event_date"))
-    overwrite_table(dated.repartition("event_date"), path, partition_by=["event_date"])
+    laid_out = dated.repartitionByRange(*order).sortWithinPartitions(*order)
+    overwrite_table(laid_out, path, partition_by=["event_date"])
 
 
 def read_positions_by_date(spark: SparkSession, path: str,

@@ -162,6 +162,28 @@ def test_positions_by_date_export_layout(spark, sf_dir):
     assert diff_rows(spark_rows(one_day), spark_rows(want)) == []
 
 
+def test_positions_by_date_export_spreads_each_date(spark, sf_dir):
+    # with more write tasks than dates, a date's rows land in several files
+    # of similar size instead of going to one task per date
+    saved = {k: spark.conf.get(k) for k in (
+        "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = jobs.positions_by_date_export(spark, sf_dir)
+        per_file = (out.select(F.input_file_name().alias("f"), "event_date")
+                    .groupBy("event_date", "f").count())
+        files = per_file.groupBy("event_date").agg(
+            F.count(F.lit(1)).alias("files"), F.max("count").alias("largest"),
+            F.sum("count").alias("rows")).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    busiest = max(files, key=lambda r: r["rows"])
+    assert busiest["files"] > 1
+    assert busiest["largest"] < busiest["rows"]
+
+
 def test_landing_files_hold_at_most_100_lines(spark, sf_dir):
     landed = jobs.snapshots_to_landing(spark, sf_dir)
     per_file = landed.select(F.input_file_name().alias("f")).groupBy("f").count()
