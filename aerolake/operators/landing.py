@@ -47,19 +47,16 @@ def line_defects(lines: DataFrame, text_col: str = "line") -> DataFrame:
     keys = F.json_object_keys(text)
     expected = F.array(*[F.lit(c) for c in EVENT_COLUMNS])
     typed = F.from_json(text, EVENT_SCHEMA, topic.JSON_OPTIONS)
-    as_text = F.from_json(
-        text, ", ".join(f"{c} STRING" for c in EVENT_COLUMNS), {"mode": "PERMISSIVE"}
-    )
+    # one parse into a variant answers "present and not JSON null" for every
+    # field, and gives the JSON type of the text fields
     variant = F.try_parse_json(text)
 
     def wrong(name: str) -> Column:
+        value = F.variant_get(variant, f"$.{name}", "variant")
+        held = value.isNotNull() & ~F.is_variant_null(value)
         if name in _STRING_FIELDS:
-            value = F.variant_get(variant, f"$.{name}", "variant")
-            return F.coalesce(
-                ~F.is_variant_null(value) & (F.schema_of_variant(value) != "STRING"),
-                F.lit(False),
-            )
-        return as_text[name].isNotNull() & typed[name].isNull()
+            return F.coalesce(held & (F.schema_of_variant(value) != "STRING"), F.lit(False))
+        return F.coalesce(held & typed[name].isNull(), F.lit(False))
 
     mistyped = F.lit(False)
     for name in EVENT_COLUMNS:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,9 @@ from aerolake.functions import (
 from aerolake.operators.ordered import strict_prefix_max
 from aerolake.sources import topic
 
+# marks a field left out of a test line
+_DROP = object()
+
 
 def _one(spark, schema, rows, expr):
     return [r[0] for r in spark.createDataFrame(rows, schema).select(expr).collect()]
@@ -108,3 +112,46 @@ def test_strict_prefix_max_matches_brute_force(spark):
         earlier = [w for s, w in rows if s is not None and s < t and w is not None]
         want.append((t, v, max(earlier) if earlier else None))
     assert got == sorted(want)
+
+
+def test_line_defect_flags(spark):
+    from aerolake.operators.landing import line_defects
+
+    # made-up event lines, several deliberately broken for the test
+    good = {
+        "event_time": 1709510400, "icao24": "abc123", "callsign": "TST101",
+        "origin_country": "Testland", "time_position": 1709510390,
+        "last_contact": 1709510399, "longitude": 10.5, "latitude": 50.25,
+        "baro_altitude": 1000.0, "on_ground": False, "velocity": 200.5,
+        "true_track": 90.0, "vertical_rate": -1.5, "geo_altitude": 1010.0,
+        "squawk": "1234",
+    }
+
+    def line(**changes):
+        body = {**good, **changes}
+        return json.dumps({k: v for k, v in body.items() if v is not _DROP})
+
+    cases = [
+        (line(), (False, False, False, False)),
+        (line(velocity=None, callsign=None), (False, False, False, False)),
+        (line(velocity="fast"), (False, False, False, True)),
+        (line(event_time="1709510400"), (False, False, False, True)),
+        (line(on_ground="false"), (False, False, False, True)),
+        (line(latitude={"deg": 50}), (False, False, False, True)),
+        (line(callsign=123), (False, False, False, True)),
+        (line(squawk=True), (False, False, False, True)),
+        (line(squawk=_DROP), (False, True, False, False)),
+        (line(spi=False), (False, False, True, False)),
+        (line(squawk=_DROP, velocity="fast"), (False, True, False, True)),
+        (line()[:-5], (True, False, False, False)),
+        (line() + line(), (True, False, False, False)),
+        ("  " + line() + "\r", (False, False, False, False)),
+        ("[1, 2]", (True, False, False, False)),
+        (None, (True, False, False, False)),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "id INT, line STRING")
+    got = {
+        r["id"]: (r["_unparseable"], r["_missing"], r["_extra"], r["_mistyped"])
+        for r in line_defects(df).collect()
+    }
+    assert got == {i: c[1] for i, c in enumerate(cases)}
