@@ -277,6 +277,11 @@ def aircraft_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.position_history(_silver(spark, data_dir))
 
 
+def daily_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and country, takeoffs and landings seen as ground-state changes."""
+    return analytics.daily_takeoffs_landings(_silver(spark, data_dir))
+
+
 def aircraft_callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (aircraft, callsign) with first and last time seen and observations."""
     return analytics.aircraft_callsign_history(_silver(spark, data_dir))

@@ -313,45 +313,66 @@ def position_age_stats(silver: DataFrame) -> DataFrame:
     )
 
 
-def position_history(silver: DataFrame) -> DataFrame:
-    """Each timed position with the aircraft's previous fix, for track replay.
-
-    A window over a whole aircraft would put every row of a placeholder code
-    in one task, so the order is cut by UTC day: within an aircraft-day (at
-    most 86,400 rows, since event_time is unique per aircraft) a window gives
-    the previous row; the first row of a day takes the last row of the
-    aircraft's previous active day, found with a window over one summary row
-    per aircraft-day.
+def with_previous_in_track(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``_prev``: a struct of ``event_time`` and ``cols`` taken from the
+    same aircraft's previous row by event_time, null for its first row.
+
+    Rows need a non-null ``event_time``, unique per ``icao24``. A window over a
+    whole aircraft would put every row of a placeholder code in one task, so
+    the order is cut by UTC day: within an aircraft-day (at most 86,400 rows)
+    a window gives the previous row; the first row of a day takes the last row
+    of the aircraft's previous active day, found with a window over one
+    summary row per aircraft-day.
     """
-    timed = silver.filter(F.col("event_time").isNotNull()).select(
-        "icao24", "event_time", "event_timestamp", "latitude", "longitude",
-        F.floor(F.col("event_time") / 86400).alias("_day"),
-    )
+    carried = F.struct("event_time", *cols)
+    dated = rows.withColumn("_day", F.floor(F.col("event_time") / 86400))
     in_day = Window.partitionBy("icao24", "_day").orderBy("event_time")
-    rows = timed.select(
-        "*",
-        F.lag("event_time").over(in_day).alias("_lag_time"),
-        F.lag("latitude").over(in_day).alias("_lag_lat"),
-        F.lag("longitude").over(in_day).alias("_lag_lon"),
-    )
-    last_of_day = timed.groupBy("icao24", "_day").agg(
-        F.max(F.struct("event_time", "latitude", "longitude")).alias("_last")
-    )
+    lagged = dated.withColumn("_prev_row", F.lag(carried).over(in_day))
+    last_of_day = dated.groupBy("icao24", "_day").agg(F.max(carried).alias("_last"))
     days = Window.partitionBy("icao24").orderBy("_day")
-    day_before = last_of_day.select(
-        "icao24", "_day", F.lag("_last").over(days).alias("_prev_day")
+    day_before = last_of_day.select("icao24", "_day", F.lag("_last").over(days).alias("_prev_day"))
+    return (
+        lagged.join(day_before, ["icao24", "_day"], "left")
+        .withColumn("_prev", F.coalesce("_prev_row", "_prev_day"))
+        .drop("_day", "_prev_row", "_prev_day")
+    )
+
+
+def position_history(silver: DataFrame) -> DataFrame:
+    """Each timed position with the aircraft's previous fix, for track replay."""
+    timed = silver.filter(F.col("event_time").isNotNull()).select(
+        "icao24", "event_time", "event_timestamp", "latitude", "longitude"
     )
-    first = F.col("_lag_time").isNull()
-    joined = rows.join(day_before, ["icao24", "_day"], "left")
-    prev_time = F.when(first, F.col("_prev_day.event_time")).otherwise(F.col("_lag_time"))
-    return joined.select(
+    prev_time = F.col("_prev.event_time")
+    return with_previous_in_track(timed, ["latitude", "longitude"]).select(
         "icao24",
         "event_time",
         "event_timestamp",
         "latitude",
         "longitude",
         prev_time.alias("prev_event_time"),
-        F.when(first, F.col("_prev_day.latitude")).otherwise(F.col("_lag_lat")).alias("prev_latitude"),
-        F.when(first, F.col("_prev_day.longitude")).otherwise(F.col("_lag_lon")).alias("prev_longitude"),
+        F.col("_prev.latitude").alias("prev_latitude"),
+        F.col("_prev.longitude").alias("prev_longitude"),
         (F.col("event_time") - prev_time).alias("seconds_since_prev"),
     )
+
+
+def daily_takeoffs_landings(silver: DataFrame) -> DataFrame:
+    """Per UTC day and country, takeoffs and landings: changes of ``on_ground``
+    between an aircraft's consecutive timed observations whose ground state is
+    known (true to false is a takeoff, false to true a landing). The day and
+    country are those of the observation after the change; groups without a
+    change are left out.
+    """
+    known = silver.filter(
+        F.col("event_time").isNotNull() & F.col("on_ground").isNotNull()
+    ).select("icao24", "event_time", "event_timestamp", "origin_country", "on_ground")
+    changed = with_previous_in_track(known, ["on_ground"]).filter(
+        F.col("_prev.on_ground") != F.col("on_ground")
+    )
+    return changed.groupBy(
+        utc_date("event_timestamp").alias("event_date"), "origin_country"
+    ).agg(
+        F.count_if(~F.col("on_ground")).alias("takeoffs"),
+        F.count_if(F.col("on_ground")).alias("landings"),
+    )

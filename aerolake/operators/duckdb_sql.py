@@ -149,6 +149,17 @@ FROM silver WHERE event_time IS NOT NULL
 WINDOW w AS (PARTITION BY icao24 ORDER BY event_time)
 """)
 
+DAILY_TAKEOFFS_LANDINGS_SQL = _with("""
+SELECT CAST(event_timestamp AS DATE) AS event_date, origin_country,
+       count(*) FILTER (WHERE NOT on_ground)::BIGINT AS takeoffs,
+       count(*) FILTER (WHERE on_ground)::BIGINT AS landings
+FROM (SELECT event_timestamp, origin_country, on_ground,
+             lag(on_ground) OVER (PARTITION BY icao24 ORDER BY event_time) AS prev_on_ground
+      FROM silver WHERE event_time IS NOT NULL AND on_ground IS NOT NULL) t
+WHERE prev_on_ground <> on_ground
+GROUP BY 1, 2
+""")
+
 AIRCRAFT_CALLSIGN_HISTORY_SQL = _with("""
 SELECT icao24, callsign, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen,
        count(*)::BIGINT AS observations
@@ -373,6 +384,7 @@ QUERIES: dict[str, str] = {
     "positions_with_aircraft": POSITIONS_WITH_AIRCRAFT_SQL,
     "aircraft_callsign_history": AIRCRAFT_CALLSIGN_HISTORY_SQL,
     "aircraft_position_history": AIRCRAFT_POSITION_HISTORY_SQL,
+    "daily_takeoffs_landings": DAILY_TAKEOFFS_LANDINGS_SQL,
     "aircraft_daily_activity": AIRCRAFT_DAILY_ACTIVITY_SQL,
     "aircraft_activity_span": AIRCRAFT_ACTIVITY_SPAN_SQL,
     "top_aircraft_by_observations": TOP_AIRCRAFT_BY_OBSERVATIONS_SQL,

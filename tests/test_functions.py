@@ -155,3 +155,39 @@ def test_line_defect_flags(spark):
         for r in line_defects(df).collect()
     }
     assert got == {i: c[1] for i, c in enumerate(cases)}
+
+
+def test_takeoffs_and_landings_cross_days_and_skip_unknown_states(spark):
+    from aerolake.operators.analytics import daily_takeoffs_landings
+
+    day = 86400
+    t0 = 19800 * day  # 2024-03-18 00:00 UTC
+    rows = [
+        # a: lands before midnight, takes off after it; the unknown state
+        # in between is skipped, so ground -> (unknown) -> air is a takeoff
+        ("a", t0 - 120, "X", False),
+        ("a", t0 - 60, "X", True),
+        ("a", t0 + 60, "X", None),
+        ("a", t0 + 120, "Y", False),
+        # b: on the ground for two days, one silent day, then in the air
+        ("b", t0 - day, "X", True),
+        ("b", t0 + day, "X", False),
+        # c: no change at all
+        ("c", t0, "X", True),
+        ("c", t0 + 1, "X", True),
+        # no time: ignored
+        ("d", None, "X", False),
+        ("d", t0, "X", True),
+    ]
+    df = spark.createDataFrame(
+        rows, "icao24 STRING, event_time BIGINT, origin_country STRING, on_ground BOOLEAN"
+    ).withColumn("event_timestamp", F.timestamp_seconds("event_time"))
+    got = {
+        (str(r["event_date"]), r["origin_country"]): (r["takeoffs"], r["landings"])
+        for r in daily_takeoffs_landings(df).collect()
+    }
+    assert got == {
+        ("2024-03-17", "X"): (0, 1),
+        ("2024-03-18", "Y"): (1, 0),
+        ("2024-03-19", "X"): (1, 0),
+    }
