@@ -4,6 +4,7 @@ from aerolake.functions.columns import (
     MAX_EPOCH_SECONDS,
     MIN_EPOCH_SECONDS,
     epoch_to_timestamp,
+    great_circle_km,
     normalize_callsign,
     normalize_country,
     outside_range,
@@ -21,6 +22,7 @@ __all__ = [
     "MAX_EPOCH_SECONDS",
     "MIN_EPOCH_SECONDS",
     "epoch_to_timestamp",
+    "great_circle_km",
     "normalize_callsign",
     "normalize_country",
     "outside_range",

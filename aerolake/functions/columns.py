@@ -17,6 +17,9 @@ MAX_EPOCH_SECONDS = 253402300799
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 
+# Mean Earth radius in kilometres (IUGG mean radius R1).
+EARTH_RADIUS_KM = 6371.0088
+
 # Unicode white space as Java regular expressions know it, plus the four
 # information separators U+001C..U+001F that Python's str.strip also removes.
 _UNICODE_SPACE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
@@ -101,3 +104,16 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
 def utf8_length(c: Column | str) -> Column:
     """Length of a string in UTF-8 bytes."""
     return F.octet_length(_col(c))
+
+
+def great_circle_km(lat1: Column | str, lon1: Column | str,
+                    lat2: Column | str, lon2: Column | str) -> Column:
+    """Great-circle distance in kilometres between two points in degrees
+    (haversine formula on a sphere of the mean Earth radius)."""
+    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
+    half_dlat = (p2 - p1) / 2
+    half_dlon = (F.radians(_col(lon2)) - F.radians(_col(lon1))) / 2
+    h = F.pow(F.sin(half_dlat), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(half_dlon), 2)
+    # clamp rounding overshoot to 1; a null point gives null (least would skip it)
+    clamped = F.when(h > 1, F.lit(1.0)).otherwise(h)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))

@@ -277,6 +277,11 @@ def aircraft_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.position_history(_silver(spark, data_dir))
 
 
+def daily_distance_flown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aircraft and UTC day, kilometres flown between consecutive fixes."""
+    return analytics.daily_distance_flown(_silver(spark, data_dir))
+
+
 def daily_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and country, takeoffs and landings seen as ground-state changes."""
     return analytics.daily_takeoffs_landings(_silver(spark, data_dir))

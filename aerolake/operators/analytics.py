@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions import round_half_up, utc_date, utc_day_start, utc_hour
+from aerolake.functions import great_circle_km, round_half_up, utc_date, utc_day_start, utc_hour
 from aerolake.schemas import POSITION_COLUMNS
 
 
@@ -357,6 +357,33 @@ def position_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_distance_flown(silver: DataFrame) -> DataFrame:
+    """Per aircraft and UTC day: position fixes, legs, great-circle kilometres
+    between consecutive fixes and the longest leg.
+
+    A leg joins a timed fix with the same aircraft's previous timed fix and is
+    counted on the later fix's day, so a leg across midnight belongs to the
+    new day. Placeholder codes shared by many transponders show up as long
+    legs between scattered positions.
+    """
+    fixes = silver.filter(
+        F.col("event_time").isNotNull() & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+    ).select("icao24", "event_time", "event_timestamp", "latitude", "longitude")
+    leg = great_circle_km("_prev.latitude", "_prev.longitude", "latitude", "longitude")
+    return (
+        with_previous_in_track(fixes, ["latitude", "longitude"])
+        .withColumn("_leg", leg)
+        .groupBy("icao24", utc_date("event_timestamp").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("fixes"),
+            F.count("_leg").alias("legs"),
+            F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("distance_km"),
+            F.max("_leg").alias("longest_leg_km"),
+        )
+    )
+
+
 def daily_takeoffs_landings(silver: DataFrame) -> DataFrame:
     """Per UTC day and country, takeoffs and landings: changes of ``on_ground``
     between an aircraft's consecutive timed observations whose ground state is

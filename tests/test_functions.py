@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,3 +192,18 @@ def test_takeoffs_and_landings_cross_days_and_skip_unknown_states(spark):
         ("2024-03-18", "Y"): (1, 0),
         ("2024-03-19", "X"): (1, 0),
     }
+
+
+def test_great_circle_km(spark):
+    from aerolake.functions import great_circle_km
+
+    rows = [(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 180.0), (50.0, 8.0, 50.0, 8.0),
+            (90.0, 0.0, -90.0, 0.0), (None, 0.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    got = [r[0] for r in df.select(great_circle_km("a", "b", "c", "d")).collect()]
+    radius = 6371.0088
+    assert abs(got[0] - math.pi / 180 * radius) < 1e-9
+    assert abs(got[1] - math.pi * radius) < 1e-6
+    assert got[2] == 0.0
+    assert abs(got[3] - math.pi * radius) < 1e-6
+    assert got[4] is None

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,3 +244,27 @@ def test_layers_are_consistent(spark, folder):
     counts = jobs.layer_counts(spark, folder).collect()[0]
     assert counts.silver_events == counts.total_positions == rows[0].right_value
     assert counts.total_aircraft == rows[2].left_value
+
+
+def test_daily_distance_flown_matches_a_direct_computation(spark, folder):
+    import numpy as np
+
+    got = spark_rows(jobs.daily_distance_flown(spark, folder))
+    silver = jobs.silver_observations(spark, folder).select(
+        "icao24", "event_time", "event_timestamp", "latitude", "longitude").toPandas()
+    fixes = silver.dropna(subset=["event_time", "latitude", "longitude"]).sort_values(
+        ["icao24", "event_time"], na_position="first")
+    prev = fixes.groupby("icao24", dropna=False)[["latitude", "longitude"]].shift(1)
+    p1, p2 = np.radians(prev["latitude"]), np.radians(fixes["latitude"])
+    dlon = np.radians(fixes["longitude"]) - np.radians(prev["longitude"])
+    h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlon / 2) ** 2
+    fixes["leg"] = 2 * 6371.0088 * np.arcsin(np.minimum(1.0, np.sqrt(h)))
+    fixes["event_date"] = pd.to_datetime(fixes["event_timestamp"]).dt.date
+    want = []
+    for (icao, day), g in fixes.groupby(["icao24", "event_date"], dropna=False):
+        legs = g["leg"].dropna()
+        want.append((icao, day, len(g), len(legs), float(legs.sum()),
+                     float(legs.max()) if len(legs) else None))
+    want = [tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in want]
+    assert len(got) == len(want)
+    assert diff_rows(got, want, tol=1e-6) == []
