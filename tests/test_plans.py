@@ -56,3 +56,30 @@ def test_fact_join_carries_no_broadcast_hint(spark, sf_dir):
     df = jobs.positions_with_aircraft(spark, sf_dir)
     logical = df._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in logical.lower()
+
+
+def _windows(plan: str) -> list[tuple[str, str]]:
+    """(partition keys, order keys) of every Window operator in a plan."""
+    found = []
+    for line in plan.splitlines():
+        if "Window [" not in line or "WindowGroupLimit" in line:
+            continue
+        _, partition, order = line.rsplit("], [", 2)
+        found.append((partition, order.rstrip("]")))
+    return found
+
+
+def test_per_aircraft_order_is_cut_by_day(spark, sf_dir):
+    # a window over all rows of one aircraft would put every row of a
+    # placeholder code in one task; only windows over one row per
+    # aircraft-day may be keyed on the aircraft alone
+    for job in (jobs.aircraft_position_history, jobs.daily_takeoffs_landings,
+                jobs.daily_distance_flown):
+        windows = _windows(_plan(job(spark, sf_dir)))
+        over_rows = [(p, o) for p, o in windows if o.startswith("event_time")]
+        assert over_rows
+        for partition, _ in over_rows:
+            assert partition.startswith("icao24") and "_day" in partition
+        for partition, order in windows:
+            if partition.startswith("icao24") and "," not in partition:
+                assert order.startswith("_day")
