@@ -4,8 +4,8 @@
     python -m aerolake daily_country_metrics /data/lake --show 20
     python -m aerolake quality_report /data/lake --out /data/reports/quality
 
-``--out`` writes the result as Parquet (replacing the folder); otherwise the
-first ``--show`` rows are printed.
+``--out`` writes the result as Parquet into a new folder (an existing folder
+is refused, never replaced); otherwise the first ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw Parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", help="write the result to this Parquet folder")
+    parser.add_argument("--out", help="write the result to this new Parquet folder")
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"aerolake-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from aerolake import __main__ as cli
 from aerolake import jobs
 
@@ -21,3 +23,12 @@ def test_runs_a_job_and_writes_its_result(spark, sf_dir, tmp_path):
     out = tmp_path / "kpis"
     cli.main(["dashboard_kpis", sf_dir, "--out", str(out)])
     assert spark.read.parquet(str(out)).count() == 1
+
+
+def test_refuses_to_replace_an_existing_folder(sf_dir, tmp_path):
+    out = tmp_path / "kept"
+    out.mkdir()
+    (out / "note.txt").write_text("not ours")
+    with pytest.raises(Exception, match="already exists"):
+        cli.main(["dashboard_kpis", sf_dir, "--out", str(out)])
+    assert (out / "note.txt").read_text() == "not ours"
