@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import toxicity
+from aerolake.llm import exact_dedup, fingerprints, language_id, mixing, packing, pseudonyms, sharding, simhash, toxicity
+from aerolake.llm.storage import stored
 from aerolake.session import table_path
 
 
@@ -37,3 +38,67 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = documents.select("doc_id", F.coalesce(id_fold(5) == 0, F.lit(False)).alias("held_out"),
                               toxicity.toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of the equal texts stays: the one with the largest doc_id."""
+    keys = stored(read_documents(spark, data_dir).select("doc_id", exact_dedup.text_digest("text").alias("digest")), "exact_duplicates")
+    return exact_dedup.mark_copies(keys).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    prints = stored(read_documents(spark, data_dir).select("doc_id", simhash.fingerprint("text").alias("print")), "simhash")
+    return simhash.near_duplicates(prints).select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that a mix of the sources takes, and when in training it asks for them."""
+    sizes = stored(read_documents(spark, data_dir).select("doc_id", "source", mixing.word_count("text").alias("size")), "source_mix")
+    mixed = mixing.mix(sizes, weighted_targets(sizes))
+    return (mixed.withColumn("position", F.when(F.col("passes") > 0, mixing.demand_time(F.lit(0))))
+            .select("doc_id", "size", "source_size", "target", "taken", "position").orderBy("position", "doc_id"))
+
+
+def weighted_targets(sizes: DataFrame) -> DataFrame:
+    """Each source's target for weights 1, 2, 3, 1, ... in name order."""
+    return mixing.source_targets(mixing.ranked_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 512 to 4096 words."""
+    return packing.pack(read_documents(spark, data_dir).select("doc_id", mixing.word_count("text").alias("size")))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in 16 shards of near-equal bytes; equal texts share a shard."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = stored(read_documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.sha2(text, 256).alias("group_key")), "balanced_shards")
+    return sharding.assign_shards(rows, 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one in four ids is held out of training."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.coalesce(id_fold(4) == 2, F.lit(False))
+    model = language_id.train(documents.select("doc_id", "text", "lang").filter(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_id.language(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def neighbour_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy, with their likeness."""
+    return fingerprints.compare_neighbours(read_documents(spark, data_dir))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    The key is ``spark.aerolake.pseudonym.key``; without it a fixed one is used,
+    which keeps values linked but protects nothing.
+    """
+    key = spark.conf.get("spark.aerolake.pseudonym.key", "not a secret")
+    return pseudonyms.pseudonymised(read_documents(spark, data_dir).select("doc_id", "text"), key)
