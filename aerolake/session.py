@@ -47,9 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the shared folder for one run of one job."""
+    """A new folder under the shared folder for one run of one job.
+
+    Made here only for a local master; elsewhere the path may belong to a
+    store that only Spark reaches, and Spark makes the folder as it writes.
+    """
     path = f"{shared_dir(spark)}/aerolake/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
+    if spark.sparkContext.master.startswith("local") and path.startswith(("/", "file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
