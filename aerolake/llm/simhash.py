@@ -5,8 +5,9 @@ of the text's word shingles. Two texts are linked when their fingerprints
 differ in at most ``BITS`` bits.
 
 With two bits to spare, a fingerprint is cut into just two halves: one of them
-then differs by at most one bit. So each half is indexed 32 times, each time
-with one bit masked out, and equal entries are brought together:
+then differs by at most one bit. So the low half is indexed 32 times, each time
+with one bit masked out. Where it differs by two, the high half is equal, and
+indexing that as it is suffices. Equal entries are brought together:
 
 * an entry shared by two fingerprints is checked by counting their bits;
 * where more meet, checking all pairs would take forever. These fingerprints
@@ -22,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import smallest_reachable
@@ -66,9 +67,10 @@ def fingerprint(text: str | Column) -> Column:
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that join all fingerprints within two bits; ``prints`` has distinct longs ``print``."""
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
+        # bits 0 to 31: the low half without that bit; 32: the high half as it is
+        return rows.select("print", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("bit")).select(
             "print", F.expr("""(bit * 4294967296L) | (CASE WHEN bit < 32 THEN print & 4294967295L & ~shiftleft(1L, bit)
-                               ELSE shiftrightunsigned(print, 32) & ~shiftleft(1L, bit - 32) END)""").alias("entry"))
+                               ELSE shiftrightunsigned(print, 32) END)""").alias("entry"))
 
     met = entries(prints).groupBy("entry").agg(F.min("print").alias("a"), F.max("print").alias("b"), F.count("*").alias("n")).filter("n > 1")
     met = stored(met, "simhash_entries")
@@ -76,9 +78,8 @@ def near_links(prints: DataFrame) -> DataFrame:
     crowd = entries(prints).join(met.filter("n > 2").select("entry"), "entry", "left_semi").select("print").distinct()
     around = crowd.select("print", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("bit")).select(
         "print", F.expr("print ^ CASE WHEN bit < 0 THEN 0L ELSE shiftleft(1L, bit) END").alias("near"))
-    centres = around.groupBy("near").agg(F.min("print").alias("a"), F.max("print").alias("b")).filter("a <> b")
-    # each centre's fingerprints are linked to its smallest
-    stars = around.join(centres.select("near", "a"), "near").filter("a <> print").select("a", F.col("print").alias("b"))
+    # at most 65 fingerprints are that near to one value
+    stars = around.select(F.min("print").over(Window.partitionBy("near")).alias("a"), F.col("print").alias("b")).filter("a <> b")
     return pairs.unionByName(stars)
 
 
