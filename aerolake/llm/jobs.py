@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import exact_dedup, fingerprints, language_id, mixing, packing, pseudonyms, sharding, simhash, toxicity
+from aerolake.llm import exact_dedup, fingerprints, language_id, mixing, packing, pseudonyms, repeated_spans, sharding, simhash, toxicity
 from aerolake.llm.storage import stored
 from aerolake.session import table_path
 
@@ -102,3 +102,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.aerolake.pseudonym.key", "not a secret")
     return pseudonyms.pseudonymised(read_documents(spark, data_dir).select("doc_id", "text"), key)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that recur anywhere are cut out."""
+    return repeated_spans.remove_repeated(read_documents(spark, data_dir)).drop("text")
