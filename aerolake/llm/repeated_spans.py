@@ -10,13 +10,16 @@ pass, and whose equal groups at full depth are the repeated strings:
 1. The first digit is one gram of ``GRAM`` bytes inside each string: the one
    with the smallest hash. Neighbouring strings mostly share it, so a whole run
    of them makes one row, and equal strings always have equal grams.
-2. The second digit is the text that a run covers. Runs that agree are repeated
-   as a whole, and one of them stands for all in the last pass.
+2. The next digit is the text that a run covers. Runs that agree are repeated as
+   a whole, and one of them stands for all from here on.
 3. Runs that share the gram and not the text may still have some strings in
-   common, as where a copied passage begins. For these, every string is compared
-   by itself.
+   common, as where a copied passage begins. They are cut into blocks of
+   ``BLOCK`` strings, whose digits are the bytes common to the whole block, then
+   the text it covers; what is still open is compared string by string.
 
-Strings are compared by 64-bit hashes of their bytes.
+Strings are compared by 64-bit hashes of their bytes. Before each shuffle a
+bitmap of fixed size leaves out most rows that have no partner; it only saves
+work, the result doesn't depend on it.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.storage import stored
@@ -34,6 +37,9 @@ from aerolake.llm.textbytes import byte_chunks
 
 LENGTH = 200
 GRAM = 64
+BLOCK = 16
+#: Bitmaps have 2 ** WORD_BITS words of 64 bits, 8 MB.
+WORD_BITS = 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -69,7 +75,8 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut the places where strings of LENGTH bytes start into runs with the same gram.
 
     Returns per run: the text it is in, its first place there, its number of
-    places, the hash of its gram and the hash of all the text it covers.
+    places, how far the gram is from the first place, and the hashes of the gram
+    and of all the text it covers.
     """
     places = len(data) - LENGTH + 1
     # a place is good if its string ends within the same text
@@ -77,7 +84,7 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.maximum(length - LENGTH + 1, 0)
     total = int(starts.sum())
     if places <= 0 or not total:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     text = np.repeat(np.arange(len(length)), starts)
     at = np.arange(total) - np.repeat(np.cumsum(starts) - starts, starts) + offsets[text]
     hashes = _Hashes(data)
@@ -96,29 +103,70 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, total))
     begin = at[first]
-    return text[first], begin - offsets[text[first]], count, rank[chosen[first]].astype(np.int64), hashes(begin, begin + count + LENGTH - 1).astype(np.int64)
+    return text[first], begin - offsets[text[first]], count, chosen[first] - begin, rank[chosen[first]].astype(np.int64), hashes(begin, begin + count + LENGTH - 1).astype(np.int64)
 
 
-def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["row"].to_numpy()
-        for row, data, offsets in byte_chunks(batch["text"]):
-            text, place, count, gram, covered = runs(data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row + text]), pa.array(place.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(gram), pa.array(covered)],
-                ["row", "place", "count", "gram", "covered"])
+_RUN = "row long, place int, count int, anchor int, gram long, covered long"
 
 
-def _strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every string of the runs listed for each text."""
-    for batch in batches:
-        for row, text, listed in zip(batch["row"].to_pylist(), batch["text"], batch["listed"]):
-            hashes = _Hashes(np.frombuffer(text.as_py().encode(), np.uint8))
-            begin, count = (np.array(c) for c in zip(*((r["place"], r["count"]) for r in listed.as_py())))
-            place = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes(place, place + LENGTH).astype(np.int64)), pa.array(np.full(len(place), row)), pa.array(place.astype(np.int32))],
-                ["string", "row", "place"])
+def _run_batch(*columns: np.ndarray) -> pa.RecordBatch:
+    kinds = (np.int64, np.int32, np.int32, np.int32, np.int64, np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds)], [f.split()[0] for f in _RUN.split(", ")])
+
+
+def _runs_of(bitmap: np.ndarray | None):
+    """Runs of each text; only those whose gram the bitmap has, if there is one."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["row"].to_numpy()
+            for row, data, offsets in byte_chunks(batch["text"]):
+                found = runs(data, offsets)
+                if bitmap is not None:
+                    kept = _has(bitmap, found[4])
+                    found = tuple(c[kept] for c in found)
+                yield _run_batch(ids[row + found[0]], *found[1:])
+    return find
+
+
+def _blocks_of(width: int):
+    """The runs listed for each text, cut into blocks of ``width`` strings at fixed distances from the gram."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, listed in zip(batch["row"].to_pylist(), batch["text"], batch["listed"]):
+                hashes = _Hashes(np.frombuffer(text.as_py().encode(), np.uint8))
+                begin, count, anchor = (np.array(c, np.int64) for c in zip(*(r.values() for r in listed.as_py())))
+                place = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                gram = np.repeat(begin + anchor, count)
+                number = (gram - place) // width
+                new = np.ones(len(place), bool)
+                new[1:] = (number[1:] != number[:-1]) | (gram[1:] != gram[:-1])
+                first = np.flatnonzero(new)
+                size = np.diff(np.append(first, len(place)))
+                start, core = place[first], gram[first] - number[first] * width
+                yield _run_batch(np.full(len(first), row), start, size, gram[first] - start,
+                                 hashes(core, core + LENGTH - width + 1), hashes(start, start + size + LENGTH - 1))
+    return cut
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """Mark well-mixed longs ``key`` in a bitmap of fixed size."""
+    word, bit = F.shiftrightunsigned("key", 64 - WORD_BITS), F.expr("shiftleft(1L, cast(key & 63 as int))")
+    marked = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << WORD_BITS, np.int64)
+    bitmap[marked["word"].to_numpy()] = marked["bits"].to_numpy()
+    return bitmap
+
+
+def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bitmap[keys.view(_U) >> _U(64 - WORD_BITS)] >> (keys & 63) & 1).astype(bool)
+
+
+def _marked(bitmap: np.ndarray, key: Column) -> Column:
+    def look(keys: pa.Array) -> pa.Array:
+        return pa.array(_has(bitmap, keys.to_numpy()))
+
+    look.__annotations__ = {"keys": pa.Array, "return": pa.Array}
+    return F.arrow_udf(look, "boolean")(key)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,26 +190,38 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def repeated(texts: DataFrame) -> DataFrame:
-    """Where strings of LENGTH bytes recur, for rows (row, text) with distinct numbers ``row``.
+def _repeated_grams(found: DataFrame) -> DataFrame:
+    """Grams of more than one run, and whether all their runs cover the same text."""
+    return (found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("covered") == F.max("covered")).alias("alike"))
+            .filter("n > 1").select("gram", "alike"))
 
-    Returns (row, start, stop) in bytes; spans may touch and overlap.
-    """
-    found = texts.mapInArrow(_runs_of, "row long, place int, count int, gram long, covered long")
-    grams = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("covered") == F.max("covered")).alias("alike")).filter("n > 1").drop("n")
-    shared = stored(found.join(grams, "gram"), "repeated_runs")
 
+def _settled(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From runs with repeated grams: the spans repeated as a whole, and by text the runs still to be cut."""
     span = [F.col("place").alias("start"), (F.col("place") + F.col("count") + (LENGTH - 1)).alias("stop")]
     mixed = shared.filter("NOT alike")
-    covered = mixed.groupBy("gram", "covered").agg(F.count("*").alias("n"), F.min(F.struct("row", "place", "count")).alias("one"))
-    whole = shared.filter("alike").select("row", *span).unionByName(
-        mixed.join(covered.filter("n > 1").select("gram", "covered"), ["gram", "covered"], "left_semi").select("row", *span))
+    covered = mixed.groupBy("gram", "covered").agg(F.count("*").alias("n"), F.min(F.struct("row", "place", "count", "anchor")).alias("one"))
+    copied = covered.filter("n > 1").select("gram", "covered")
+    whole = shared.filter("alike").select("row", *span).unionByName(mixed.join(copied, ["gram", "covered"], "left_semi").select("row", *span))
+    return whole, covered.groupBy("one.row").agg(F.collect_list(F.struct("one.place", "one.count", "one.anchor")).alias("listed"))
+
 
-    listed = covered.groupBy("one.row").agg(F.collect_list(F.struct("one.place", "one.count")).alias("listed"))
-    strings = stored(texts.join(listed, "row").select("row", "text", "listed").mapInArrow(_strings_of, "string long, row long, place int"), "repeated_strings")
-    again = strings.groupBy("string").count().filter("count > 1").select("string")
-    single = strings.join(again, "string", "left_semi").select("row", F.col("place").alias("start"), (F.col("place") + LENGTH).alias("stop"))
-    return whole.unionByName(single)
+def repeated(texts: DataFrame) -> DataFrame:
+    """Where strings of LENGTH bytes recur, for rows (row, text) with distinct numbers ``row``.
+
+    Returns (row, start, stop) in bytes; spans may touch and overlap.
+    """
+    grams = stored(_repeated_grams(texts.mapInArrow(_runs_of(None), _RUN)), "repeated_grams")
+    bitmap = _bitmap(grams.select(F.col("gram").alias("key")))
+    shared = stored(texts.mapInArrow(_runs_of(bitmap), _RUN).join(grams, "gram"), "repeated_runs")
+    spans, rest = _settled(shared)
+    for width in (BLOCK, 1):
+        rest = stored(rest, "repeated_rest")
+        asked = texts.filter(_marked(_bitmap(rest.select(F.xxhash64("row").alias("key"))), F.xxhash64("row")))
+        blocks = stored(asked.join(rest, "row").select("row", "text", "listed").mapInArrow(_blocks_of(width), _RUN), "repeated_blocks")
+        whole, rest = _settled(blocks.join(_repeated_grams(blocks), "gram"))
+        spans = spans.unionByName(whole)
+    return spans
 
 
 def remove_repeated(documents: DataFrame) -> DataFrame:
@@ -174,7 +234,11 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     """
     # the scan numbers its rows the same way each time it is read
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
-    spans = repeated(rows.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = stored(repeated(rows.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated_spans")
+    touched = _marked(_bitmap(spans.select(F.xxhash64("row").alias("key"))), F.xxhash64("row"))
+    marked = rows.withColumn("touched", touched)
+    cut = marked.filter("touched").join(spans, "row", "left").select("doc_id", "text", "spans")
+    untouched = marked.filter("NOT touched").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return cut.unionByName(untouched).mapInArrow(
         _without, f"doc_id {kind}, text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
