@@ -37,6 +37,8 @@ from aerolake.llm.textbytes import byte_chunks
 
 LENGTH = 200
 GRAM = 64
+#: Bytes hashed at once; the running sums and ranks take some fifty times as much memory.
+CHUNK_BYTES = 1 << 19
 BLOCK = 16
 #: Bitmaps have 2 ** WORD_BITS words of 64 bits, 8 MB.
 WORD_BITS = 20
@@ -119,7 +121,7 @@ def _runs_of(bitmap: np.ndarray | None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["row"].to_numpy()
-            for row, data, offsets in byte_chunks(batch["text"]):
+            for row, data, offsets in byte_chunks(batch["text"], CHUNK_BYTES):
                 found = runs(data, offsets)
                 if bitmap is not None:
                     kept = _has(bitmap, found[4])
