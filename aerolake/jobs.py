@@ -24,7 +24,7 @@ from aerolake.operators import (
 )
 from aerolake.plans import exports
 from aerolake.schemas import SILVER_SCHEMA
-from aerolake.session import run_dir, use_utc
+from aerolake.session import run_dir, table_path, use_utc
 from aerolake.sources import tables, topic
 from aerolake.sources import landing as landing_files
 from aerolake.streaming import stages
@@ -109,22 +109,8 @@ def daily_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest_per_aircraft_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows of each aircraft's newest key only.
-
-    An aircraft's dimension row is the survivor of its newest key (greatest
-    event_time, the null time only when it is the sole one). The newest key
-    per aircraft comes from the key set; only raw rows of those keys are then
-    cleaned, so the full rows of older keys are never shuffled.
-    """
-    keys = _keys(spark, data_dir)
-    newest = keys.groupBy("icao24").agg(F.max("event_time").alias("event_time"))
-    raw = _raw(spark, data_dir)
-    rows = raw.join(
-        newest,
-        (raw["icao24"] == newest["icao24"]) & raw["event_time"].eqNullSafe(newest["event_time"]),
-        "left_semi",
-    )
-    return refine.silver_observations(rows)
+    """Each aircraft's newest cleaned row."""
+    return refine.newest_observations(_raw(spark, data_dir))
 
 
 def aircraft_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,30 +192,8 @@ def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 metric rows of the newest days, most active aircraft first.
-
-    Every day with observations has at least one metric row, so the 20 rows
-    lie within the 20 newest days. Those days are found from the keys (one
-    small aggregate whose single row is read on the driver); the raw table is
-    then filtered on event_time from the start of the oldest of them, a bound
-    that reaches the Parquet scan. Rows without a date are needed only when
-    fewer than 20 days exist, and then nothing is filtered.
-    """
-    n = 20
-    dates = (
-        _keys(spark, data_dir)
-        .filter(F.col("event_timestamp").isNotNull())
-        .select(F.floor(F.col("event_time") / 86400).alias("day"))
-        .distinct()
-        .orderBy(F.col("day").desc())
-        .limit(n)
-    )
-    first_day, days = dates.agg(F.min("day"), F.count(F.lit(1))).collect()[0]
-    raw = _raw(spark, data_dir)
-    if days == n:
-        raw = raw.filter(F.col("event_time") >= F.lit(int(first_day) * 86400))
-    metrics = marts.daily_country_metrics(refine.silver_observations(raw))
-    return analytics.top_daily_metrics(metrics, n)
+    """The 20 metric rows of the newest days, most active aircraft first."""
+    return analytics.top_daily_metrics(marts.daily_country_metrics(_silver(spark, data_dir)), 20)
 
 
 def top_aircraft_by_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,6 +445,13 @@ def topic_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.topic_bad_messages(_messages(spark, data_dir))
 
 
+def topic_landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: topic records landed, unreadable, lost, repeated or altered, and lines without a record."""
+    use_utc(spark)
+    landed = tables.read_table(spark, table_path(data_dir, "landed_records"))
+    return messages.topic_landing_reconciliation(tables.read_messages(spark, data_dir), landed)
+
+
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: records, offset range, missing offsets, publish time span."""
     return messages.topic_partition_summary(_messages(spark, data_dir))

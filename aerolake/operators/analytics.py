@@ -353,7 +353,7 @@ def position_history(silver: DataFrame) -> DataFrame:
         prev_time.alias("prev_event_time"),
         F.col("_prev.latitude").alias("prev_latitude"),
         F.col("_prev.longitude").alias("prev_longitude"),
-        (F.col("event_time") - prev_time).alias("seconds_since_prev"),
+        F.try_subtract(F.col("event_time"), prev_time).alias("seconds_since_prev"),
     )
 
 

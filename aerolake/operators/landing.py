@@ -126,7 +126,8 @@ def late_arrival_report(lines: DataFrame) -> DataFrame:
         files, "_micros", "_file_max", "watermark_time", FILE_TIME_BUCKET_MICROS
     ).select("path", "watermark_time")
     late = F.col("event_time") < F.col("watermark_time")
-    lateness = F.col("watermark_time") - F.col("event_time")
+    # null where the difference exceeds a long
+    lateness = F.try_subtract("watermark_time", "event_time")
     return (
         events.join(watermarks, "path")
         .groupBy("path")

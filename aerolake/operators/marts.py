@@ -109,6 +109,7 @@ def daily_aircraft_sketches(silver: DataFrame, lg_k: int = GROUP_SKETCH_LG_K) ->
     Sketches are small binary values that merge losslessly
     (``hll_union_agg``), so per-day sketches can be stored, rolled up to
     weeks or over all countries, or kept by a stream, without revisiting rows.
+    A hash of the code is sketched, because sketches ignore empty strings.
     """
     return (
         silver.select(
@@ -117,7 +118,7 @@ def daily_aircraft_sketches(silver: DataFrame, lg_k: int = GROUP_SKETCH_LG_K) ->
         .groupBy("event_date", "origin_country")
         .agg(
             F.count(F.lit(1)).alias("total_observations"),
-            F.hll_sketch_agg("icao24", lg_k).alias("aircraft_sketch"),
+            F.hll_sketch_agg(F.xxhash64("icao24"), lg_k).alias("aircraft_sketch"),
         )
     )
 
@@ -141,7 +142,7 @@ def approx_total_aircraft(positions: DataFrame, lg_k: int = TOTAL_SKETCH_LG_K) -
     """
     return positions.agg(
         F.count(F.lit(1)).alias("observations"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("icao24", lg_k)).alias("aircraft_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("icao24"), lg_k)).alias("aircraft_estimate"),
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions import utc_date
 from aerolake.sources import topic
 
 
@@ -36,6 +37,36 @@ def topic_bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def topic_landing_reconciliation(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per UTC day, what became of the records of a topic in its landing files.
+
+    A line belongs to the record with its partition and offset. Records and
+    their lines count on the record's day, lines without a record on the day
+    their file was written. Lines are first summed per record and distinct
+    text, so only one text per record is usually compared with its value.
+    """
+    key = ["partition", "offset"]
+    lines = (landed.select(*[F.col(c).cast("long").alias(c) for c in key], F.sha2("line", 256).alias("_line"), "modified")
+             .groupBy(*key, "_line", utc_date("modified").alias("_landed")).agg(F.count(F.lit(1)).alias("_n")))
+    lines = lines.groupBy(*key).agg(F.collect_list(F.struct("_line", "_landed", "_n")).alias("_lines"))
+    records = messages.select(
+        *[F.col(c).cast("long").alias(c) for c in key], utc_date("timestamp").alias("_day"),
+        F.sha2("value", 256).alias("_value"), topic.bad_message_reason("value").isNotNull().alias("_bad"), F.lit(True).alias("_record"))
+    both = records.join(lines, key, "full_outer").select("*", F.posexplode_outer("_lines").alias("_nth", "_l"))
+    record, line = F.col("_record").isNotNull(), F.col("_l").isNotNull()
+    first = record & (F.coalesce("_nth", F.lit(0)) == 0)
+    total = lambda condition, n: F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
+    altered = ~F.coalesce(F.col("_l._line") == F.col("_value"), F.lit(False))
+    return both.groupBy(F.when(record, F.col("_day")).otherwise(F.col("_l._landed")).alias("day")).agg(
+        F.count_if(first).alias("published_records"),
+        F.count_if(first & line).alias("delivered_records"),
+        F.count_if(first & ~line & F.col("_bad")).alias("unreadable_records"),
+        F.count_if(first & ~line & ~F.col("_bad")).alias("lost_records"),
+        (total(record & line, F.col("_l._n")) - F.count_if(first & line)).alias("extra_lines"),
+        total(record & line & altered, F.col("_l._n")).alias("altered_lines"),
+        total(~record, F.col("_l._n")).alias("orphan_lines"))
+
+
 def topic_partition_summary(messages: DataFrame) -> DataFrame:
     """Per partition: records, offset range, missing offsets, time span."""
     return (

@@ -27,10 +27,12 @@ def strict_prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: st
 
     Rows with a null ``order_col`` get a null result.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
+    # whole-number steps that also hold at the ends of the long range
+    bucket = F.expr(f"`{order_col}` DIV {bucket_width} - CASE WHEN `{order_col}` % {bucket_width} < 0 THEN 1 ELSE 0 END")
     rows = df.withColumn("_bucket", bucket)
 
-    inside = Window.partitionBy("_bucket").orderBy(F.col(order_col)).rangeBetween(
+    place = F.pmod(F.col(order_col), F.lit(bucket_width))
+    inside = Window.partitionBy("_bucket").orderBy(place).rangeBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("_inside", F.max(value_col).over(inside))

@@ -123,7 +123,10 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
 
 def snapshot_gaps(raw: DataFrame, threshold_seconds: int = GAP_THRESHOLD_SECONDS,
                   bucket_seconds: int = 86400) -> DataFrame:
-    """Consecutive distinct snapshot times more than the threshold apart."""
+    """Consecutive distinct snapshot times more than the threshold apart.
+
+    A gap longer than a long can hold is reported with null seconds.
+    """
     times = (
         raw.select(F.col("event_time").alias("t"))
         .filter(F.col("t").isNotNull())
@@ -132,10 +135,11 @@ def snapshot_gaps(raw: DataFrame, threshold_seconds: int = GAP_THRESHOLD_SECONDS
     with_prev = strict_prefix_max(times, "t", "t", "_prev", bucket_seconds)
     return (
         with_prev.filter(F.col("_prev").isNotNull())
-        .filter(F.col("t") - F.col("_prev") > threshold_seconds)
+        .withColumn("_gap", F.try_subtract("t", "_prev"))
+        .filter(F.col("_gap").isNull() | (F.col("_gap") > threshold_seconds))
         .select(
             F.col("_prev").alias("gap_start"),
             F.col("t").alias("gap_end"),
-            (F.col("t") - F.col("_prev")).alias("gap_seconds"),
+            F.col("_gap").alias("gap_seconds"),
         )
     )

@@ -119,6 +119,18 @@ def silver_observations(events: DataFrame) -> DataFrame:
     )
 
 
+def newest_observations(events: DataFrame) -> DataFrame:
+    """Each aircraft's newest row of the cleaned table, straight from raw events.
+
+    The newest key comes first, a null time last, and of its copies the one
+    that the cleaning stage keeps. Spark keeps one row per aircraft in every
+    task before the only shuffle.
+    """
+    w = Window.partitionBy("icao24").orderBy(F.col("event_time").desc_nulls_last(), *_survivor_order())
+    newest = valid_events(events).withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return with_timestamps(newest.select(*EVENT_COLUMNS)).select(*SILVER_COLUMNS)
+
+
 def clean_stream(events: DataFrame) -> DataFrame:
     """Streaming cleaning stage: filter first, then keep the first copy of each
     key ever seen. Dedup state is kept in the query's checkpoint and never

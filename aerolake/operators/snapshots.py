@@ -33,6 +33,10 @@ def explode_states(snapshots: DataFrame) -> DataFrame:
     )
 
 
+# JSON's number format, which the source uses; casts alone also take NaN, 1d and 0x1p3.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _element(state: Column, index: int, name: str) -> Column:
     text = F.get(state, index)
     kind = _TYPES[name].simpleString()
@@ -41,7 +45,7 @@ def _element(state: Column, index: int, name: str) -> Column:
     if kind == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if kind in ("bigint", "double"):
-        return text.try_cast(kind)
+        return F.when(text.rlike(_NUMBER), text.try_cast(kind))
     return text
 
 

@@ -33,7 +33,7 @@ def export_positions_by_date(positions: DataFrame, path: str) -> None:
     split by time. Sorting inside each range keeps every file's icao24
     min/max statistics narrow, so readers looking up aircraft skip row groups.
     """
-    order = ["event_date", "icao24", "event_time"]
+    order = ["event_date", "icao24", "event_timestamp"]
     dated = positions.select(*POSITION_COLUMNS, utc_date("event_timestamp").alias("event_date"))
     laid_out = dated.repartitionByRange(*order).sortWithinPartitions(*order)
     overwrite_table(laid_out, path, partition_by=["event_date"])

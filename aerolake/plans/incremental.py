@@ -59,10 +59,24 @@ DIMENSION_SCHEMA = T.StructType(
 )
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing a folder, by the marker that it leaves last."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str,
                         partition_col: str, schema: T.StructType) -> None:
-    """Stage ``df`` and replace only the partitions of ``path`` it holds."""
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    """Stage ``df`` and replace only the partitions of ``path`` it holds.
+
+    Replacing deletes a partition before the new one is moved in, so a run that
+    dies in between leaves a hole. ``staging`` must therefore be one folder for
+    each batch: a repeated run finds it complete and uses it as it is, since
+    the table may no longer hold what ``df`` was made from.
+    """
+    if not is_complete(spark, staging):
+        df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (
         spark.read.schema(schema).parquet(staging)
         .repartition(partition_col)

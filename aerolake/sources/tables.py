@@ -1,6 +1,7 @@
 """Table reads and writes.
 
-Tables are folders addressed by path, in a format that defaults to Parquet.
+Tables are addressed by path or by their name in Spark's catalog (anything
+without a slash, such as ``lake.positions``), in a format that defaults to Parquet.
 Batch reads always pass the fixed schema, so nothing is inferred and column
 pruning and filter pushdown reach the scan. Streaming reads of a table use
 Spark's file source, which records the files it has read in the query's
@@ -20,6 +21,10 @@ from aerolake.session import table_path
 
 DEFAULT_FORMAT = "parquet"
 
+# Spark's file source skips files much older than the newest one it has seen, a
+# week by default; back-filled and copied files have to be read too.
+ANY_AGE = "36500d"
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("partition", T.IntegerType(), True),
@@ -41,9 +46,16 @@ LANDING_LINE_SCHEMA = T.StructType(
 )
 
 
+def is_table_name(target: str) -> bool:
+    """Whether a target is the name of a catalog table and not a path, which has a slash."""
+    return "/" not in target
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Read a whole table as a batch."""
+    """Read a whole table, given by path or by its name in the catalog, as a batch."""
+    if is_table_name(path):
+        return spark.read.table(path)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -77,7 +89,9 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     A path naming a single file is streamed through its folder with a file
     name filter, since the file source only watches folders.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    if is_table_name(path):
+        return spark.readStream.option("maxFileAge", ANY_AGE).table(path)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.removeprefix("file:")
@@ -103,7 +117,10 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT,
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if is_table_name(path):
+        writer.saveAsTable(path)
+    else:
+        writer.save(path)
 
 
 def append_stream(stream: DataFrame, path: str, checkpoint: str,
@@ -128,7 +145,7 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str,
         if processing_time
         else writer.trigger(availableNow=True)
     )
-    return writer.start(path)
+    return writer.toTable(path) if is_table_name(path) else writer.start(path)
 
 
 def run_available(stream: DataFrame, path: str, checkpoint: str,

@@ -47,13 +47,18 @@ def is_json_object(text: Column | str) -> Column:
     Wrapped in brackets, one complete value parses as a one-element array,
     while trailing content, a second value or a truncated value does not;
     the first and last characters other than JSON white space must be the
-    object's braces.
+    object's braces. The text must also parse strictly as the value of a field:
+    that rejects texts that only balance inside the brackets, single quotes and
+    raw control characters in strings.
     """
     text = F.col(text) if isinstance(text, str) else text
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     braces = F.regexp_like(text, F.lit(f"^{_JSON_SPACE}\\{{")) & F.regexp_like(
         text, F.lit(f"\\}}{_JSON_SPACE}$"))
-    return F.coalesce(braces & one_value, F.lit(False))
+    field = F.from_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _bad string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"})
+    return F.coalesce(braces & one_value & field["_bad"].isNull(), F.lit(False))
 
 
 def decode_event_text(text: Column | str) -> Column:
@@ -68,9 +73,8 @@ def decode_event_text(text: Column | str) -> Column:
 def decode_lines(df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:
     """Decode a text column of JSON events into the 15 event columns."""
     keep = keep or []
-    return df.select(*keep, decode_event_text(text_col).alias("_e")).select(
-        *keep, *[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS]
-    )
+    # a generator, so that later filters on the fields don't repeat the parse
+    return df.select(*keep, F.inline(F.array(decode_event_text(text_col)))).select(*keep, *EVENT_COLUMNS)
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

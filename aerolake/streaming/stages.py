@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +51,7 @@ def landing_stream(spark: SparkSession, landing_dir: str,
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
+        .option("maxFileAge", tables.ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -152,11 +152,15 @@ def snapshots_to_landing(snapshots: DataFrame, landing_dir: str, checkpoint: str
 
 
 def topic_to_landing(records: DataFrame, landing_dir: str, quarantine_path: str,
-                     checkpoint_root: str, max_lines_per_file: int = 100) -> None:
+                     checkpoint_root: str, max_lines_per_file: int = 100,
+                     processing_time: str | None = None) -> list[StreamingQuery]:
     """Land readable topic records as NDJSON files; quarantine the rest.
 
-    Each readable value is written as it came, one line per record, at most
-    ``max_lines_per_file`` lines per file. The file sink commits a batch's
+    Each readable value is written as one line, at most ``max_lines_per_file``
+    lines per file. A line break in a JSON object can only be white space
+    between its parts, so it is written as a space. With a processing time
+    (such as "30 seconds") both queries keep running at that interval and are
+    returned; without one they process what is there and stop. The file sink commits a batch's
     files before the batch's offsets are marked done, so progress is never
     committed ahead of the written files, and a restart resumes after the
     last committed batch. Files are never overwritten.
@@ -164,7 +168,7 @@ def topic_to_landing(records: DataFrame, landing_dir: str, quarantine_path: str,
     reason = topic.bad_message_reason("value")
     flagged = records.withColumn("_reason", reason)
     good = flagged.filter(F.col("_reason").isNull()).select(
-        F.col("value").cast("string").alias("value")
+        F.translate(F.col("value").cast("string"), "\r\n", "  ").alias("value")
     )
     bad = flagged.filter(F.col("_reason").isNotNull()).select(
         "partition",
@@ -172,21 +176,24 @@ def topic_to_landing(records: DataFrame, landing_dir: str, quarantine_path: str,
         F.col("_reason").alias("reason"),
         F.octet_length("value").cast("int").alias("raw_length"),
     )
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     landing = (
         good.writeStream.format("text")
         .option("checkpointLocation", f"{checkpoint_root}/landing")
         .option("maxRecordsPerFile", max_lines_per_file)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(landing_dir)
     )
     quarantine = (
         bad.writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start(quarantine_path)
     )
-    landing.awaitTermination()
-    quarantine.awaitTermination()
+    if not processing_time:
+        landing.awaitTermination()
+        quarantine.awaitTermination()
+    return [landing, quarantine]
 
 
 def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.StructType,
@@ -197,8 +204,8 @@ def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.Struct
     Each micro-batch of new cleaned rows refreshes only the metric groups it
     touches (recomputed from the whole cleaned table, since exact distinct
     counts cannot be patched) and upserts the dimension buckets it touches.
-    Both steps are idempotent, so a batch replayed after a failure leaves the
-    same tables. The first batch of an empty lake builds both tables.
+    A batch replayed after a failure reuses what it had staged, so it leaves the
+    same tables even if the failure came while partitions were being replaced. The first batch of an empty lake builds both tables.
     """
     schema = T.StructType(silver_schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
 
@@ -230,12 +237,8 @@ def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.Struct
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table folder has been written."""
-    try:
-        spark.read.format("parquet").load(path).limit(0)
-    except AnalysisException:
-        return False
-    return True
+    """Whether a table folder has been written in full at least once."""
+    return incremental.is_complete(spark, path)
 
 
 def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
