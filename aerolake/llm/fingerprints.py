@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.storage import stored
+
 #: Bytes in a k-mer.
 KMER = 8
 BIN_BITS = 6
@@ -99,7 +101,8 @@ def with_successors(documents: DataFrame) -> DataFrame:
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("range")
     before = F.coalesce(F.lag("range").over(order), F.max("range").over(Window.partitionBy()))
-    firsts = firsts.select("first", before.alias("range"))
+    # stored, so that its size is known: a join planned without it would shuffle all texts once more
+    firsts = stored(firsts.select("first", before.alias("range")), "range_starts")
     borrowed = rows.drop("range").join(firsts, F.col("doc_id").eqNullSafe(F.col("first"))).select("range", F.lit(True).alias("borrowed"), "doc_id", "text")
     laid = rows.select("range", F.lit(False).alias("borrowed"), "doc_id", "text").unionByName(borrowed)
     return laid.repartition("range").sortWithinPartitions("range", "borrowed", F.col("doc_id").asc_nulls_first())
