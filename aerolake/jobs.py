@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import (
     analytics,
+    flights,
     landing,
     marts,
     messages,
@@ -251,6 +252,16 @@ def daily_takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_takeoffs_landings(_silver(spark, data_dir))
 
 
+def aircraft_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight log: each aircraft's flights with start, end, callsign and end points."""
+    return flights.aircraft_flights(_silver(spark, data_dir))
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of airborne aircraft closer than the separation minima, snapshot by snapshot."""
+    return flights.close_encounters(materialize(spark, _silver(spark, data_dir), "close_encounters"))
+
+
 def aircraft_callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (aircraft, callsign) with first and last time seen and observations."""
     return analytics.aircraft_callsign_history(_silver(spark, data_dir))
@@ -593,6 +604,14 @@ def stream_approx_daily_active_aircraft(spark: SparkSession, data_dir: str) -> D
     )
 
 
+def emergency_squawk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for aircraft that send an emergency code, kept by a stream over raw events."""
+    use_utc(spark)
+    run = run_dir(spark, "emergency_alerts")
+    stages.emergency_alerts(tables.stream_flight_events(spark, data_dir), f"{run}/alerts", f"{run}/checkpoints")
+    return spark.read.parquet(f"{run}/alerts")
+
+
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's newest valid position, kept current by a stream."""
     use_utc(spark)

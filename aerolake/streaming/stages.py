@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions import epoch_to_timestamp, utc_date
-from aerolake.operators import marts, refine
+from aerolake.operators import flights, marts, refine
 from aerolake.plans import incremental
 from aerolake.operators.snapshots import snapshot_to_events
 from aerolake.sources import tables, topic
@@ -334,6 +334,25 @@ def latest_positions(raw: DataFrame, out_path: str, checkpoint: str) -> None:
     )
 
 
+def emergency_alerts(raw: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Emergency alerts kept current from the raw stream.
+
+    The checkpoint remembers every event behind an alert, so a restart counts
+    none twice; emergencies are rare, and so is this state. The alerts are
+    rewritten after each micro-batch, in the run that reads their first event.
+    """
+    prefer_rocksdb_state(raw.sparkSession)
+    (
+        flights.emergency_alerts(raw)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_overwrite_each_batch(out_path))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+
+
 def dedup_within_watermark(raw: DataFrame, out_path: str, checkpoint: str,
                            delay: str = DEDUP_WATERMARK_DELAY) -> None:
     """Clean and deduplicate with bounded state.
