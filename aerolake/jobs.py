@@ -23,7 +23,7 @@ from aerolake.operators import (
     refine,
     snapshots,
 )
-from aerolake.plans import exports
+from aerolake.plans import exports, named_tables
 from aerolake.schemas import SILVER_SCHEMA
 from aerolake.session import run_dir, table_path, use_utc
 from aerolake.sources import tables, topic
@@ -341,6 +341,12 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ------------------------------------------------------------------
 
 
+def named_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers as catalog tables and report what each then holds."""
+    named_tables.refresh_named_tables(spark, _raw(spark, data_dir), run_dir(spark, "named_tables"))
+    return named_tables.describe_named_tables(spark)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 quality checks over cleaned, position, dimension and metric tables."""
     g = _gold(spark, data_dir)
@@ -525,6 +531,23 @@ def continuous_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(tables.EVENT_SCHEMA).parquet(f"{run}/raw")
 
 
+def continuous_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep landing the topic's records as NDJSON files while it is live. The
+    queries run until everything available has landed, then stop; returns the
+    landed lines decoded."""
+    use_utc(spark)
+    run = run_dir(spark, "continuous_landing")
+    queries = stages.topic_to_landing(tables.stream_messages(spark, data_dir), f"{run}/landing",
+                                      f"{run}/quarantine", f"{run}/checkpoints", processing_time="1 second")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    return landing_files.read_landing(spark, f"{run}/landing")
+
+
 # --- landing lines ----------------------------------------------------------------
 
 

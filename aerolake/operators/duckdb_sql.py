@@ -639,6 +639,7 @@ QUERIES.update({
     "topic_to_bronze": TOPIC_TO_BRONZE_SQL,
     "continuous_topic_ingest": TOPIC_TO_BRONZE_SQL,
     "topic_to_landing": TOPIC_TO_LANDING_SQL,
+    "continuous_topic_landing": TOPIC_TO_LANDING_SQL,
     "topic_bad_messages": TOPIC_BAD_MESSAGES_SQL,
     "topic_partition_summary": TOPIC_PARTITION_SUMMARY_SQL,
     "producer_retry_duplicates": PRODUCER_RETRY_DUPLICATES_SQL,

@@ -102,13 +102,18 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(body.cast("binary").alias("value"))
 
 
+#: Kafka options that let a stream wait for 100 records, but no longer than 30 seconds.
+LANDING_PACE = {"minOffsetsPerTrigger": "100", "maxTriggerDelay": "30s"}
+
+
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet",
                options: dict[str, str] | None = None, streaming: bool = True) -> DataFrame:
     """Topic records from the earliest offsets.
 
     With ``fmt="kafka"``, ``source`` is the topic name and ``options`` carry
-    ``kafka.bootstrap.servers`` and the like. Otherwise ``source`` is the path
-    of a table with the topic record columns.
+    ``kafka.bootstrap.servers`` and the like. To land a live topic by batch size
+    or age, add LANDING_PACE. Otherwise ``source`` is the path of a table with
+    the topic record columns.
     """
     options = dict(options or {})
     if fmt == "kafka":
