@@ -102,9 +102,10 @@ def train(labelled: DataFrame, per_language: int = 500, grams_per_language: int
     spark = labelled.sparkSession
     labels = labelled.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
     order = F.xxhash64("doc_id", F.lit("language sample"))
-    # hashes are spread evenly, so these few hold the smallest: one task never ranks a whole language
+    # hashes are spread evenly, so these few hold the smallest: one task never ranks a whole language;
+    # there is one size a language, and joining by broadcast keeps the others out of the shuffle
     sizes = labels.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs"))
-    few = labels.join(sizes, F.col("lang") == F.col("of")).filter(order / F.lit(2.0 ** 64) + 0.5 <= F.lit(4.0 * per_language) / F.col("docs"))
+    few = labels.join(F.broadcast(sizes), F.col("lang") == F.col("of")).filter(order / F.lit(2.0 ** 64) + 0.5 <= F.lit(4.0 * per_language) / F.col("docs"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
     picked = [tuple(r) for r in few.withColumn("nth", nth).filter(F.col("nth") <= per_language).select("doc_id", "lang").collect()]
     ids = spark.createDataFrame(picked, labels.schema).distinct().withColumnRenamed("lang", "of")
