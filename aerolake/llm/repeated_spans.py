@@ -234,8 +234,9 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     empty texts, repeated rows and ids as documents of their own. A cut may
     split a character, so the remaining text is binary.
     """
-    # the scan numbers its rows the same way each time it is read
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
+    # numbered once and stored: a scan that is planned again may be split, and so numbered, in another way
+    numbered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
+    rows = stored(numbered, "repeated_texts", compression="zstd")
     spans = stored(repeated(rows.select("row", "text")).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeated_spans")
     touched = _marked(_bitmap(spans.select(F.xxhash64("row").alias("key"))), F.xxhash64("row"))
     marked = rows.withColumn("touched", touched)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from aerolake.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table to a new folder under the shared folder and read it back."""
     path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

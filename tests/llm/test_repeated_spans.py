@@ -46,6 +46,30 @@ def test_passages_of_all_lengths_and_places(spark):
     assert [g[1:] for g in got] == slow_removal([t.encode() for t in texts])
 
 
+def test_documents_keep_their_spans_when_scans_are_split_anew(spark, tmp_path, monkeypatch):
+    """Made-up letters; each pass reads the files in splits of another size."""
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefghij") for _ in range(n))
+    shared = letters(300)
+    texts = [letters(rng.randrange(300, 900)) + (shared if i % 3 == 0 else "") for i in range(24)]
+    folder = str(tmp_path / "documents")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(folder)
+    store, setting = repeated_spans.stored, "spark.sql.files.maxPartitionBytes"
+    sizes = iter(["1k"] + ["128m"] * 20)
+
+    def stored_and_resplit(*args, **options):
+        table = store(*args, **options)
+        spark.conf.set(setting, next(sizes))
+        return table
+
+    monkeypatch.setattr(repeated_spans, "stored", stored_and_resplit)
+    try:
+        got = sorted(tuple(r) for r in repeated_spans.remove_repeated(spark.read.parquet(folder)).drop("text").collect())
+    finally:
+        spark.conf.unset(setting)
+    assert [g[1:] for g in got] == slow_removal([t.encode() for t in texts])
+
+
 def test_odd_rows(spark):
     got = repeated_spans.remove_repeated(odd_documents(spark)).collect()
     assert len(got) == 12
