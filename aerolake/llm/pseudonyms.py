@@ -84,6 +84,12 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda a, b: a + b) % 10
 
 
+def is_personal(value: Column) -> Column:
+    """Whether a found value is what it looks like: a number is a card's only if its check digit is right."""
+    card = value.rlike(f"^(?:{PATTERNS['card']})$")
+    return F.when(card, _luhn_sum(F.regexp_replace(value, "[ -]", "")) == 0).otherwise(F.lit(True))
+
+
 def _card(value: Column, key: str) -> Column:
     """Permute all digits but the last, which then makes the Luhn sum what it was."""
     body = _characters(F.substring(value, F.lit(1), F.length(value) - 1), key)
@@ -132,7 +138,7 @@ def pseudonymised(documents: DataFrame, key: str, text: str = "text") -> DataFra
     found = F.when(value.rlike("[0-9@]"), F.regexp_extract_all(value, F.lit(f"({_ANY})"), F.lit(1)))
     rows = documents.withColumn("personal", found)
     parts = F.split(value, _ANY, -1)
-    names = F.transform("personal", lambda v: pseudonym(v, key))
+    names = F.transform("personal", lambda v: F.when(is_personal(v), pseudonym(v, key)).otherwise(v))
     joined = F.array_join(F.zip_with(parts, names, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return rows.withColumn(text, F.when(F.size("personal") > 0, joined).otherwise(value)).withColumn(
-        "personal", F.greatest(F.lit(0), F.coalesce(F.size("personal"), F.lit(0))))
+        "personal", F.greatest(F.lit(0), F.coalesce(F.size(F.filter("personal", is_personal)), F.lit(0))))

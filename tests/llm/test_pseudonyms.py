@@ -45,6 +45,15 @@ def test_ordinary_numbers_are_left(spark):
     assert replaced(spark, texts) == texts
 
 
+def test_numbers_with_a_wrong_check_digit_are_left(spark):
+    texts = ["order 4111111111111112", "at 1700000000001 ms", "4111 1111 1111 1112 or 4111 1111 1111 1111"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pseudonyms.pseudonymised(frame, "k").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows[:2]] == texts[:2]
+    assert rows[2]["text"].startswith(texts[2][:23]) and rows[2]["text"] != texts[2]
+    assert [r["personal"] for r in rows] == [0, 0, 1]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumn("kind", F.lit("mine"))
     out = pseudonyms.pseudonymised(docs, "k")
