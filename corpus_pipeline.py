@@ -32,10 +32,16 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate component."""
-    prints = stored(docs.select("doc_id", simhash.fingerprint("text").alias("print")), "simhash")
-    extra = simhash.near_duplicates(prints).filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["doc_id"]), "left_anti")
+    """Keep the document with the smallest doc_id of each near-duplicate component.
+
+    Ids may be missing or shared, so a document is known by its place in the
+    stored table; one without an id stays only if all its near copies have none.
+    """
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("nth")]
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *place)
+    prints = stored(docs.select(key.alias("doc_id"), simhash.fingerprint("text").alias("print")), "simhash")
+    extra = simhash.near_duplicates(prints).filter(F.col("doc_id") != F.col("component_id")).select("doc_id.file", "doc_id.nth")
+    return docs.select(F.struct("*").alias("row"), *place).join(extra, ["file", "nth"], "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
