@@ -6,12 +6,16 @@ that costs least per token among those that hold the piece; at the end every
 sequence shrinks to the shortest permitted length that holds its contents.
 Spark deals pieces evenly to tasks; a task packs them in blocks, so its memory
 doesn't grow with the table. Only ids and lengths are moved, never texts.
+
+Rows that have a training order keep it: tasks take consecutive ranges, blocks
+are small, and sequences are numbered by where their pieces stand on average.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces packed together: enough that the few half-empty sequences at the end don't matter.
 BLOCK = 100_000
+#: The same for rows in training order: no piece moves further than about two blocks.
+ORDERED_BLOCK = 2_000
 
 
 def sequence_cost(length: int) -> float:
@@ -60,18 +66,28 @@ def pack_block(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[li
     return where, offset, [next(n for n in lengths if n >= u) for u in used]
 
 
-def pack(rows: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+def _in_order(where: list[int], capacity: list[int]) -> tuple[list[int], list[int]]:
+    """Number the sequences of a block anew, by the mean place of their pieces."""
+    order = np.argsort(np.bincount(where, np.arange(len(where))) / np.bincount(where), kind="stable")
+    return np.argsort(order)[where].tolist(), np.array(capacity)[order].tolist()
+
+
+def pack(rows: DataFrame, lengths: tuple[int, ...] = LENGTHS, order: tuple[str, ...] = ()) -> DataFrame:
     """Place every row (doc_id, size) in training sequences.
 
+    ``order`` names further columns that say in which order rows are trained
+    on; sequence numbers then follow it.
+
     Returns one row per piece: doc_id, start and size (tokens of the document),
     sequence, offset in it, and sequence_length. A document longer than the
     longest permitted length is cut into pieces of that length and a rest; one
     without tokens keeps a piece of size 0. Repeated rows are placed one by one.
     """
     longest = max(lengths)
+    most = ORDERED_BLOCK if order else BLOCK
     size = F.coalesce(F.col("size"), F.lit(0)).cast("long")
-    pieces = (rows.select("doc_id", size.alias("total"), F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(longest).cast("long"))).alias("start"))
-              .select("doc_id", "start", F.least(F.lit(longest), F.col("total") - F.col("start")).cast("long").alias("size")))
+    pieces = (rows.select("doc_id", *order, size.alias("total"), F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(longest).cast("long"))).alias("start"))
+              .select("doc_id", *order, "start", F.least(F.lit(longest), F.col("total") - F.col("start")).cast("long").alias("size")))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -81,6 +97,8 @@ def pack(rows: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
             nonlocal first
             table = pa.Table.from_batches(waiting).combine_chunks()
             where, offset, capacity = pack_block(table["size"].to_pylist(), lengths)
+            if order:
+                where, capacity = _in_order(where, capacity)
             out = pa.RecordBatch.from_arrays(
                 [*(table[c].combine_chunks() for c in ("doc_id", "start", "size")), pa.array([first + w for w in where], pa.int64()),
                  pa.array(offset, pa.int64()), pa.array([capacity[w] for w in where], pa.int32())],
@@ -90,12 +108,14 @@ def pack(rows: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
             return out
 
         for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BLOCK:
-                yield block()
+            for at in range(0, len(batch), most):
+                waiting.append(batch.slice(at, most))
+                if sum(map(len, waiting)) >= most:
+                    yield block()
         if waiting:
             yield block()
 
     tasks = pieces.count() // BLOCK + 1
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return pieces.repartition(tasks).mapInArrow(packed, f"doc_id {kind}, start long, size long, sequence long, offset long, sequence_length int")
+    dealt = pieces.repartitionByRange(tasks, *order, "start").sortWithinPartitions(*order, "start") if order else pieces.repartition(tasks)
+    return dealt.mapInArrow(packed, f"doc_id {kind}, start long, size long, sequence long, offset long, sequence_length int")

@@ -51,8 +51,12 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return packing.pack(docs.select("doc_id", mixing.word_count("text").alias("size")))
+    """Place every document in training sequences, which follow the order of the stored table."""
+    # parts are numbered in the order of the sort, with more digits from 100000 on
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    rows = docs.select("doc_id", mixing.word_count("text").alias("size"), part.alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("nth"))
+    return packing.pack(rows, order=("part", "file", "nth"))
 
 
 STAGES = [

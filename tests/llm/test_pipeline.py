@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from aerolake.llm.storage import stored
 from tests.llm.rows import DOCUMENTS
+from tests.llm.test_packing import check_plan
 
 
 def test_near_copies_are_dropped_one_by_one(spark):
@@ -17,3 +20,14 @@ def test_near_copies_are_dropped_one_by_one(spark):
     assert left.columns == docs.columns
     got = [(r["doc_id"], r["text"].lower()) for r in left.collect()]
     assert sorted(got, key=str) == sorted([(1, near), (None, other), (5, third), (None, fourth)], key=str)
+
+
+def test_sequences_follow_the_training_order(spark):
+    rng = random.Random(3)
+    sizes = {i: rng.randrange(1, 900) for i in range(12_000)}
+    rows = spark.createDataFrame([(i, "w " * n, "en", "a", 2 * n) for i, n in sizes.items()], DOCUMENTS)
+    docs = stored(rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id"), "ordered")
+    plan = corpus_pipeline.packed(spark, docs, "").collect()
+    assert check_plan(plan, sizes) > 0.97
+    trained = [r["doc_id"] for r in sorted(plan, key=lambda r: (r["sequence"], r["offset"]))]
+    assert max(abs(place - doc_id) for place, doc_id in enumerate(trained)) < 4_000
