@@ -7,7 +7,8 @@ text; how often that happens, and by how much, gives a document's score.
 
 * Text is compared as word stems: letters only, lower case, each word cut to
   ``STEM`` bytes and short words repeated up to that length. Whole stems then
-  match or don't, and a chance match of a few letters saves nothing.
+  match or don't, and a chance match of a few letters saves nothing. Scripts
+  without spaces between words give a stem for every two neighbouring characters.
 * The ordinary dictionary holds the stems that most ordinary documents use.
   The toxic one holds the same and the stems that toxic documents use
   significantly more often, so the two differ only in what is telling.
@@ -47,19 +48,47 @@ TELLING_STEMS = 500
 _LETTER = np.full(256, 32, np.uint8)
 for _c in (*range(97, 123), *range(128, 256)):
     _LETTER[_c] = _c
+#: Non-letters beyond ASCII, such as curly quotes, long dashes and no-break spaces.
+_OTHER = r"[^\x00-\x7F\p{L}\p{M}]+"
+#: Thai and Lao, Myanmar, Khmer, kana, Han and its compatibility forms, half-width kana: first and last code point.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F))
 #: Row n: the byte positions that fill a stem from a word of n bytes.
 _FILL = np.array([[i % max(n, 1) for i in range(STEM)] for n in range(STEM + 1)])
 
 
+def _words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word, and of each pair of neighbours in scripts without spaces."""
+    gap = text == 32
+    lead = np.flatnonzero(text >= 0xE0)
+    if len(lead):
+        # spaces follow the last text, so the bytes after a lead byte exist
+        a, b, c = (text[lead + i].astype(np.int32) for i in range(3))
+        code = (a & 15) << 12 | (b & 63) << 6 | c & 63
+        width = np.where(a >= 0xF0, 4, 3)
+        # four bytes from F0 A0 on are rare Han characters
+        unspaced = np.where(width == 4, (a == 0xF0) & (b >= 0xA0), np.any([(code >= m) & (code <= n) for m, n in _UNSPACED], 0))
+        lead, width = lead[unspaced], width[unspaced]
+        for i in range(4):
+            gap[lead[width > i] + i] = True
+    starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1, np.flatnonzero(~gap[:-1] & gap[1:]) + 1
+    if not len(lead):
+        return starts, ends
+    joined = lead[:-1] + width[:-1] == lead[1:]
+    followed, preceded = np.append(joined, False), np.append(False, joined)
+    stop = lead + width + np.where(followed, np.append(width[1:], 0), 0)
+    own = followed | ~preceded
+    starts, ends = np.concatenate([starts, lead[own]]), np.concatenate([ends, stop[own]])
+    order = np.argsort(starts)
+    return starts[order], ends[order]
+
+
 def word_stems(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, stems as an n x STEM byte array, number of stems of each row)."""
-    lowered = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    lowered = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), _OTHER, " ")
     spaced = pc.binary_join_element_wise(lowered, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
     for row, raw, offsets in byte_chunks(spaced):
         text = np.concatenate([[np.uint8(32)], _LETTER[raw], np.full(STEM, 32, np.uint8)])
-        gap = text == 32
-        starts = np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
-        ends = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
+        starts, ends = _words(text)
         stems = text[starts[:, None] + _FILL[np.minimum(ends - starts, STEM)]]
         yield row, stems, np.diff(np.searchsorted(starts, offsets + 1))
 

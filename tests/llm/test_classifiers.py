@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,22 @@ def test_toxic_documents_are_found(spark):
     assert sum(r["toxic"] for r in found) / sum(r["toxic"] for r in rows) > 0.6
 
 
+def stems_of(text: str) -> list[str]:
+    """The stems of a text that stands between two others."""
+    ((_, stems, words),) = toxicity.word_stems(pa.array(["one", text, "two"]))
+    assert words[0] == words[2] == 1 and words.sum() == len(stems)
+    return [bytes(s).decode(errors="ignore") for s in stems[1:-1]]
+
+
+def test_stems_ignore_punctuation_of_all_kinds():
+    assert stems_of("\u201cdreadful\u201d\u2014awful\u00a0été\u2026") == stems_of("dreadful awful été")
+
+
+def test_scripts_without_spaces_are_read_to_the_end():
+    assert [s[:2] for s in stems_of("今天天气很好")] == ["今天", "天天", "天气", "气很", "很好"]
+    assert [s[:2] for s in stems_of("ab今。天气 ก\U00020000𠀁")] == ["ab", "今今", "天气", "ก\U00020000", "\U00020000𠀁"]
+
+
 def test_languages_are_told_apart(spark):
     folder = data_folder("sf0.01")
     real = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
