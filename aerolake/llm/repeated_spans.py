@@ -2,19 +2,18 @@
 
 A byte goes when some string of ``LENGTH`` bytes that covers it also starts
 at another place, in any document. A suffix array would find such strings, but
-only its first ``LENGTH`` bytes of order matter, and only suffixes that still
-have an equal partner need to be ordered any further. So this is a radix sort
-from the most significant digit, which drops whatever stands alone after each
-pass, and whose equal groups at full depth are the repeated strings:
+their order doesn't matter, only which are equal. So nothing is sorted by its
+leading bytes: strings are grouped by hashes of ever more of their bytes, and
+whatever stands alone is dropped after each pass:
 
-1. The first digit is one gram of ``GRAM`` bytes inside each string: the one
+1. The first key is one gram of ``GRAM`` bytes inside each string: the one
    with the smallest hash. Neighbouring strings mostly share it, so a whole run
    of them makes one row, and equal strings always have equal grams.
-2. The next digit is the text that a run covers. Runs that agree are repeated as
+2. The next key is the text that a run covers. Runs that agree are repeated as
    a whole, and one of them stands for all from here on.
 3. Runs that share the gram and not the text may still have some strings in
    common, as where a copied passage begins. They are cut into blocks of
-   ``BLOCK`` strings, whose digits are the bytes common to the whole block, then
+   ``BLOCK`` strings, whose keys are the bytes common to the whole block, then
    the text it covers; what is still open is compared string by string.
 
 Strings are compared by 64-bit hashes of their bytes. Before each shuffle a
