@@ -26,6 +26,8 @@ BIN_BITS = 6
 BINS = 1 << BIN_BITS
 #: K-mers whose order a bin records; the selection below is written for two.
 SELECTED = 2
+#: Ranges of ids that documents are dealt to, whatever the ids are.
+RANGES = 2000
 
 _U = np.uint64
 _EDGES = np.arange(BINS, dtype=_U) << _U(64 - BIN_BITS)
@@ -86,6 +88,19 @@ def fingerprint(text: str | Column = "text") -> Column:
     return F.arrow_udf(signatures, "string")(text)
 
 
+def id_ranges(documents: DataFrame) -> Column:
+    """Number of the range that a doc_id is in: at most RANGES of about equal size, -1 for null."""
+    shares = [i / RANGES for i in range(1, RANGES)]
+    n, cuts = documents.agg(F.count("*"), F.percentile_approx("doc_id", shares)).first()
+    bounds = np.unique(np.array((cuts or [])[::max(1, 256 * RANGES // max(n, 1))], np.int64))
+
+    def number(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, ids.fill_null(0).to_numpy(zero_copy_only=False), "right").astype(np.int64))
+
+    number.__annotations__ = {"ids": pa.Array, "return": pa.Array}
+    return F.when(F.col("doc_id").isNull(), F.lit(-1).cast("long")).otherwise(F.arrow_udf(number, "long")("doc_id"))
+
+
 def with_successors(documents: DataFrame) -> DataFrame:
     """Lay documents out so that each one's successor by doc_id follows it in the same partition.
 
@@ -95,9 +110,7 @@ def with_successors(documents: DataFrame) -> DataFrame:
     are shuffled once, and no task needs more than one range. Rows without an
     id come first, repeated ids follow each other.
     """
-    width = max(256, documents.count() // 2000)
-    span = F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(1 << 62))).cast("long")
-    rows = documents.select(span.alias("range"), "doc_id", "text")
+    rows = documents.select(id_ranges(documents).alias("range"), "doc_id", "text")
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("range")
     before = F.coalesce(F.lag("range").over(order), F.max("range").over(Window.partitionBy()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake.llm import fingerprints, jobs
 from tests.llm.rows import data_folder, documents_at, no_documents, odd_documents
@@ -37,3 +38,11 @@ def test_odd_rows(spark):
     assert fingerprints.compare_neighbours(no_documents(spark)).count() == 0
     prints = odd_documents(spark).select("text", fingerprints.fingerprint().alias("f")).collect()
     assert len({r["f"] for r in prints if not r["text"]}) == 1
+
+
+def test_sparse_ids_make_few_ranges(spark):
+    rows = spark.range(3000).selectExpr("xxhash64(id) as doc_id", "'a' as text")
+    laid = fingerprints.with_successors(rows).filter("not borrowed")
+    spans = sorted((r["low"], r["high"]) for r in laid.groupBy("range").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).collect())
+    assert 5 < len(spans) < 20
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
