@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import exact_dedup, fingerprints, language_id, mixing, packing, pseudonyms, repeated_spans, sharding, simhash, toxicity
+from aerolake.llm import contamination, exact_dedup, fingerprints, language_id, mixing, packing, pseudonyms, repeated_spans, sharding, simhash, toxicity
 from aerolake.llm.storage import stored
 from aerolake.session import table_path
 
@@ -107,3 +107,15 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that recur anywhere are cut out."""
     return repeated_spans.remove_repeated(read_documents(spark, data_dir)).drop("text")
+
+
+def test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the test items in ``benchmark``."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    found = F.col("found")
+    # a generator, so that the texts are searched once and not for every column
+    searched = (contamination.with_test_passages(documents, spark.read.parquet(table_path(data_dir, "benchmark")))
+                .select("doc_id", F.inline(F.array(found))))
+    spans = F.struct("spans")
+    return searched.select("doc_id", "n_words", contamination.words_hit(spans).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                           F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")).withColumn("contaminated", F.col("n_hit") > 0)
