@@ -23,12 +23,12 @@ from aerolake.operators import (
     refine,
     snapshots,
 )
-from aerolake.plans import exports, named_tables
+from aerolake.plans import compaction, exports, named_tables
 from aerolake.schemas import SILVER_SCHEMA
 from aerolake.session import run_dir, table_path, use_utc
 from aerolake.sources import tables, topic
 from aerolake.sources import landing as landing_files
-from aerolake.streaming import stages
+from aerolake.streaming import contact, overdue, stages
 
 # The replay window of the map view: 2024-03-10 00:00 to 06:00 UTC.
 MAP_WINDOW_START = 1710028800
@@ -581,6 +581,24 @@ def landing_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_latency_stats(_landing_lines(spark, data_dir))
 
 
+def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines copied into few large files per day; returns them read back."""
+    use_utc(spark)
+    run = run_dir(spark, "compaction")
+    lines = tables.stream_table(spark, table_path(data_dir, "landing_lines"), tables.LANDING_LINE_SCHEMA)
+    compaction.compact_landing(lines, f"{run}/compacted", f"{run}/checkpoint")
+    return compaction.read_compacted(spark, f"{run}/compacted")
+
+
+def overdue_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published records that had not landed after five minutes, from both live streams."""
+    use_utc(spark)
+    run = run_dir(spark, "overdue")
+    lines = tables.stream_table(spark, table_path(data_dir, "landed_records"), tables.LANDED_RECORD_SCHEMA)
+    overdue.report_overdue(tables.stream_messages(spark, data_dir), lines, f"{run}/overdue", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/overdue")
+
+
 # --- streams over the raw table -------------------------------------------------
 
 
@@ -635,6 +653,14 @@ def emergency_squawk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/alerts")
 
 
+def lost_contact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft that fell silent for over an hour in the air, watched by a stream over raw events."""
+    use_utc(spark)
+    run = run_dir(spark, "lost_contact")
+    contact.watch_contact(tables.stream_flight_events(spark, data_dir), f"{run}/log", f"{run}/checkpoint")
+    return contact.lost_aircraft(spark, f"{run}/log")
+
+
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's newest valid position, kept current by a stream."""
     use_utc(spark)

@@ -45,6 +45,18 @@ LANDING_LINE_SCHEMA = T.StructType(
     ]
 )
 
+#: Landed lines with the topic record that each was written from.
+LANDED_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("modified", T.TimestampType(), True),
+        T.StructField("partition", T.LongType(), True),
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
+    ]
+)
+
 
 def is_table_name(target: str) -> bool:
     """Whether a target is the name of a catalog table and not a path, which has a slash."""
@@ -157,6 +169,7 @@ def run_available(stream: DataFrame, path: str, checkpoint: str,
 __all__ = [
     "DEFAULT_FORMAT",
     "EVENT_SCHEMA",
+    "LANDED_RECORD_SCHEMA",
     "LANDING_LINE_SCHEMA",
     "MESSAGE_SCHEMA",
     "SNAPSHOT_SCHEMA",
