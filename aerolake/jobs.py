@@ -22,6 +22,8 @@ from aerolake.operators import (
     raw_profile,
     refine,
     snapshots,
+    tracks,
+    traffic,
 )
 from aerolake.plans import compaction, exports, named_tables
 from aerolake.schemas import SILVER_SCHEMA
@@ -262,6 +264,36 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.close_encounters(materialize(spark, _silver(spark, data_dir), "close_encounters"))
 
 
+def positions_at_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every aircraft was at every full ten minutes, as frames for a replay."""
+    positions = marts.positions_fact(_silver(spark, data_dir))
+    return tracks.positions_at(positions, tracks.every(_keys(spark, data_dir), 600))
+
+
+def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aircraft's daily track with only the points that its shape on a map needs."""
+    return tracks.simplified_tracks(marts.positions_fact(_silver(spark, data_dir)))
+
+
+def heatmap_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions and aircraft per map tile at every zoom level."""
+    return traffic.heatmap_tiles(marts.positions_fact(_silver(spark, data_dir)))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations and aircraft by day, country and airline in every combination."""
+    return traffic.traffic_cube(_silver(spark, data_dir))
+
+
+def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of altitude, speed and position delay per day and overall.
+
+    One sketch per day and measure is stored; longer periods are answered from these.
+    """
+    sketches = materialize(spark, traffic.daily_measure_sketches(_silver(spark, data_dir)), "measure_sketches")
+    return traffic.measure_percentiles(sketches)
+
+
 def aircraft_callsign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (aircraft, callsign) with first and last time seen and observations."""
     return analytics.aircraft_callsign_history(_silver(spark, data_dir))

@@ -655,3 +655,47 @@ QUERIES.update({
     "snapshot_sizes": SNAPSHOT_SIZES_SQL,
     "stream_hourly_counts": STREAM_HOURLY_COUNTS_SQL,
 })
+
+LANDING_COMPACTION_SQL = "SELECT CAST(modified AT TIME ZONE 'UTC' AS DATE) AS landing_date, translate(line, chr(13) || chr(10), '  ') AS line FROM landing_lines"
+
+HEATMAP_TILES_SQL = f"""WITH {SILVER_CTE},
+zooms AS (SELECT unnest(range(0, 9))::INTEGER AS zoom),
+tiles AS (
+    SELECT zoom, icao24,
+           floor(2 ** zoom * (CASE longitude WHEN 180 THEN -180 ELSE longitude END + 180) / 360)::INTEGER AS x,
+           floor(2 ** zoom * (1 - asinh(tan(radians(latitude))) / pi()) / 2)::INTEGER AS y
+    FROM positions, zooms WHERE abs(latitude) <= 85.0511)
+SELECT zoom, x, y, count(*)::BIGINT AS observations, count(DISTINCT icao24)::BIGINT AS aircraft FROM tiles GROUP BY ALL"""
+
+POSITIONS_AT_INSTANTS_SQL = f"""WITH {SILVER_CTE},
+fixes AS (
+    SELECT *, lead(struct_pack(t := event_timestamp, lat := latitude, lon := longitude, alt := baro_altitude))
+              OVER (PARTITION BY icao24 ORDER BY event_timestamp) AS n
+    FROM positions WHERE event_timestamp IS NOT NULL),
+found AS (
+    SELECT instant, icao24, latitude, longitude, baro_altitude, n, epoch(instant - event_timestamp) / epoch(n.t - event_timestamp) AS share,
+           CASE WHEN n.lon - longitude > 180 THEN n.lon - longitude - 360 WHEN n.lon - longitude <= -180 THEN n.lon - longitude + 360
+                ELSE n.lon - longitude END AS turn, instant = event_timestamp AS here
+    FROM (SELECT *, unnest(generate_series(time_bucket(INTERVAL 10 MINUTES, event_timestamp),
+                                           CASE WHEN n.t - event_timestamp <= INTERVAL 1 HOUR THEN n.t ELSE event_timestamp END, INTERVAL 10 MINUTES)) AS instant FROM fixes)
+    WHERE instant = event_timestamp OR instant > event_timestamp AND instant < n.t),
+placed AS (SELECT *, CASE WHEN here THEN longitude ELSE longitude + share * turn END AS lon FROM found)
+SELECT instant, icao24, CASE WHEN here THEN latitude ELSE latitude + share * (n.lat - latitude) END AS latitude,
+       CASE WHEN lon >= 180 THEN lon - 360 WHEN lon < -180 THEN lon + 360 ELSE lon END AS longitude,
+       CASE WHEN here THEN baro_altitude ELSE baro_altitude + share * (n.alt - baro_altitude) END AS baro_altitude
+FROM placed"""
+
+AIRCRAFT_DIMENSION_HISTORY_SQL = f"""WITH {SILVER_CTE},
+marked AS (
+    SELECT icao24, callsign, origin_country, event_timestamp,
+           row_number() OVER track > 1 AND lag(callsign) OVER track IS NOT DISTINCT FROM callsign
+               AND lag(origin_country) OVER track IS NOT DISTINCT FROM origin_country AS same
+    FROM silver WHERE event_timestamp IS NOT NULL WINDOW track AS (PARTITION BY icao24 ORDER BY event_timestamp))
+SELECT icao24, callsign, origin_country, event_timestamp AS valid_from, lead(event_timestamp) OVER (PARTITION BY icao24 ORDER BY event_timestamp) AS valid_to
+FROM marked WHERE NOT same"""
+
+QUERIES.update({
+    "landing_compaction": LANDING_COMPACTION_SQL,
+    "heatmap_tiles": HEATMAP_TILES_SQL,
+    "positions_at_instants": POSITIONS_AT_INSTANTS_SQL,
+})

@@ -43,11 +43,9 @@ def positions_at(positions: DataFrame, instants: DataFrame) -> DataFrame:
     legs = (with_previous_in_track(fixes, ["latitude", "longitude", "baro_altitude"])
             .withColumn("_prev", F.when(known, before))
             .withColumn("after", F.coalesce(before["event_time"], F.col("event_time") - 1))
-            .withColumn("bucket", F.explode(F.sequence(bucket(F.col("after") + 1), bucket(F.col("event_time"))))))
+            .withColumn("bucket", F.explode(F.sequence(bucket(F.col("after")), bucket(F.col("event_time"))))))
     asked = instants.select(F.col(instants.columns[0]).alias("instant")).filter("instant IS NOT NULL").distinct().withColumn("micros", F.unix_micros("instant"))
     asked = asked.withColumn("bucket", F.floor(F.col("micros") / (BUCKET_SECONDS * 1_000_000)))
-    # an instant between two whole seconds belongs to the bucket of the second after it too
-    asked = asked.unionByName(asked.withColumn("bucket", bucket(F.ceil(F.col("micros") / 1_000_000)))).distinct()
     end = F.col("event_time") * 1_000_000
     met = legs.join(asked, "bucket").filter((F.col("micros") > F.col("after") * 1_000_000) & (F.col("micros") <= end)
                                             & (before["event_time"].isNotNull() | (F.col("micros") == end)))
@@ -56,7 +54,7 @@ def positions_at(positions: DataFrame, instants: DataFrame) -> DataFrame:
     turn = F.when(turn > 180, turn - 360).when(turn <= -180, turn + 360).otherwise(turn)
     here = F.col("micros") == end
     between = lambda name, way: F.when(here, F.col(name)).otherwise(before[name] + share * way)
-    return met.dropDuplicates(["icao24", "micros"]).select(
+    return met.select(
         "instant", "icao24", between("latitude", F.col("latitude") - before["latitude"]).alias("latitude"),
         _wrapped(between("longitude", turn)).alias("longitude"),
         between("baro_altitude", F.col("baro_altitude") - before["baro_altitude"]).alias("baro_altitude"))

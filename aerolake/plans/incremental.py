@@ -66,7 +66,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str,
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str,
                         partition_col: str, schema: T.StructType) -> None:
     """Stage ``df`` and replace only the partitions of ``path`` it holds.
 
@@ -142,7 +142,7 @@ def refresh_metrics(spark: SparkSession, path: str, cleaned: DataFrame, arrived:
     )
     kept = same_dates.join(touched, _null_safe_keys(same_dates, touched, METRIC_KEYS),
                            "left_anti")
-    _replace_partitions(spark, kept.unionByName(recomputed), path, staging, "event_date",
+    replace_partitions(spark, kept.unionByName(recomputed), path, staging, "event_date",
                         METRICS_SCHEMA)
 
 
@@ -203,4 +203,4 @@ def upsert_dimension(spark: SparkSession, path: str, arrived: DataFrame, staging
             for c in ["icao24", "callsign", "origin_country", "event_time", "bucket"]
         ]
     )
-    _replace_partitions(spark, result, path, staging, "bucket", DIMENSION_SCHEMA)
+    replace_partitions(spark, result, path, staging, "bucket", DIMENSION_SCHEMA)
