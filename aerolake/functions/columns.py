@@ -101,6 +101,11 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
     return F.round(_col(c), scale)
 
 
+def finite(c: Column | str) -> Column:
+    """A number, or null if it is NaN or infinite."""
+    return F.when(F.abs(_col(c)) < float("inf"), _col(c))
+
+
 def utf8_length(c: Column | str) -> Column:
     """Length of a string in UTF-8 bytes."""
     return F.octet_length(_col(c))

@@ -375,7 +375,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all layers as catalog tables and report what each then holds."""
-    named_tables.refresh_named_tables(spark, _raw(spark, data_dir), run_dir(spark, "named_tables"))
+    use_utc(spark)
+    named_tables.refresh_named_tables(spark, table_path(data_dir, "flight_events"), run_dir(spark, "named_tables"))
     return named_tables.describe_named_tables(spark)
 
 

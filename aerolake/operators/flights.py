@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions import epoch_to_timestamp, great_circle_km, utc_date
 from aerolake.functions.columns import EARTH_RADIUS_KM
+from aerolake.operators.analytics import with_previous_in_track
 
 #: An aircraft silent for longer than this has ended its flight.
 MAX_SILENCE_SECONDS = 3600
@@ -24,20 +25,23 @@ def aircraft_flights(silver: DataFrame) -> DataFrame:
     """One row per flight: a run of airborne observations without a long silence.
 
     A ground observation or a silence above MAX_SILENCE_SECONDS ends a flight.
-    Observations without a time or ground state are left out first. Cleaned
-    observations hold one row per aircraft and second, so even a code that many
-    transponders share gives its task no more rows than the period has seconds,
-    and the runs are summed up under the same partitioning.
+    Observations without a time or ground state are left out first. Tracks are
+    cut by day, so a code that many transponders share is no single task's work:
+    an observation's flight is the latest start on its own day, or else the
+    latest on any day before, found from one row for each aircraft and day.
     """
-    track = Window.partitionBy("icao24").orderBy("event_time")
     rows = silver.filter("event_timestamp IS NOT NULL AND on_ground IS NOT NULL").select(
         "icao24", "event_time", "event_timestamp", "callsign", "latitude", "longitude", "on_ground")
-    continues = ~F.lag("on_ground").over(track) & (F.col("event_time") - F.lag("event_time").over(track) <= MAX_SILENCE_SECONDS)
-    airborne = rows.withColumn("continues", F.coalesce(continues, F.lit(False))).filter("NOT on_ground")
-    flight = F.max(F.when(~F.col("continues"), F.col("event_time"))).over(track)
+    continues = ~F.col("_prev.on_ground") & (F.col("event_time") - F.col("_prev.event_time") <= MAX_SILENCE_SECONDS)
+    start = F.when(~F.coalesce(continues, F.lit(False)), F.col("event_time"))
+    airborne = (with_previous_in_track(rows, ["on_ground"]).withColumn("start", start).filter("NOT on_ground")
+                .withColumn("day", F.floor(F.col("event_time") / 86400)))
+    days = Window.partitionBy("icao24").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = airborne.groupBy("icao24", "day").agg(F.max("start").alias("start")).select("icao24", "day", F.max("start").over(days).alias("before"))
+    flight = F.coalesce(F.max("start").over(Window.partitionBy("icao24", "day").orderBy("event_time")), "before")
     ends = F.struct("event_time", "event_timestamp", "callsign", "latitude", "longitude")
     return (
-        airborne.withColumn("flight", flight)
+        airborne.join(before, ["icao24", "day"]).withColumn("flight", flight)
         .groupBy("icao24", "flight")
         .agg(F.min(ends).alias("first"), F.max(ends).alias("last"), F.count("*").alias("observations"))
         .select("icao24", F.col("first.event_timestamp").alias("start_time"), F.col("last.event_timestamp").alias("end_time"),

@@ -23,6 +23,7 @@ LATE_LATENCY_SECONDS = 3600
 FILE_TIME_BUCKET_MICROS = 60 * 1_000_000
 
 _STRING_FIELDS = [n for n, t in EVENT_FIELDS if t.simpleString() == "string"]
+_WHOLE_FIELDS = [n for n, t in EVENT_FIELDS if t.simpleString() == "bigint"]
 
 
 def landing_inventory(lines: DataFrame) -> DataFrame:
@@ -56,11 +57,22 @@ def line_defects(lines: DataFrame, text_col: str = "line") -> DataFrame:
         held = value.isNotNull() & ~F.is_variant_null(value)
         if name in _STRING_FIELDS:
             return F.coalesce(held & (F.schema_of_variant(value) != "STRING"), F.lit(False))
-        return F.coalesce(held & typed[name].isNull(), F.lit(False))
+        rejected = held & typed[name].isNull()
+        if name in _WHOLE_FIELDS:
+            # a whole number may be too large for the reader and still be one
+            number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+            rejected = rejected & ~(number & F.get_json_object(text, f"$.{name}").rlike(r"^-?[0-9]+$"))
+        return F.coalesce(rejected, F.lit(False))
 
     mistyped = F.lit(False)
     for name in EVENT_COLUMNS:
         mistyped = mistyped | wrong(name)
+    # no variant holds an object that repeats a name; its text fields are wrong if they read as another type
+    repeated = F.lit(False)
+    for other in ("double", "boolean"):
+        read = F.from_json(text, ", ".join(f"{name} {other}" for name in _STRING_FIELDS), topic.JSON_OPTIONS)
+        repeated = repeated | F.coalesce(*[read[name].cast("string") for name in _STRING_FIELDS]).isNotNull()
+    mistyped = F.when(variant.isNull(), repeated).otherwise(mistyped)
     missing = F.size(F.array_except(expected, keys)) > 0
     extra = F.size(F.array_except(keys, expected)) > 0
     return lines.select(

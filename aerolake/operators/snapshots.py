@@ -9,7 +9,8 @@ with its snapshot's time and maps positions to the 15 named event fields.
 * A vector shorter than 15 elements cannot be mapped and is dropped on its
   own (see ``snapshot_rejects``); the rest of its snapshot is kept.
 * Text converts to the field type: integers for BIGINT, decimal numbers for
-  DOUBLE, exactly ``true``/``false`` for BOOLEAN; anything else is null.
+  DOUBLE, exactly ``true``/``false`` for BOOLEAN; anything else, and what no
+  DOUBLE can hold, is null.
 * callsign: null or empty gives null, otherwise all leading and trailing
   Unicode white space is removed (a blank callsign becomes empty text).
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import strip_callsign
+from aerolake.functions.columns import finite
 from aerolake.schemas import EVENT_COLUMNS, EVENT_FIELDS, MIN_STATE_VECTOR_LENGTH, STATE_VECTOR_POSITIONS
 
 _TYPES = dict(EVENT_FIELDS)
@@ -45,7 +47,9 @@ def _element(state: Column, index: int, name: str) -> Column:
     if kind == "boolean":
         return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
     if kind in ("bigint", "double"):
-        return F.when(text.rlike(_NUMBER), text.try_cast(kind))
+        number = F.when(text.rlike(_NUMBER), text.try_cast(kind))
+        # numbers too large for a double can't travel on as JSON
+        return finite(number) if kind == "double" else number
     return text
 
 

@@ -101,13 +101,14 @@ def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str,
     layout = Layout(root)
     run_streams(spark, landing_dir, layout, max_files_per_trigger)
     stages.append_positions(spark, layout.table("silver"), layout.table("positions"),
-                            layout.checkpoint("positions"), SILVER_SCHEMA, by_date=True)
+                            layout.checkpoint("positions"), SILVER_SCHEMA, by_date=True,
+                            max_files_per_trigger=max_files_per_trigger)
 
     silver = read_silver(spark, layout)
     if incremental:
         stages.maintain_gold(spark, layout.table("silver"), SILVER_SCHEMA,
                              layout.table("metrics"), layout.table("dimension"),
-                             layout.checkpoint("gold"), f"{layout.root}/staging")
+                             layout.checkpoint("gold"), f"{layout.root}/staging", max_files_per_trigger)
         metrics = incremental_tables.read_metrics(spark, layout.table("metrics"))
         dimension = incremental_tables.read_dimension(spark, layout.table("dimension"))
     else:

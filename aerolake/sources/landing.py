@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.schemas import EVENT_COLUMNS
 from aerolake.sources import topic
 
 DEFAULT_MAX_RECORDS = 100
@@ -24,10 +23,7 @@ def land_ndjson(events: DataFrame, landing_dir: str,
     Returns False, writing nothing, when there are no events. The emptiness
     probe reads at most one row.
     """
-    lines = events.select(
-        F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]),
-                  {"ignoreNullFields": "false"}).alias("value")
-    )
+    lines = topic.encode_events(events).select(F.col("value").cast("string"))
     if lines.isEmpty():
         return False
     lines.write.mode("append").option("maxRecordsPerFile", max_records).text(landing_dir)

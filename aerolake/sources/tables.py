@@ -10,8 +10,6 @@ checkpoint.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -63,6 +61,13 @@ def is_table_name(target: str) -> bool:
     return "/" not in target
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reaches, is a single file."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isFile()
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Read a whole table, given by path or by its name in the catalog, as a batch."""
@@ -106,9 +111,8 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path.removeprefix("file:")
-    if os.path.isfile(local):
-        folder, name = os.path.split(local)
+    if is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 

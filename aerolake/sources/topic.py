@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolake.functions.columns import finite
 from aerolake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from aerolake.sources.tables import MESSAGE_SCHEMA, stream_table
 
@@ -97,8 +98,12 @@ def bad_message_reason(value: Column | str = "value") -> Column:
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """One JSON value per event: all 15 fields by name, nulls written out."""
-    body = F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"})
+    """One JSON value per event: all 15 fields by name, nulls written out.
+
+    JSON has no NaN or infinity; they are written as null, not as text.
+    """
+    fields = [(finite(f.name) if f.dataType.simpleString() == "double" else F.col(f.name)).alias(f.name) for f in EVENT_SCHEMA]
+    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return events.select(body.cast("binary").alias("value"))
 
 

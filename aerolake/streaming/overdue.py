@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.sources import tables, topic
-from aerolake.streaming.state import prefer_rocksdb_state
 
 #: A record must land within this time.
 LANDING_TIME = "300 seconds"
@@ -30,7 +29,6 @@ def report_overdue(records: DataFrame, lines: DataFrame, out_path: str, checkpoi
     partition, offset and modified. Reads what is available, then stops; the
     next run goes on from the checkpoint, where waiting records are kept.
     """
-    prefer_rocksdb_state(records.sparkSession)
     published = (records.filter(topic.bad_message_reason("value").isNull())
                  .select("partition", "offset", F.col("timestamp").alias("published_at")).withWatermark("published_at", DISORDER))
     landed = (lines.select(F.col("partition").alias("line_partition"), F.col("offset").alias("line_offset"), "modified")

@@ -100,7 +100,7 @@ def clean_events_stream(raw: DataFrame, silver_path: str, checkpoint: str,
 
 def append_positions(spark: SparkSession, silver_path: str, positions_path: str,
                      checkpoint: str, silver_schema: T.StructType,
-                     by_date: bool = False) -> None:
+                     by_date: bool = False, max_files_per_trigger: int | None = None) -> None:
     """Append newly cleaned rows to the position fact table.
 
     With ``by_date`` both tables are partitioned by UTC event date: the
@@ -109,12 +109,12 @@ def append_positions(spark: SparkSession, silver_path: str, positions_path: str,
     """
     if by_date:
         schema = T.StructType(silver_schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
-        silver = tables.stream_table(spark, silver_path, schema)
+        silver = tables.stream_table(spark, silver_path, schema, max_files_per_trigger=max_files_per_trigger)
         tables.run_available(
             silver.select(*POSITION_COLUMNS, DATE_PARTITION),
             positions_path, checkpoint, partition_by=[DATE_PARTITION])
         return
-    silver = tables.stream_table(spark, silver_path, silver_schema)
+    silver = tables.stream_table(spark, silver_path, silver_schema, max_files_per_trigger=max_files_per_trigger)
     tables.run_available(marts.positions_fact(silver), positions_path, checkpoint)
 
 
@@ -198,7 +198,7 @@ def topic_to_landing(records: DataFrame, landing_dir: str, quarantine_path: str,
 
 def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.StructType,
                   metrics_path: str, dimension_path: str, checkpoint: str,
-                  staging_root: str) -> None:
+                  staging_root: str, max_files_per_trigger: int | None = None) -> None:
     """Keep the metrics and dimension tables current from newly cleaned rows.
 
     Each micro-batch of new cleaned rows refreshes only the metric groups it
@@ -227,7 +227,7 @@ def maintain_gold(spark: SparkSession, silver_path: str, silver_schema: T.Struct
             incremental.write_dimension(cleaned, dimension_path)
 
     (
-        tables.stream_table(spark, silver_path, schema)
+        tables.stream_table(spark, silver_path, schema, max_files_per_trigger=max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
         .trigger(availableNow=True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from aerolake import jobs
+from aerolake.operators import refine
+from aerolake.plans import named_tables
 from aerolake.sources import tables
 
 
@@ -23,6 +25,25 @@ def test_layers_by_name(spark, sf_dir):
         assert got[name]["row_count"] == rows.count() and not table.exceptAll(rows).count()
 
 
+def test_a_stream_sees_every_row_once(spark, sf_dir, odd_dir, tmp_path):
+    """New rows come between two refreshes; a stream over each growing table never reads a row again."""
+    source, parts = f"{tmp_path}/events", tables.read_flight_events(spark, odd_dir).randomSplit([0.5, 0.5], 3)
+    layers = ("bronze.flight_events", "silver.flight_events", "gold.flight_positions")
+    for part in (parts[0], None, parts[1]):
+        if part is not None:
+            part.write.mode("append").parquet(source)
+        named_tables.refresh_named_tables(spark, source, f"{tmp_path}/databases")
+        for name in layers:
+            tables.run_available(tables.stream_table(spark, name, spark.table(name).schema), f"{tmp_path}/{name}/", f"{tmp_path}/seen-{name}")
+            assert spark.read.parquet(f"{tmp_path}/{name}/").count() == spark.table(name).count()
+    everything = spark.read.schema(tables.EVENT_SCHEMA).parquet(source)
+    assert spark.table(layers[0]).count() == everything.count()
+    keys = refine.observation_keys(everything).count()
+    assert [spark.table(name).count() for name in layers[1:]] == [keys, keys]
+    # another source starts the tables anew
+    assert {r["row_count"] for r in jobs.named_tables_refresh(spark, sf_dir).collect()} >= {tables.read_flight_events(spark, sf_dir).count()}
+
+
 def test_layers_as_streams(spark, sf_dir, tmp_path):
     jobs.named_tables_refresh(spark, sf_dir)
     for name in ("bronze.flight_events", "silver.flight_events"):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake import jobs
+from aerolake.operators import landing as landing_reports
 from aerolake.operators import marts, raw_profile, refine, snapshots
 from aerolake.plans import exports, incremental
 from aerolake.sources import landing, tables, topic
@@ -115,3 +116,25 @@ def test_every_record_and_line_is_reconciled(spark, sf_dir):
     assert sum(r["published_records"] for r in rows) == tables.read_messages(spark, sf_dir).count()
     lines = spark.read.parquet(os.path.join(sf_dir, "landed_records.parquet")).count()
     assert sum(r["delivered_records"] + r["extra_lines"] + r["orphan_lines"] for r in rows) == lines
+
+
+def test_numbers_that_json_cannot_hold(spark, tmp_path):
+    """Made-up state vectors: what a DOUBLE can't hold is null, before and after publishing."""
+    state = ["a", None, None, "1", "1", "1e999", "5", "-1e400", "false", "1e308", None, None, None, None, None]
+    events = snapshots.snapshot_to_events(spark.createDataFrame([(1, [state])], "time long, states array<array<string>>"))
+    row = events.first()
+    assert (row["longitude"], row["baro_altitude"], row["velocity"]) == (None, None, 1e308)
+    odd = events.withColumns({"latitude": F.lit(float("nan")), "longitude": F.lit(float("-inf"))})
+    assert b"NaN" not in bytes(topic.encode_events(odd).first()["value"])
+    landing.land_ndjson(odd, f"{tmp_path}/landing")
+    back = landing.read_landing(spark, f"{tmp_path}/landing").first()
+    assert (back["latitude"], back["longitude"], back["velocity"]) == (None, None, 1e308)
+
+
+@pytest.mark.parametrize("line, mistyped", [
+    ('{"event_time": 123456789012345678901234567890}', 0), ('{"event_time": 1.5}', 1), ('{"event_time": "123456789012345678901234567890"}', 1),
+    ('{"squawk": "7700", "squawk": 7700}', 1), ('{"squawk": "7700", "squawk": "7701"}', 0), ('{"squawk": true, "icao24": "a", "icao24": "b"}', 1),
+])
+def test_field_types_of_odd_lines(spark, line, mistyped):
+    row = landing_reports.landing_line_validation(spark.createDataFrame([("p", line)], "path string, line string")).first()
+    assert (row["unparseable_lines"], row["mistyped_lines"]) == (0, mistyped)
