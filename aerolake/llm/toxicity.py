@@ -5,13 +5,16 @@ ordinary text and one on toxic text. A short window of words that compresses
 better with the toxic dictionary than with the ordinary one reads like toxic
 text; how often that happens, and by how much, gives a document's score.
 
-* Text is compared as word stems: letters only, lower case, each word cut to
-  ``STEM`` bytes and short words repeated up to that length. Whole stems then
-  match or don't, and a chance match of a few letters saves nothing. Scripts
-  without spaces between words give a stem for every two neighbouring characters.
-* The ordinary dictionary holds the stems that most ordinary documents use.
-  The toxic one holds the same and the stems that toxic documents use
-  significantly more often, so the two differ only in what is telling.
+* Text is compared as word stems: letters only, lower case. A long word gives
+  stems of ``STEM`` bytes that cover all of it. The last one ends where the word
+  ends and is written backwards, so that endings are compared with endings only;
+  a short word is repeated up to that length. Whole stems then match or
+  don't, and a chance match of a few letters saves nothing. Scripts without
+  spaces between words give a stem for every two neighbouring characters.
+* The ordinary dictionary holds the stems that most ordinary documents use,
+  without those that tell toxic documents apart. The toxic one holds the same
+  and the stems that toxic documents use significantly more often, so the two
+  differ only in what is telling.
 * Every window ends in a fixed carrier that both dictionaries hold.
   Zstandard stores a block raw unless it saves a few bytes overall; the
   carrier's saving keeps the length of every window informative.
@@ -89,8 +92,15 @@ def word_stems(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for row, raw, offsets in byte_chunks(spaced):
         text = np.concatenate([[np.uint8(32)], _LETTER[raw], np.full(STEM, 32, np.uint8)])
         starts, ends = _words(text)
-        stems = text[starts[:, None] + _FILL[np.minimum(ends - starts, STEM)]]
-        yield row, stems, np.diff(np.searchsorted(starts, offsets + 1))
+        length = ends - starts
+        pieces = -(-length // STEM)
+        before = np.append(0, np.cumsum(pieces))
+        word = np.repeat(np.arange(len(starts)), pieces)
+        shift = np.minimum((np.arange(before[-1]) - before[word]) * STEM, np.maximum(length[word] - STEM, 0))
+        stems = text[(starts[word] + shift)[:, None] + _FILL[np.minimum(length[word], STEM)]]
+        final = np.flatnonzero((shift > 0) & (shift == length[word] - STEM))
+        stems[final] = stems[final, ::-1]
+        yield row, stems, np.diff(before[np.searchsorted(starts, offsets + 1)])
 
 
 @dataclass(frozen=True)
@@ -219,7 +229,7 @@ def train(labelled: DataFrame, per_class: int = 4000) -> ToxicityModel:
     # fixed before the texts are read, so only ids are ranked
     order = F.xxhash64("doc_id", F.lit("toxicity sample"))
     picked = [r for k in (0, 1) for r in labels.filter(F.col("toxic") == k).orderBy(order, "doc_id").limit(per_class).collect()]
-    ids = spark.createDataFrame([(r["doc_id"],) for r in picked], "doc_id long").distinct()
+    ids = spark.createDataFrame([(r["doc_id"],) for r in picked], labels.select("doc_id").schema).distinct()
     sample = labelled.filter(F.col("toxic").isin(0, 1)).join(F.broadcast(ids), "doc_id", "left_semi")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
 
@@ -234,7 +244,8 @@ def train(labelled: DataFrame, per_class: int = 4000) -> ToxicityModel:
     skewed = counted.filter((F.col("a") >= 4) & (F.col("a") * max(docs[0], 1) > 3 * F.col("b") * max(docs[1], 1)) & (F.length("stem") > 0))
     rare = skewed.orderBy(F.desc(F.col("a") / (F.col("b") + 1)), F.desc("a"), "stem").limit(20 * TELLING_STEMS).collect()
     telling = _telling([(bytes(r["stem"]), r["a"], r["b"]) for r in rare], max(docs[1], 1), max(docs[0], 1))
-    shared = b"".join([bytes(r["stem"]) for r in common if len(r["stem"]) == STEM][:COMMON_STEMS][::-1])
+    plain = [bytes(r["stem"]) for r in common if len(r["stem"]) == STEM and not bytes(r["stem"]).startswith(tuple(telling))]
+    shared = b"".join(plain[:COMMON_STEMS][::-1])
     model = ToxicityModel(shared + CARRIER, b"".join(s.ljust(STEM, b"#") for s in telling[::-1]) + shared + CARRIER)
 
     rows = sample.filter(~half).select("toxic", _feature_column(model, "text").alias("f")).collect()

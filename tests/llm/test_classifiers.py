@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,18 @@ def test_scripts_without_spaces_are_read_to_the_end():
     assert [s[:2] for s in stems_of("ab今。天气 ก\U00020000𠀁")] == ["ab", "今今", "天气", "ก\U00020000", "\U00020000𠀁"]
 
 
+@pytest.mark.parametrize("telling, plain", [("предатель", "предложение"), ("assassinate", "assassins"), ("dreadfulness", "dreadfuls")])
+def test_words_count_to_their_last_letter(spark, telling, plain):
+    """Made-up documents of a few words; the classes differ in words that begin alike."""
+    rng = random.Random(1)
+    words = ["harbour", "morning", "letters", "quietly", "station", "window", "garden", "river"]
+    rows = [(i, " ".join([*rng.choices(words, k=30), telling if i % 2 else plain]), i % 2) for i in range(2000)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(rows.filter("doc_id < 1600"))
+    means = {r["toxic"]: r["m"] for r in rows.filter("doc_id >= 1600").groupBy("toxic").agg(F.avg(toxicity.toxicity_score(model)).alias("m")).collect()}
+    assert means[1] > 0.9 and means[0] < 0.1
+
+
 def test_languages_are_told_apart(spark):
     folder = data_folder("sf0.01")
     real = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
