@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: In order of precedence where two could match at the same place.
+#: In order of precedence where two could match at the same place. A domain has at most 127
+#: labels; the matcher would run out of stack on thousands.
 PATTERNS = {
-    "mail": r"(?<![\w.+-])[\w+-][\w.+-]*@(?:[\w-]+\.)+[A-Za-z]{2,}",
+    "mail": r"(?<![\w.+-])[\w+-][\w.+-]*@(?:[\w-]+\.){1,126}[A-Za-z]{2,}",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w]|\.[0-9])",
     "date": r"(?<![\w-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![\w-])",
     "card": r"(?<![\w-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w-])",

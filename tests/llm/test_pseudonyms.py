@@ -60,3 +60,9 @@ def test_odd_rows(spark):
     assert out.columns == [*docs.columns, "personal"]
     assert out.drop("personal").exceptAll(docs).count() == 0
     assert pseudonyms.pseudonymised(no_documents(spark), "k").count() == 0
+
+
+def test_endless_domains_do_no_harm(spark):
+    text = "a@" + "b." * 100_000 + "com and c@mail.example.com"
+    new = replaced(spark, [text])[0]
+    assert len(new) == len(text) and not new.endswith(" c@mail.example.com") and new.endswith("@mail.example.com")
