@@ -138,15 +138,15 @@ def demand_time(nth: Column) -> Column:
     return 2 * place / (begin + F.sqrt(begin * begin + 4 * (1 - begin) * place))
 
 
-def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
+def in_training_order(documents: DataFrame, mixed: DataFrame, doc_id: str | Column = "doc_id") -> DataFrame:
     """The documents that ``mixed`` takes, repeated as often as it says, sorted by training time.
 
-    All columns are kept, whatever their names. Rows that share a doc_id are
-    taken alike.
+    All columns are kept, whatever their names. ``doc_id`` is what ``mixed`` knows
+    them by; rows that share it are taken alike.
     """
     plan = F.first(F.struct("passes", "weight", "first", "step")).alias("plan")
     taken = mixed.filter("passes > 0").groupBy("doc_id").agg(plan).select("doc_id", "plan.*")
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    rows = documents.select(F.struct("*").alias("row"), (F.col(doc_id) if isinstance(doc_id, str) else doc_id).alias("id"))
     timed = (rows.join(taken, F.col("id").eqNullSafe(F.col("doc_id")))
              .withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("passes") - 1))).withColumn("time", demand_time(F.col("nth"))))
     return timed.orderBy("time", "id").select("row.*")

@@ -45,9 +45,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin and repeat documents so that the sources reach their weights, in training order."""
-    sizes = stored(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "mixing")
-    return mixing.in_training_order(docs, mixing.mix(sizes, jobs.weighted_targets(sizes)))
+    """Thin and repeat documents so that the sources reach their weights, in training order.
+
+    Ids may be missing or shared, so a document is known by its place in the
+    stored table too. The random part of file names is left out.
+    """
+    file = F.regexp_replace(F.col("_metadata.file_name"), "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    key = F.concat_ws(" ", F.col("doc_id").cast("string"), file, F.col("_metadata.row_index").cast("string"))
+    sizes = stored(docs.select(key.alias("doc_id"), "source", mixing.word_count("text").alias("size")), "mixing")
+    return mixing.in_training_order(docs, mixing.mix(sizes, jobs.weighted_targets(sizes)), key)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,3 +31,16 @@ def test_sequences_follow_the_training_order(spark):
     assert check_plan(plan, sizes) > 0.97
     trained = [r["doc_id"] for r in sorted(plan, key=lambda r: (r["sequence"], r["offset"]))]
     assert max(abs(place - doc_id) for place, doc_id in enumerate(trained)) < 4_000
+
+
+def test_targets_are_met_without_ids(spark):
+    """Made-up documents, half of them without an id and some sharing one."""
+    rng = random.Random(6)
+    rows = [(None if i % 2 else i % 500, "w " * rng.randrange(20, 60), "en", "abc"[i % 3], i) for i in range(6_000)]
+    docs = stored(spark.createDataFrame(rows, DOCUMENTS), "unnamed")
+    taken = {}
+    for r in corpus_pipeline.mixed(spark, docs, "").collect():
+        taken[r["source"]] = taken.get(r["source"], 0) + len(r["text"].split())
+    total = sum(len(text.split()) for _, text, *_ in rows)
+    for source, share in (("a", 1 / 6), ("b", 2 / 6), ("c", 3 / 6)):
+        assert abs(taken[source] / (share * total) - 1) < 0.02
