@@ -8,6 +8,8 @@ as Parquet.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +99,12 @@ def neighbour_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms.
 
-    The key is ``spark.aerolake.pseudonym.key``; without it a fixed one is used,
-    which keeps values linked but protects nothing.
+    The file named by ``spark.aerolake.pseudonym.keyFile`` holds the key. Without
+    one, a new random key is drawn: values are linked within the result, but not
+    with those of other runs.
     """
-    key = spark.conf.get("spark.aerolake.pseudonym.key", "not a secret")
+    file = spark.conf.get("spark.aerolake.pseudonym.keyFile", None)
+    key = spark.read.text(file, wholetext=True).first()[0].strip() if file else secrets.token_hex(16)
     return pseudonyms.pseudonymised(read_documents(spark, data_dir).select("doc_id", "text"), key)
 
 

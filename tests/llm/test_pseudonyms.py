@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolake.llm import pseudonyms
@@ -66,3 +67,46 @@ def test_endless_domains_do_no_harm(spark):
     text = "a@" + "b." * 100_000 + "com and c@mail.example.com"
     new = replaced(spark, [text])[0]
     assert len(new) == len(text) and not new.endswith(" c@mail.example.com") and new.endswith("@mail.example.com")
+
+
+def remainder(account: str) -> int:
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def test_more_formats_are_found_checked_and_kept(spark):
+    values = ["2025550147", "(555) 123-4567", "123-45-6789", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "12/31/1999", "31/12/1999",
+              "31.12.1999", "3/4/1985", "2001:db8::1", "3782 822463 10005", "+1 555 010 7788", "+4915112345678"]
+    new = [a.strip() for a in replaced(spark, [f" {v} " for v in values])]
+    assert all(n != v for n, v in zip(new, values))
+    shapes = [r"[2-9]\d\d[2-9]\d{6}", r"\([2-9]\d\d\) [01]\d\d-\d{4}", r"\d{3}-\d\d-\d{4}", r"DE\d{20}", r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d",
+              r"\d\d/\d\d/\d{4}", r"(1[3-9]|[23]\d)/\d\d/\d{4}", r"\d\d\.\d\d\.\d{4}", r"\d\d?/\d\d?/\d{4}", r"2001:[a-f]{2}\d::\d", r"\d{4} \d{6} \d{5}",
+              r"\+1 \d{3} \d{3} \d{4}", r"\+49\d{11}"]
+    assert [n for n, shape in zip(new, shapes) if not re.fullmatch(shape, n)] == []
+    assert remainder(new[3]) == remainder(new[4]) == 1 and luhn(new[10].replace(" ", "")) == 0
+    month, day, year = new[5].split("/")
+    assert new[7] == f"{day}.{month}.{year}" and date(int(year), int(month), int(day))
+
+
+def test_ids_and_days_are_permuted_one_to_one(spark):
+    ids = [f"{a:03}-{g:02}-{n:04}" for a in (1, 665, 667, 899) for g in (1, 99) for n in range(1, 9999, 40)]
+    days = [f"{d}/{m:02}/{y}" for y in range(1990, 2000) for m in range(1, 13) for d in range(13, 29)]
+    for values in (ids, days):
+        new = replaced(spark, values)
+        assert len(set(new)) == len(values)
+        assert all(n[:3] not in ("000", "666") and n[0] != "9" and "-00-" not in n and not n.endswith("-0000") for n in new)
+    assert all(int(n[:2]) > 12 for n in new)
+
+
+def test_what_only_looks_personal_is_left(spark):
+    texts = ["DE88370400440532013000", "31.02.1999", "12.31.1999", "000-12-3456", "666-12-3456", "std::abc", "12:30:45", "1234567890", "pages 10-12-14"]
+    assert replaced(spark, texts) == texts
+
+
+def test_key_is_needed_and_not_in_the_plan(spark):
+    frame = spark.createDataFrame([(1, "2024-02-29")], "doc_id long, text string")
+    out = pseudonyms.pseudonymised(frame, "hush-hush")
+    out.collect()
+    assert "hush" not in out._jdf.queryExecution().toString()
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymised(frame, "")
