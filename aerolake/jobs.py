@@ -25,7 +25,7 @@ from aerolake.operators import (
     tracks,
     traffic,
 )
-from aerolake.plans import compaction, exports, named_tables
+from aerolake.plans import compaction, exports, named_tables, relanding
 from aerolake.schemas import SILVER_SCHEMA
 from aerolake.session import run_dir, table_path, use_utc
 from aerolake.sources import tables, topic
@@ -623,6 +623,13 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.read_compacted(spark, f"{run}/compacted")
 
 
+def landing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records whose landing lines were lost or damaged, landed again; returns the new lines read back."""
+    use_utc(spark)
+    landed = tables.read_table(spark, table_path(data_dir, "landed_records"), tables.LANDED_RECORD_SCHEMA)
+    return relanding.repair_landing(tables.read_messages(spark, data_dir), landed, run_dir(spark, "landing_repair"), "first")
+
+
 def overdue_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published records that had not landed after five minutes, from both live streams."""
     use_utc(spark)

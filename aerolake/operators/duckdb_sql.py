@@ -694,7 +694,14 @@ marked AS (
 SELECT icao24, callsign, origin_country, event_timestamp AS valid_from, lead(event_timestamp) OVER (PARTITION BY icao24 ORDER BY event_timestamp) AS valid_to
 FROM marked WHERE NOT same"""
 
+LANDING_REPAIR_SQL = f"""WITH {_MESSAGES_JSON},
+readable AS (SELECT "partition", "offset", translate(txt, chr(13) || chr(10), '  ') AS line FROM mj WHERE j IS NOT NULL)
+SELECT * FROM readable r
+WHERE NOT EXISTS (SELECT 1 FROM landed_records l
+                  WHERE l."partition" = r."partition" AND l."offset" = r."offset" AND translate(l.line, chr(13) || chr(10), '  ') = r.line)"""
+
 QUERIES.update({
+    "landing_repair": LANDING_REPAIR_SQL,
     "landing_compaction": LANDING_COMPACTION_SQL,
     "heatmap_tiles": HEATMAP_TILES_SQL,
     "positions_at_instants": POSITIONS_AT_INSTANTS_SQL,

@@ -43,6 +43,20 @@ _TIE_BREAK_COLUMNS = [
 ]
 
 
+def aircraft_code(column: str = "icao24") -> Column:
+    """A code without its padding and in lower case, to match every spelling of it."""
+    return F.lower(F.trim(column))
+
+
+def without_aircraft(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Rows, of a table or a stream, of all aircraft that aren't listed in ``removed`` (icao24).
+
+    Null and empty codes are never taken for listed ones.
+    """
+    listed = removed.select(aircraft_code().alias("_listed")).filter("_listed != ''").distinct()
+    return rows.join(listed, aircraft_code() == F.col("_listed"), "left_anti")
+
+
 def normalize_events(events: DataFrame) -> DataFrame:
     """Apply the callsign and country normalisation of the cleaned layers."""
     return events.withColumns(

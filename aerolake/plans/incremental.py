@@ -67,19 +67,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, staging: str,
-                        partition_col: str, schema: T.StructType) -> None:
+                        partition_col: str, schema: T.StructType, gather: bool = True) -> None:
     """Stage ``df`` and replace only the partitions of ``path`` it holds.
 
     Replacing deletes a partition before the new one is moved in, so a run that
     dies in between leaves a hole. ``staging`` must therefore be one folder for
     each batch: a repeated run finds it complete and uses it as it is, since
-    the table may no longer hold what ``df`` was made from.
+    the table may no longer hold what ``df`` was made from. ``gather`` makes one
+    file of each partition; large partitions are better left in several.
     """
     if not is_complete(spark, staging):
         df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     (
-        spark.read.schema(schema).parquet(staging)
-        .repartition(partition_col)
+        (staged.repartition(partition_col) if gather else staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -82,13 +82,14 @@ def read_positions(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def run_streams(spark: SparkSession, landing_dir: str, layout: Layout,
-                max_files_per_trigger: int | None = None) -> None:
+                max_files_per_trigger: int | None = None, removed: DataFrame | None = None) -> None:
     """Steps 1 and 2: landing files to the raw and cleaned tables.
 
     ``max_files_per_trigger`` bounds each micro-batch of a large backlog.
+    Aircraft listed in ``removed`` (icao24) are never stored.
     """
     stages.ingest_landing(spark, landing_dir, layout.table("raw"), layout.checkpoint("raw"),
-                          max_files_per_trigger)
+                          max_files_per_trigger, removed)
     stages.refresh_silver(spark, layout.table("raw"), layout.table("silver"),
                           layout.checkpoint("silver"), by_date=True,
                           max_files_per_trigger=max_files_per_trigger)
@@ -96,10 +97,11 @@ def run_streams(spark: SparkSession, landing_dir: str, layout: Layout,
 
 def refresh_pipeline(spark: SparkSession, landing_dir: str, root: str,
                      incremental: bool = False,
-                     max_files_per_trigger: int | None = None) -> RefreshResult:
+                     max_files_per_trigger: int | None = None,
+                     removed: DataFrame | None = None) -> RefreshResult:
     """Run the whole refresh and return the tables, report and verdict."""
     layout = Layout(root)
-    run_streams(spark, landing_dir, layout, max_files_per_trigger)
+    run_streams(spark, landing_dir, layout, max_files_per_trigger, removed)
     stages.append_positions(spark, layout.table("silver"), layout.table("positions"),
                             layout.checkpoint("positions"), SILVER_SCHEMA, by_date=True,
                             max_files_per_trigger=max_files_per_trigger)

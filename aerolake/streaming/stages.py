@@ -59,14 +59,19 @@ def landing_stream(spark: SparkSession, landing_dir: str,
 
 
 def ingest_landing(spark: SparkSession, landing_dir: str, raw_path: str,
-                   checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                   checkpoint: str, max_files_per_trigger: int | None = None,
+                   removed: DataFrame | None = None) -> None:
     """Append new landing files to the raw table, creating it on first use.
 
+    Aircraft listed in ``removed`` (icao24) are left out.
+
     ``max_files_per_trigger`` splits a large backlog into micro-batches of
     that many files; everything available is still processed in one run.
     """
-    tables.run_available(landing_stream(spark, landing_dir, max_files_per_trigger),
-                         raw_path, checkpoint)
+    events = landing_stream(spark, landing_dir, max_files_per_trigger)
+    if removed is not None:
+        events = refine.without_aircraft(events, removed)
+    tables.run_available(events, raw_path, checkpoint)
 
 
 def refresh_silver(spark: SparkSession, raw_path: str, silver_path: str,

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["flight_events", "snapshots", "messages", "landing_lines"]
+RAW_TABLES = ["flight_events", "snapshots", "messages", "landing_lines", "landed_records"]
 
 
 def data_root() -> str:
