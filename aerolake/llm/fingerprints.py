@@ -28,6 +28,8 @@ BINS = 1 << BIN_BITS
 SELECTED = 2
 #: Ranges of ids that documents are dealt to, whatever the ids are.
 RANGES = 2000
+#: Documents that one task lays out at most, unless ids are very uneven.
+RANGE_ROWS = 100_000
 
 _U = np.uint64
 _EDGES = np.arange(BINS, dtype=_U) << _U(64 - BIN_BITS)
@@ -89,10 +91,19 @@ def fingerprint(text: str | Column = "text") -> Column:
 
 
 def id_ranges(documents: DataFrame) -> Column:
-    """Number of the range that a doc_id is in: at most RANGES of about equal size, -1 for null."""
+    """Number of the range that a doc_id is in, -1 for null.
+
+    Up to RANGES ranges hold about equally many documents. Where they would hold
+    more than RANGE_ROWS, each is cut further in even steps of the id.
+    """
     shares = [i / RANGES for i in range(1, RANGES)]
-    n, cuts = documents.agg(F.count("*"), F.percentile_approx("doc_id", shares)).first()
+    n, cuts, low, high = documents.agg(F.count("*"), F.percentile_approx("doc_id", shares), F.min("doc_id"), F.max("doc_id")).first()
     bounds = np.unique(np.array((cuts or [])[::max(1, 256 * RANGES // max(n, 1))], np.int64))
+    steps = -(-n // (RANGES * RANGE_ROWS))
+    if steps > 1 and cuts:
+        edges = [low, *bounds.tolist(), high]
+        between = [a + (b - a) * i // steps for a, b in zip(edges, edges[1:]) for i in range(1, steps)]
+        bounds = np.unique(np.concatenate([bounds, np.array(between, np.int64)]))
 
     def number(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(bounds, ids.fill_null(0).to_numpy(zero_copy_only=False), "right").astype(np.int64))
@@ -108,7 +119,7 @@ def with_successors(documents: DataFrame) -> DataFrame:
     cut into ranges; the first document of each range also ends the range
     before, as a borrowed row, and the first of all ends the last one. So texts
     are shuffled once, and no task needs more than one range. Rows without an
-    id come first, repeated ids follow each other.
+    id come first, repeated ids follow each other in the order of their texts.
     """
     rows = documents.select(id_ranges(documents).alias("range"), "doc_id", "text")
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("first"))
@@ -118,7 +129,7 @@ def with_successors(documents: DataFrame) -> DataFrame:
     firsts = stored(firsts.select("first", before.alias("range")), "range_starts")
     borrowed = rows.drop("range").join(firsts, F.col("doc_id").eqNullSafe(F.col("first"))).select("range", F.lit(True).alias("borrowed"), "doc_id", "text")
     laid = rows.select("range", F.lit(False).alias("borrowed"), "doc_id", "text").unionByName(borrowed)
-    return laid.repartition("range").sortWithinPartitions("range", "borrowed", F.col("doc_id").asc_nulls_first())
+    return laid.repartition("range").sortWithinPartitions("range", "borrowed", F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first())
 
 
 def edited(text: str, following: str) -> str:

@@ -2,8 +2,10 @@
 
 Best fit, longest piece first: a piece goes to the open sequence that it fills
 most closely. Where none has room, a new one opens at the permitted length
-that costs least per token among those that hold the piece; at the end every
-sequence shrinks to the shortest permitted length that holds its contents.
+that will cost least per token, given what is left to fill it with. At the end
+every sequence shrinks to the shortest permitted length that holds its contents.
+Each block is also packed with every length as the usual one, and the plan that
+costs least in all is taken.
 Spark deals pieces evenly to tasks; a task packs them in blocks, so its memory
 doesn't grow with the table. Only ids and lengths are moved, never texts.
 
@@ -13,7 +15,8 @@ are small, and sequences are numbered by where their pieces stand on average.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +37,40 @@ def sequence_cost(length: int) -> float:
 
 
 def pack_block(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int], list[int]]:
-    """Best-fit pack pieces no longer than the longest permitted length.
+    """Best-fit pack pieces no longer than the longest permitted length, at the least cost found.
 
     Returns each piece's sequence number, its offset there, and the permitted
     length of each sequence.
     """
     lengths = tuple(sorted(lengths))
-    opening = {n: min(lengths[i:], key=lambda m: sequence_cost(m) / m) for i, n in enumerate(lengths)}
+    usual = [lambda size, at=at: next(n for n in lengths[at:] if n >= size) for at in range(len(lengths))]
+    plans = [_best_fit(sizes, lengths, choose) for choose in (_least_cost(sizes, lengths), *usual)]
+    return min(plans, key=lambda plan: sum(map(sequence_cost, plan[2])))
+
+
+def _least_cost(sizes: list[int], lengths: tuple[int, ...]) -> Callable[[int], int]:
+    """The length at which to open a sequence for a piece, once all longer pieces are placed.
+
+    A sequence can be filled up only by pieces that fit beside the first one.
+    """
+    ordered = np.sort(np.array(sizes, dtype=np.int64))
+    up_to = np.concatenate([[0], np.cumsum(ordered)])
+
+    @cache
+    def choose(size: int) -> int:
+        def cost_per_token(length: int) -> float:
+            beside = int(up_to[np.searchsorted(ordered, min(size, length - size), side="right")])
+            if length - size >= size:
+                beside -= size  # the piece itself
+            return sequence_cost(length) / max(1, min(length, size + beside))
+
+        return min((n for n in lengths if n >= size), key=cost_per_token)
+
+    return choose
+
+
+def _best_fit(sizes: list[int], lengths: tuple[int, ...], choose: Callable[[int], int]) -> tuple[list[int], list[int], list[int]]:
+    """One plan of a block; ``choose`` gives the length to open for a piece."""
     room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     open_rooms = 0  # bit r is set while some sequence has r tokens left
     capacity: list[int] = []
@@ -56,7 +86,7 @@ def pack_block(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[li
                 open_rooms ^= 1 << left
         else:
             bin_ = len(capacity)
-            capacity.append(opening[next(n for n in lengths if n >= size)])
+            capacity.append(choose(size))
             used.append(0)
         where[i], offset[i] = bin_, used[bin_]
         used[bin_] += size

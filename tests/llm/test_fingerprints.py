@@ -46,3 +46,19 @@ def test_sparse_ids_make_few_ranges(spark):
     spans = sorted((r["low"], r["high"]) for r in laid.groupBy("range").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).collect())
     assert 5 < len(spans) < 20
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_repeated_ids_give_one_result(spark):
+    rows = spark.range(300).selectExpr("id div 3 as doc_id", "concat('text ', sha2(string(id), 256)) as text")
+    runs = [sorted(map(tuple, fingerprints.compare_neighbours(rows.repartition(n)).collect())) for n in (1, 3, 7)]
+    assert len(runs[0]) == 300 and runs[0] == runs[1] == runs[2]
+
+
+def test_more_documents_make_more_ranges(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id * 7 as doc_id", "concat('text ', id) as text")
+    want = sorted(map(tuple, fingerprints.compare_neighbours(rows).collect()))
+    monkeypatch.setattr(fingerprints, "RANGES", 8)
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 50)
+    largest = fingerprints.with_successors(rows).groupBy("range").count().agg(F.max("count"), F.count("*")).first()
+    assert largest[0] <= 60 and largest[1] >= 50
+    assert sorted(map(tuple, fingerprints.compare_neighbours(rows).collect())) == want

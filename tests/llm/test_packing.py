@@ -70,3 +70,35 @@ def test_odd_rows(spark):
     both = odd_documents(spark).filter("doc_id = 10 or doc_id is null").select("doc_id", word_count("text").alias("size"))
     assert packing.pack(both).count() == 3  # repeated rows and null ids are placed one by one
     assert packing.pack(no_documents(spark).selectExpr("doc_id", "n_chars as size")).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [[500] * 40, [1000] * 30 + [20] * 5, [2040] * 9, [300, 700, 900, 1500] * 20, [4096, 1, 1], []])
+def test_lengths_are_chosen_for_the_pieces_at_hand(sizes):
+    cost = lambda capacity: sum(map(packing.sequence_cost, capacity))
+    together = cost(packing.pack_block(sizes)[2])
+    for usual in packing.LENGTHS:
+        one = packing._best_fit(sizes, packing.LENGTHS, lambda size: max(usual, next(n for n in packing.LENGTHS if n >= size)))
+        assert together <= cost(one[2])
+
+
+def test_every_length_can_open():
+    for length in packing.LENGTHS:
+        choose = packing._least_cost([length - 9], packing.LENGTHS)
+        assert choose(length - 9) == length
+
+
+def brute_force_cost(sizes, lengths):
+    """The least cost over all ways to share few pieces among sequences."""
+    def share(rest, bins):
+        if not rest:
+            return sum(packing.sequence_cost(next(n for n in lengths if n >= b)) for b in bins)
+        options = [bins[:i] + [b + rest[0]] + bins[i + 1:] for i, b in enumerate(bins) if b + rest[0] <= lengths[-1]]
+        return min(share(rest[1:], o) for o in [*options, [*bins, rest[0]]])
+    return share(sizes, [])
+
+
+def test_cost_is_near_the_least_possible():
+    rng = random.Random(5)
+    for _ in range(40):
+        sizes = [rng.randrange(1, 4097) for _ in range(7)]
+        assert sum(map(packing.sequence_cost, packing.pack_block(sizes)[2])) <= 1.25 * brute_force_cost(sizes, packing.LENGTHS)
