@@ -195,3 +195,31 @@ def test_read_topic_from_a_topic_table(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="read-topic-")
     stages.topic_to_bronze(topic.read_topic(spark, path), f"{root}/raw", f"{root}/ck")
     assert spark.read.parquet(f"{root}/raw").count() == batch.count()
+
+
+def test_many_landing_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(130):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "events.json").write_text("{}\n")
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "list landing folders")
+    try:
+        stages.landing_stream(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(tmp_path))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) <= 100
+
+
+def test_a_listing_limit_of_the_session_is_kept(spark, tmp_path):
+    before = spark.conf.get(tables.LISTING_TASKS_KEY, None)
+    spark.conf.set(tables.LISTING_TASKS_KEY, "7")
+    try:
+        stages.landing_stream(spark, str(tmp_path))
+        assert spark.conf.get(tables.LISTING_TASKS_KEY) == "7"
+    finally:
+        spark.conf.unset(tables.LISTING_TASKS_KEY)
+        if before:
+            spark.conf.set(tables.LISTING_TASKS_KEY, before)
